@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, V3_0_CONFIG, ScoreConfig
-from dialwise.operators import bands, kpis, queues
+from dialwise.operators import bands, experiments, graph, kpis, learning, queues, rates
+from dialwise.operators import quality as _quality
+from dialwise.operators.export import validate_export, validation_summary
+from dialwise.functions.columns import ntz
+from dialwise.plans import publishing
+from dialwise.sources.workspace import new_run_dir
+import datetime as dt
 from dialwise.operators.metrics import (
     CLIENT_METRIC_COLUMNS,
     PAIR_KEY,
@@ -284,3 +290,197 @@ def grade_drift(spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00",
 
 def snapshot_changes(spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00", t1=DEFAULT_AS_OF) -> DataFrame:
     return kpis.snapshot_changes(scored_pairs(spark, tables_dir, t0), scored_pairs(spark, tables_dir, t1))
+
+
+def kpi_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    instants=("2026-02-01 12:00:00", "2026-03-01 12:00:00", "2026-04-01 12:00:00", "2026-05-01 12:00:00"),
+    horizon_days: int = 30,
+) -> DataFrame:
+    """The manual's KPIs replayed at several past instants, one scoring per instant."""
+    t = Tables(spark, tables_dir)
+    rows = None
+    for instant in instants:
+        scored = scored_pairs(spark, tables_dir, instant)
+        later = _later(t, instant, horizon_days)
+        lift = kpis.grade_lift(kpis.hit_rate_by_grade(scored, kpis.later_outcomes(later, t.outcome_flags())))
+        ratio = kpis.attempt_reduction(t.calls(), instant, horizon_days).select("attempt_ratio")
+        best = queues.best_phone_rows(rank_phones(scored))
+        accuracy = kpis.best_phone_accuracy(best, later, t.outcome_flags()).select(
+            F.col("accuracy").alias("best_phone_accuracy")
+        )
+        count = scored.agg(F.count(F.lit(1)).alias("scored_pairs"))
+        row = (
+            count.join(lift, how="inner")
+            .join(ratio, how="inner")
+            .join(accuracy, how="inner")
+            .select(
+                ntz(instant).alias("as_of"),
+                "scored_pairs",
+                "hit_rate_a",
+                "hit_rate_e",
+                "lift",
+                "attempt_ratio",
+                "best_phone_accuracy",
+            )
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+# --------------------------------------------------------------------------
+# Data quality and reach
+# --------------------------------------------------------------------------
+
+
+
+
+def call_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.call_log_quality(t.calls(), t.outcome_flags())
+
+
+def repeated_call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.repeated_call_records(Tables(spark, tables_dir).calls())
+
+
+def flag_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.flag_coverage(t.calls(), t.outcome_flags())
+
+
+def most_dialled_phones(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return _quality.most_dialled_phones(Tables(spark, tables_dir).calls(), k)
+
+
+def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.approx_distinct_counts(Tables(spark, tables_dir).calls())
+
+
+def approx_talk_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.approx_talk_quantiles(Tables(spark, tables_dir).calls())
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _quality.approx_score_quantiles(scored_pairs(spark, tables_dir, as_of))
+
+
+# --------------------------------------------------------------------------
+# Dialler export, curated log, snapshots and queues
+# --------------------------------------------------------------------------
+
+
+def dialer_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation_summary(validate_export(Tables(spark, tables_dir).dialer_export()))
+
+
+def dialer_export_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merged call log, written as a committed version of a call-log table."""
+    t = Tables(spark, tables_dir)
+    root = target or new_run_dir(spark, "call_log")
+    return publishing.publish_merged_log(t.calls(), t.dialer_export(), root, "v1").select(*CALL_COLUMNS)
+
+
+def call_log_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return publishing.load_call_log(Tables(spark, tables_dir).calls(), target or new_run_dir(spark, "curated_calls"))
+
+
+def score_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    scores = contact_scores(spark, tables_dir, as_of)
+    return publishing.snapshot_scores(scores, as_of, target or new_run_dir(spark, "snapshots"))
+
+
+def dialer_queue_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    queue = queues.priority_queue(contact_scores(spark, tables_dir, as_of))
+    return publishing.export_queue(queue, as_of, target or new_run_dir(spark, "dialer_queue"))
+
+
+def score_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2026, 4, 1),
+    last_day: dt.date = dt.date(2026, 4, 21),
+    time_of_day: str = "12:00:00",
+    target: str | None = None,
+) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publishing.backfill_snapshots(
+        t.calls(), t.outcome_flags(), t.clients(), first_day, last_day,
+        target or new_run_dir(spark, "backfill"), time_of_day,
+    )
+
+
+def daily_contact_run(spark: SparkSession, tables_dir: str, as_of="2026-07-01 06:00:00", run_root: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publishing.daily_run(
+        t.calls(), t.outcome_flags(), t.clients(), t.dialer_export(), as_of,
+        run_root or new_run_dir(spark, "daily_run"),
+    )
+
+
+# --------------------------------------------------------------------------
+# Rate refinements, calling hours and experiments
+# --------------------------------------------------------------------------
+
+
+def smoothed_answer_rates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, m: float = 10.0) -> DataFrame:
+    return rates.smoothed_answer_rates(scored_pairs(spark, tables_dir, as_of), m)
+
+
+def wilson_bounds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, z: float = 1.96) -> DataFrame:
+    return rates.wilson_bounds(phone_metrics(spark, tables_dir, as_of), z)
+
+
+def empirical_bayes_prior(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rates.empirical_bayes_prior(phone_metrics(spark, tables_dir, as_of))
+
+
+def decayed_answer_rates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, half_life_days: float = 30.0) -> DataFrame:
+    return rates.decayed_answer_rates(scoped_calls(spark, tables_dir, as_of), as_of, half_life_days)
+
+
+def best_calling_hour(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, min_attempts: int = 5) -> DataFrame:
+    return rates.best_calling_hour(scoped_calls(spark, tables_dir, as_of), min_attempts)
+
+
+def hourly_answer_rates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rates.hourly_answer_rates(label_calls(scope_calls(t.calls(), as_of), t.outcome_flags()))
+
+
+def ab_test_assignment(spark: SparkSession, tables_dir: str, salt: str = "contact-2026") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return experiments.assign_arms(t.clients(), t.calls(), salt)
+
+
+def ab_test_readout(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, salt: str = "contact-2026", horizon_days: int = 30) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    assignment = experiments.assign_arms(t.clients(), t.calls(), salt)
+    later = label_calls(_later(t, as_of, horizon_days), t.outcome_flags())
+    return experiments.ab_readout(assignment, later)
+
+
+# --------------------------------------------------------------------------
+# Learned weights and hit probabilities, client groups
+# --------------------------------------------------------------------------
+
+
+def weight_calibration(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    outcomes = kpis.later_outcomes(_later(t, as_of, horizon_days), t.outcome_flags())
+    return learning.fit_weights(learning.calibration_rows(scored_pairs(spark, tables_dir, as_of), outcomes))
+
+
+def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
+    """Boosted trees trained on scores ``lookback_days`` before ``as_of``, applied at ``as_of``."""
+    t = Tables(spark, tables_dir)
+    train_at = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)
+    train_scored = scored_pairs(spark, tables_dir, train_at)
+    outcomes = kpis.later_outcomes(_later(t, train_at, lookback_days), t.outcome_flags())
+    model = learning.fit_hit_model(learning.hit_training_rows(train_scored, outcomes))
+    return learning.predict_hits(model, scored_pairs(spark, tables_dir, as_of))
+
+
+def shared_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.shared_phone_groups(Tables(spark, tables_dir).calls())

@@ -36,11 +36,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "dialwise", f"{job}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
-
-    Reliable checkpoints survive the loss of the executors that computed them,
-    and they fix the values of non-deterministic columns for every consumer.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder.
+
+    The table is computed once (a reliable ``checkpoint()`` would compute its
+    input a second time while writing), it survives the loss of the executors
+    that wrote it, its values of non-deterministic columns are fixed for every
+    consumer, and later plans read it with column pruning and real size
+    statistics.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
