@@ -365,3 +365,212 @@ FROM per_pair GROUP BY score_bucket"""
 CAMPAIGN_GRADE_MIX_SQL = _S + _L + """
 SELECT campaign_id, grade, count(*) AS later_attempts, count(*) FILTER (WHERE hit) AS later_hits
 FROM matched GROUP BY campaign_id, grade"""
+
+WEIGHT_GRID_BACKTEST_SQL = _S + _L + """,
+grid AS (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9])::DOUBLE AS phone_weight),
+graded AS (
+  SELECT g.phone_weight, s.client_id, s.phone,
+    CASE WHEN round(100.0 * (g.phone_weight * s.phone_score + (1.0 - g.phone_weight) * s.client_score), 9) >= 80 THEN 'A'
+         WHEN round(100.0 * (g.phone_weight * s.phone_score + (1.0 - g.phone_weight) * s.client_score), 9) >= 60 THEN 'B'
+         WHEN round(100.0 * (g.phone_weight * s.phone_score + (1.0 - g.phone_weight) * s.client_score), 9) >= 40 THEN 'C'
+         WHEN round(100.0 * (g.phone_weight * s.phone_score + (1.0 - g.phone_weight) * s.client_score), 9) >= 20 THEN 'D'
+         ELSE 'E' END AS wgrade
+  FROM grid g, scored s
+),
+hits AS (
+  SELECT gr.phone_weight, gr.wgrade, count(m.call_id) AS att, count(m.call_id) FILTER (WHERE m.hit) AS hit
+  FROM graded gr LEFT JOIN matched m ON gr.client_id = m.client_id AND gr.phone IS NOT DISTINCT FROM m.phone
+  GROUP BY gr.phone_weight, gr.wgrade
+),
+counts AS (SELECT phone_weight, wgrade, count(*) AS n FROM graded GROUP BY phone_weight, wgrade),
+rates AS (
+  SELECT g.phone_weight,
+    coalesce((SELECT n FROM counts c WHERE c.phone_weight = g.phone_weight AND c.wgrade = 'A'), 0) AS pairs_a,
+    coalesce((SELECT n FROM counts c WHERE c.phone_weight = g.phone_weight AND c.wgrade = 'E'), 0) AS pairs_e,
+    (SELECT hit::DOUBLE / nullif(att, 0) FROM hits h WHERE h.phone_weight = g.phone_weight AND h.wgrade = 'A') AS hit_rate_a,
+    (SELECT hit::DOUBLE / nullif(att, 0) FROM hits h WHERE h.phone_weight = g.phone_weight AND h.wgrade = 'E') AS hit_rate_e
+  FROM grid g
+)
+SELECT phone_weight, pairs_a, pairs_e, hit_rate_a, hit_rate_e, hit_rate_a / nullif(hit_rate_e, 0) AS lift FROM rates"""
+
+CALL_LOG_QUALITY_SQL = """
+WITH cfg AS (SELECT DISTINCT outcome_id FROM outcome_flags WHERE outcome_id IS NOT NULL),
+t AS (SELECT count(*) AS total FROM call_attempts),
+checks AS (
+  SELECT 'null_client' AS "check", count(*) FILTER (WHERE client_id IS NULL) AS rows FROM call_attempts
+  UNION ALL SELECT 'placeholder_client', count(*) FILTER (WHERE client_id = 1) FROM call_attempts
+  UNION ALL SELECT 'null_phone', count(*) FILTER (WHERE phone IS NULL) FROM call_attempts
+  UNION ALL SELECT 'blank_phone', count(*) FILTER (WHERE phone IS NOT NULL AND replace(phone, ' ', '') = '') FROM call_attempts
+  UNION ALL SELECT 'trailing_space', count(*) FILTER (WHERE phone LIKE '% ') FROM call_attempts
+  UNION ALL SELECT 'non_digit_phone', count(*) FILTER (WHERE phone IS NOT NULL AND rtrim(phone, ' ') <> ''
+                                                      AND NOT regexp_full_match(rtrim(phone, ' '), '[0-9]+')) FROM call_attempts
+  UNION ALL SELECT 'null_connected', count(*) FILTER (WHERE connected IS NULL) FROM call_attempts
+  UNION ALL SELECT 'null_talk_on_connected', count(*) FILTER (WHERE connected AND talk_seconds IS NULL) FROM call_attempts
+  UNION ALL SELECT 'negative_talk', count(*) FILTER (WHERE talk_seconds < 0) FROM call_attempts
+  UNION ALL SELECT 'talk_over_4h', count(*) FILTER (WHERE talk_seconds > 14400) FROM call_attempts
+  UNION ALL SELECT 'null_outcome', count(*) FILTER (WHERE outcome_id IS NULL) FROM call_attempts
+  UNION ALL SELECT 'unconfigured_outcome', count(*) FILTER (WHERE outcome_id IS NOT NULL
+                                                           AND outcome_id NOT IN (SELECT outcome_id FROM cfg)) FROM call_attempts
+  UNION ALL SELECT 'before_2000', count(*) FILTER (WHERE year(called_at) < 2000) FROM call_attempts
+  UNION ALL SELECT 'after_2030', count(*) FILTER (WHERE year(called_at) > 2030) FROM call_attempts
+  UNION ALL SELECT 'double_logged', coalesce(sum(n - 1), 0) FROM (
+    SELECT count(*) AS n FROM call_attempts
+    GROUP BY client_id, phone, called_at, connected, talk_seconds, outcome_id, campaign_id, mailing_id)
+)
+SELECT "check", rows::BIGINT AS rows, coalesce(rows::DOUBLE / nullif(total, 0), 0.0) AS share FROM checks, t"""
+
+REPEATED_CALL_RECORDS_SQL = """
+SELECT min(call_id) AS first_call_id, list_sort(list(call_id)) AS call_ids, count(*) AS copies,
+  client_id, phone, called_at
+FROM call_attempts
+GROUP BY client_id, phone, called_at, connected, talk_seconds, outcome_id, campaign_id, mailing_id
+HAVING count(*) >= 2"""
+
+FLAG_COVERAGE_SQL = """
+WITH ids AS (
+  SELECT outcome_id FROM call_attempts WHERE outcome_id IS NOT NULL
+  UNION SELECT outcome_id FROM outcome_flags WHERE outcome_id IS NOT NULL
+)
+SELECT i.outcome_id,
+  (SELECT count(*) FROM call_attempts c WHERE c.outcome_id = i.outcome_id) AS attempts,
+  (SELECT count(*) FROM call_attempts c WHERE c.outcome_id = i.outcome_id AND c.connected) AS connected_attempts,
+  EXISTS (SELECT 1 FROM outcome_flags f WHERE f.outcome_id = i.outcome_id AND f.flag_id = 2126) AS is_right_party,
+  (SELECT count(*) FROM outcome_flags f WHERE f.outcome_id = i.outcome_id AND f.flag_id = 2126) AS flag_rows,
+  coalesce((SELECT list_sort(list(DISTINCT f.flag_id)) FROM outcome_flags f
+            WHERE f.outcome_id = i.outcome_id AND f.flag_id <> 2126 AND f.flag_id IS NOT NULL), []) AS other_flags
+FROM ids i"""
+
+MOST_DIALLED_PHONES_SQL = """
+WITH p AS (
+  SELECT rtrim(phone, ' ') AS phone, count(*) AS attempts, count(DISTINCT client_id) AS clients,
+    count(*) FILTER (WHERE connected) AS answered
+  FROM call_attempts WHERE phone IS NOT NULL AND rtrim(phone, ' ') <> ''
+  GROUP BY rtrim(phone, ' ')
+)
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY attempts DESC, phone ASC))::INTEGER AS position, phone, attempts, clients, answered
+  FROM p
+) WHERE position <= 20"""
+
+_EXPORT_CTES = r"""
+WITH lines AS (
+  SELECT source_file, line_no, count(*) AS copies, max(exported_at) AS exported_at, max(call_code) AS call_code,
+    max(client_ref) AS client_ref, max(phone_number) AS phone_number, max(call_time) AS call_time,
+    max(connected_flag) AS connected_flag, max(talk_time) AS talk_time, max(process_type) AS process_type,
+    max(campaign) AS campaign, max(mailing) AS mailing
+  FROM dialer_export GROUP BY source_file, line_no
+),
+parsed AS (
+  SELECT *, regexp_replace(call_code, '^\s+|\s+$', '', 'g') AS code,
+    CASE
+      WHEN regexp_full_match(call_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_strptime(call_time, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(call_time, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')
+        THEN try_strptime(call_time, '%d/%m/%Y %H:%M:%S')
+    END AS parsed_time
+  FROM lines
+),
+validated AS (
+  SELECT *,
+    CASE
+      WHEN NOT regexp_full_match(code, '[0-9]{1,18}') THEN 'bad_call_code'
+      WHEN NOT (regexp_full_match(client_ref, '[0-9]+') OR client_ref = '' OR client_ref = 'NULL') THEN 'bad_client'
+      WHEN parsed_time IS NULL THEN 'bad_call_time'
+      WHEN connected_flag NOT IN ('0', '1') THEN 'bad_connected'
+      WHEN NOT (talk_time = '' OR regexp_full_match(talk_time, '[0-9]+')) THEN 'bad_talk_time'
+      WHEN NOT ((process_type = '' OR regexp_full_match(process_type, '[0-9]+'))
+            AND (campaign = '' OR regexp_full_match(campaign, '[0-9]+'))
+            AND (mailing = '' OR regexp_full_match(mailing, '[0-9]+'))) THEN 'bad_code'
+    END AS reason
+  FROM parsed
+),
+mapped AS (
+  SELECT code::BIGINT AS call_id,
+    CASE WHEN client_ref IN ('', 'NULL', '0') THEN NULL ELSE TRY_CAST(client_ref AS BIGINT) END AS client_id,
+    nullif(rtrim(phone_number, ' '), '') AS phone,
+    parsed_time AS called_at,
+    connected_flag = '1' AS connected,
+    CASE WHEN talk_time = '' THEN NULL ELSE TRY_CAST(talk_time AS INTEGER) END AS talk_seconds,
+    CASE WHEN process_type = '' THEN NULL ELSE TRY_CAST(process_type AS BIGINT) END AS outcome_id,
+    CASE WHEN campaign = '' THEN NULL ELSE TRY_CAST(campaign AS BIGINT) END AS campaign_id,
+    CASE WHEN mailing = '' THEN NULL ELSE TRY_CAST(mailing AS BIGINT) END AS mailing_id,
+    exported_at, source_file, line_no
+  FROM validated WHERE reason IS NULL
+),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY exported_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM mapped
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT call_id, client_id, phone, called_at, connected, talk_seconds, outcome_id, campaign_id, mailing_id
+  FROM call_attempts WHERE call_id NOT IN (SELECT call_id FROM winners)
+  UNION ALL
+  SELECT call_id, client_id, phone, called_at, connected, talk_seconds, outcome_id, campaign_id, mailing_id FROM winners
+)
+"""
+
+DIALER_EXPORT_VALIDATION_SQL = _EXPORT_CTES + "SELECT source_file, line_no, copies, reason IS NULL AS is_valid, reason FROM validated"
+
+DIALER_EXPORT_UPSERT_SQL = _EXPORT_CTES + "SELECT * FROM merged"
+
+CALL_LOG_LOAD_SQL = """
+SELECT call_id, client_id, rtrim(phone, ' ') AS phone, called_at, connected, talk_seconds, outcome_id,
+  campaign_id, mailing_id, called_at::DATE AS call_date
+FROM call_attempts"""
+
+SCORE_SNAPSHOT_SQL = _S + f"SELECT DATE '{DEFAULT_AS_OF[:10]}' AS as_of_date, TIMESTAMP '{DEFAULT_AS_OF}' AS as_of, * FROM contact_scores"
+
+DIALER_QUEUE_EXPORT_SQL = _S + f"""
+SELECT DATE '{DEFAULT_AS_OF[:10]}' AS as_of_date, client_id,
+  row_number() OVER (ORDER BY round(final_score, 9) DESC, client_id ASC) AS queue_position,
+  phone, client_code, final_score, grade
+FROM best WHERE grade IN ('A', 'B')"""
+
+SMOOTHED_ANSWER_RATES_SQL = _S + """,
+prior AS (SELECT sum(phone_answered)::DOUBLE / sum(phone_attempts) AS p FROM phone_metrics)
+SELECT s.client_id, s.phone, s.phone_attempts, s.phone_answered, prior.p AS prior_rate,
+  (s.phone_answered + 10.0 * prior.p) / (s.phone_attempts + 10.0) AS smoothed_phone_rate,
+  (s.client_answered + 10.0 * prior.p) / (s.client_attempts + 10.0) AS smoothed_client_rate
+FROM scored s, prior"""
+
+WILSON_BOUNDS_SQL = _S + """,
+w AS (
+  SELECT client_id, phone, phone_attempts, phone_answered, phone_attempts::DOUBLE AS n,
+    phone_answered::DOUBLE / phone_attempts AS p, 1.96 * 1.96 AS z2
+  FROM phone_metrics
+)
+SELECT client_id, phone, phone_attempts, phone_answered,
+  greatest(0.0, (p + z2 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + z2 / (4 * n * n))) / (1 + z2 / n)) AS wilson_lower,
+  least(1.0, (p + z2 / (2 * n) + 1.96 * sqrt(p * (1 - p) / n + z2 / (4 * n * n))) / (1 + z2 / n)) AS wilson_upper
+FROM w"""
+
+DECAYED_ANSWER_RATES_SQL = _S + f""",
+d AS (
+  SELECT client_id, phone, connected,
+    pow(0.5, (epoch_us(TIMESTAMP '{DEFAULT_AS_OF}') - epoch_us(called_at)) / 86400000000.0 / 30.0) AS w
+  FROM scoped
+)
+SELECT client_id, phone, sum(w) AS decayed_attempts, sum(CASE WHEN connected THEN w ELSE 0.0 END) AS decayed_answered,
+  sum(CASE WHEN connected THEN w ELSE 0.0 END) / sum(w) AS decayed_answer_rate
+FROM d GROUP BY client_id, phone"""
+
+BEST_CALLING_HOUR_SQL = _S + """,
+h AS (
+  SELECT client_id, hour(called_at) AS hour, count(*) AS hour_attempts, count(*) FILTER (WHERE connected) AS hour_answered
+  FROM scoped GROUP BY client_id, hour(called_at) HAVING count(*) >= 5
+),
+ranked_hours AS (
+  SELECT *, hour_answered::DOUBLE / hour_attempts AS hour_answer_rate,
+    row_number() OVER (PARTITION BY client_id ORDER BY round(hour_answered::DOUBLE / hour_attempts, 9) DESC,
+                       hour_attempts DESC, hour ASC) AS rn
+  FROM h
+)
+SELECT client_id, hour::INTEGER AS best_hour, hour_attempts, hour_answered, hour_answer_rate FROM ranked_hours WHERE rn = 1"""
+
+HOURLY_ANSWER_RATES_SQL = _S + """
+SELECT isodow(called_at)::INTEGER AS weekday, hour(called_at)::INTEGER AS hour, count(*) AS attempts,
+  count(*) FILTER (WHERE connected) AS answered, count(*) FILTER (WHERE outcome = 'right_party') AS right_party,
+  (count(*) FILTER (WHERE connected))::DOUBLE / count(*) AS answer_rate
+FROM labelled GROUP BY 1, 2"""

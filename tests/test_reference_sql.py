@@ -41,6 +41,21 @@ CASES = [
     ("best_phone_accuracy", jobs_sql.BEST_PHONE_ACCURACY_SQL),
     ("score_calibration", jobs_sql.SCORE_CALIBRATION_SQL),
     ("campaign_grade_mix", jobs_sql.CAMPAIGN_GRADE_MIX_SQL),
+    ("weight_grid_backtest", jobs_sql.WEIGHT_GRID_BACKTEST_SQL),
+    ("call_log_quality", jobs_sql.CALL_LOG_QUALITY_SQL),
+    ("repeated_call_records", jobs_sql.REPEATED_CALL_RECORDS_SQL),
+    ("flag_coverage", jobs_sql.FLAG_COVERAGE_SQL),
+    ("most_dialled_phones", jobs_sql.MOST_DIALLED_PHONES_SQL),
+    ("dialer_export_validation", jobs_sql.DIALER_EXPORT_VALIDATION_SQL),
+    ("dialer_export_upsert", jobs_sql.DIALER_EXPORT_UPSERT_SQL),
+    ("call_log_load", jobs_sql.CALL_LOG_LOAD_SQL),
+    ("score_snapshot", jobs_sql.SCORE_SNAPSHOT_SQL),
+    ("dialer_queue_export", jobs_sql.DIALER_QUEUE_EXPORT_SQL),
+    ("smoothed_answer_rates", jobs_sql.SMOOTHED_ANSWER_RATES_SQL),
+    ("wilson_bounds", jobs_sql.WILSON_BOUNDS_SQL),
+    ("decayed_answer_rates", jobs_sql.DECAYED_ANSWER_RATES_SQL),
+    ("best_calling_hour", jobs_sql.BEST_CALLING_HOUR_SQL),
+    ("hourly_answer_rates", jobs_sql.HOURLY_ANSWER_RATES_SQL),
 ]
 
 
