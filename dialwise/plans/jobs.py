@@ -484,3 +484,24 @@ def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
 
 def shared_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.shared_phone_groups(Tables(spark, tables_dir).calls())
+
+
+def incremental_phone_metrics(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, batches: int = 4, state_root: str | None = None
+) -> DataFrame:
+    """Pair metrics from an incrementally maintained state.
+
+    The call log is applied in ``batches`` batches of increasing call_id (its
+    filing order, so batches carry late-filed calls with old call times),
+    then the metrics are read at ``as_of``.
+    """
+    from dialwise.plans import incremental
+
+    t = Tables(spark, tables_dir)
+    calls = t.calls()
+    root = state_root or new_run_dir(spark, "pair_state")
+    bounds = calls.approxQuantile("call_id", [i / batches for i in range(1, batches)], 0.0)
+    top = calls.agg(F.max("call_id")).first()[0]
+    for upto in [int(b) for b in bounds] + [int(top)]:
+        incremental.apply_batch(calls, root, upto)
+    return incremental.metrics_at(incremental.read_state(spark, root), t.outcome_flags(), as_of)

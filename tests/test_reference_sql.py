@@ -56,6 +56,7 @@ CASES = [
     ("decayed_answer_rates", jobs_sql.DECAYED_ANSWER_RATES_SQL),
     ("best_calling_hour", jobs_sql.BEST_CALLING_HOUR_SQL),
     ("hourly_answer_rates", jobs_sql.HOURLY_ANSWER_RATES_SQL),
+    ("incremental_phone_metrics", jobs_sql.PHONE_METRICS_SQL),
 ]
 
 
