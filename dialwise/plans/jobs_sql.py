@@ -30,6 +30,7 @@ def score_ctes(
     since: str | None = None,
     cfg: ScoreConfig = DEFAULT_CONFIG,
     start_sql: str | None = None,
+    source: str = "call_attempts",
 ) -> str:
     """WITH-clause defining scoped, labelled, phone_metrics, client_metrics,
     scored (with factors and scores), ranked and contact_scores."""
@@ -45,7 +46,7 @@ WITH rp AS (
 scoped AS (
   SELECT call_id, client_id, rtrim(phone, ' ') AS phone, called_at, connected, talk_seconds,
          outcome_id, campaign_id, mailing_id
-  FROM call_attempts
+  FROM {source}
   WHERE client_id IS NOT NULL AND called_at >= {start} AND called_at <= {now}
 ),
 labelled AS (
