@@ -505,3 +505,10 @@ def incremental_phone_metrics(
     for upto in [int(b) for b in bounds] + [int(top)]:
         incremental.apply_batch(calls, root, upto)
     return incremental.metrics_at(incremental.read_state(spark, root), t.outcome_flags(), as_of)
+
+
+def extended_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Extended score (right-party rate and talk time weighed in) beside the current one."""
+    from dialwise.operators.extended import EXTENDED_COLUMNS, with_extended_scores
+
+    return with_extended_scores(scored_pairs(spark, tables_dir, as_of)).select(EXTENDED_COLUMNS)

@@ -2,9 +2,10 @@
 
 Physical shape: one scan of the call log with the history bounds pushed into
 it; the right-party types are broadcast; one shuffle on (client, phone) for
-the pair metrics; one small shuffle for the client roll-up and its join back;
-the scored pairs are checkpointed once (the skew check, the ranking and every
-report built on them read that copy); the client directory joins on client_id.
+the pair metrics; the pair metrics are written once as a table in the shared folder; the client
+roll-up (partial then final aggregate) and its join back, the skew check, the
+ranking window and every report read that table; the client directory joins
+on client_id.
 """
 
 from __future__ import annotations
@@ -43,13 +44,17 @@ def score_scoped(
 ) -> DataFrame:
     """Scored pairs (metrics, factors, layer scores, grade) from already scoped calls.
 
-    With ``checkpoint`` the scored pairs are written once to the shared folder,
-    so later consumers re-read the small pair table instead of the call log.
+    With ``checkpoint`` the pair metrics are written once to the shared
+    folder: the call log is then scanned and aggregated a single time, and
+    the client roll-up, its join back, the skew check and the ranking all read
+    the much smaller pair table.  (Without it, the roll-up branch prunes
+    columns differently and Spark would scan and aggregate the log twice.)
     """
     labelled = label_calls(scoped, outcome_flags, cfg)
-    pairs = with_client_metrics(phone_metrics(labelled, as_of, cfg))
-    scored = with_scores(with_factors(pairs, cfg), cfg)
-    return materialize(scored) if checkpoint else scored
+    pairs = phone_metrics(labelled, as_of, cfg)
+    if checkpoint:
+        pairs = materialize(pairs, "pair_metrics")
+    return with_scores(with_factors(with_client_metrics(pairs), cfg), cfg)
 
 
 def score_calls(
