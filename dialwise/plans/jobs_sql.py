@@ -575,3 +575,72 @@ SELECT isodow(called_at)::INTEGER AS weekday, hour(called_at)::INTEGER AS hour,
   count(*) FILTER (WHERE connected) AS answered, count(*) FILTER (WHERE outcome = 'right_party') AS right_party,
   (count(*) FILTER (WHERE connected))::DOUBLE / count(*) AS answer_rate
 FROM labelled GROUP BY 1, 2"""
+
+
+def _scores_at(as_of: str, columns: str = "*", source: str = "call_attempts") -> str:
+    """A subquery with the score table at ``as_of``."""
+    return f"(SELECT {columns} FROM ({score_ctes(as_of=as_of, source=source)} SELECT * FROM contact_scores))"
+
+
+_T0 = "2026-03-21 12:00:00"
+
+GRADE_TRANSITIONS_SQL = f"""
+WITH bb AS (SELECT client_id, grade FROM {_scores_at(_T0, "client_id, grade, phone_rank")} WHERE phone_rank = 1),
+ab AS (SELECT client_id, grade FROM {_scores_at(DEFAULT_AS_OF, "client_id, grade, phone_rank")} WHERE phone_rank = 1)
+SELECT coalesce(bb.grade, 'none') AS grade_before, coalesce(ab.grade, 'none') AS grade_after, count(*) AS clients
+FROM bb FULL OUTER JOIN ab ON bb.client_id = ab.client_id
+GROUP BY 1, 2"""
+
+GRADE_DRIFT_SQL = f"""
+WITH b AS {_scores_at(_T0, "grade")},
+a AS {_scores_at(DEFAULT_AS_OF, "grade")},
+g AS (SELECT * FROM (VALUES ('A'), ('B'), ('C'), ('D'), ('E')) t(grade)),
+s AS (
+  SELECT g.grade,
+    (SELECT count(*) FROM b WHERE b.grade = g.grade)::DOUBLE / (SELECT count(*) FROM b) AS share_before,
+    (SELECT count(*) FROM a WHERE a.grade = g.grade)::DOUBLE / (SELECT count(*) FROM a) AS share_after
+  FROM g
+),
+t AS (
+  SELECT *, (greatest(share_after, 0.0001) - greatest(share_before, 0.0001))
+            * ln(greatest(share_after, 0.0001) / greatest(share_before, 0.0001)) AS psi_term
+  FROM s
+)
+SELECT grade, share_before, share_after, psi_term, sum(psi_term) OVER () AS psi FROM t"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH b AS {_scores_at(_T0, "client_id, phone, grade")},
+a AS {_scores_at(DEFAULT_AS_OF, "client_id, phone, grade")}
+SELECT coalesce(a.client_id, b.client_id) AS client_id,
+  CASE WHEN a.client_id IS NOT NULL THEN a.phone ELSE b.phone END AS phone,
+  b.grade AS grade_before, a.grade AS grade_after,
+  CASE WHEN b.client_id IS NULL THEN 'new' WHEN a.client_id IS NULL THEN 'dropped'
+       WHEN a.grade < b.grade THEN 'upgraded' WHEN a.grade > b.grade THEN 'downgraded' ELSE 'same' END AS change
+FROM b FULL OUTER JOIN a ON b.client_id = a.client_id AND b.phone IS NOT DISTINCT FROM a.phone"""
+
+
+def _backfill_sql(first: str = "2026-04-01", last: str = "2026-04-21", time_of_day: str = "12:00:00") -> str:
+    import datetime as _dt
+
+    day = _dt.date.fromisoformat(first)
+    end = _dt.date.fromisoformat(last)
+    parts = []
+    while day <= end:
+        as_of = f"{day.isoformat()} {time_of_day}"
+        parts.append(
+            f"SELECT DATE '{day.isoformat()}' AS as_of_date, TIMESTAMP '{as_of}' AS as_of, * FROM {_scores_at(as_of)}"
+        )
+        day += _dt.timedelta(days=1)
+    return "\nUNION ALL\n".join(parts)
+
+
+SCORE_BACKFILL_SQL = _backfill_sql()
+
+_DAILY_AS_OF = "2026-07-01 06:00:00"
+
+DAILY_CONTACT_RUN_SQL = (
+    _EXPORT_CTES
+    + f""",
+scores AS {_scores_at(_DAILY_AS_OF, source="merged")}
+SELECT DATE '{_DAILY_AS_OF[:10]}' AS as_of_date, TIMESTAMP '{_DAILY_AS_OF}' AS as_of, * FROM scores"""
+)

@@ -77,7 +77,8 @@ def read_pair_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def hourly_counts_update(stream: DataFrame) -> DataFrame:
     connected = F.coalesce(F.col("connected"), F.lit(False))
-    return stream.groupBy(F.window("called_at", "1 hour").start.alias("window_start")).agg(
+    timed = stream.where(F.col("called_at").isNotNull())
+    return timed.groupBy(F.window("called_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(connected).alias("answered")
     )
 

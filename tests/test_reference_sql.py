@@ -57,6 +57,10 @@ CASES = [
     ("best_calling_hour", jobs_sql.BEST_CALLING_HOUR_SQL),
     ("hourly_answer_rates", jobs_sql.HOURLY_ANSWER_RATES_SQL),
     ("incremental_phone_metrics", jobs_sql.PHONE_METRICS_SQL),
+    ("grade_transitions", jobs_sql.GRADE_TRANSITIONS_SQL),
+    ("grade_drift", jobs_sql.GRADE_DRIFT_SQL),
+    ("snapshot_changes", jobs_sql.SNAPSHOT_CHANGES_SQL),
+    ("daily_contact_run", jobs_sql.DAILY_CONTACT_RUN_SQL),
 ]
 
 
