@@ -2,46 +2,34 @@
 
 The folder holds ``call_attempts``, ``outcome_flags``, ``client_directory``,
 ``propensity_scores`` and ``dialer_export`` as ``<name>.parquet``.  Every job
-returns a lazy DataFrame (a few checkpoint the scored pairs first) and takes
-its model parameters as keyword arguments with the production defaults.
+returns a DataFrame and takes its model parameters as keyword arguments with
+the production defaults.  Scoring jobs first write the pair metrics once to
+the shared folder, so the call log is scanned a single time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, V3_0_CONFIG, ScoreConfig
+from dialwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, V3_0_CONFIG
+from dialwise.functions.columns import ntz
 from dialwise.operators import bands, experiments, graph, kpis, learning, queues, rates
 from dialwise.operators import quality as _quality
 from dialwise.operators.export import validate_export, validation_summary
-from dialwise.functions.columns import ntz
-from dialwise.plans import publishing
-from dialwise.sources.workspace import new_run_dir
-import datetime as dt
-from dialwise.operators.metrics import (
-    CLIENT_METRIC_COLUMNS,
-    PAIR_KEY,
-    PHONE_METRIC_COLUMNS,
-    client_metrics as client_rollup,
-    phone_metrics as pair_rollup,
-)
-from dialwise.operators.ranking import rank_phones, shared_ranks as shared_rank_pairs
-from dialwise.operators.scope import (
-    CALL_COLUMNS,
-    label_calls,
-    later_calls,
-    scope_calls,
-    scope_rolling,
-)
+from dialwise.operators.metrics import PAIR_KEY
+from dialwise.operators.metrics import client_metrics as client_rollup
+from dialwise.operators.metrics import phone_metrics as pair_rollup
+from dialwise.operators.ranking import rank_phones
+from dialwise.operators.ranking import shared_ranks as shared_rank_pairs
+from dialwise.operators.scope import CALL_COLUMNS, label_calls, later_calls, scope_calls, scope_rolling
 from dialwise.operators.scoring import with_breakdown
-from dialwise.plans.scoring import (
-    CONTACT_SCORE_COLUMNS,
-    contact_scores_from_scored,
-    score_calls,
-    score_scoped,
-)
+from dialwise.plans import publishing
+from dialwise.plans.scoring import contact_scores_from_scored, score_calls, score_scoped
 from dialwise.sources.tables import Tables
+from dialwise.sources.workspace import new_run_dir
 
 # --------------------------------------------------------------------------
 # The scoring chain
@@ -311,19 +299,14 @@ def kpi_backtest(
             F.col("accuracy").alias("best_phone_accuracy")
         )
         count = scored.agg(F.count(F.lit(1)).alias("scored_pairs"))
-        row = (
-            count.join(lift, how="inner")
-            .join(ratio, how="inner")
-            .join(accuracy, how="inner")
-            .select(
-                ntz(instant).alias("as_of"),
-                "scored_pairs",
-                "hit_rate_a",
-                "hit_rate_e",
-                "lift",
-                "attempt_ratio",
-                "best_phone_accuracy",
-            )
+        # Every part is a one-row aggregate; keying each by the instant makes
+        # the assembly plain equi-joins.
+        parts = [df.withColumn("as_of", ntz(instant)) for df in (count, lift, ratio, accuracy)]
+        row = parts[0]
+        for part in parts[1:]:
+            row = row.join(part, "as_of", "inner")
+        row = row.select(
+            "as_of", "scored_pairs", "hit_rate_a", "hit_rate_e", "lift", "attempt_ratio", "best_phone_accuracy"
         )
         rows = row if rows is None else rows.unionByName(row)
     return rows
@@ -335,7 +318,6 @@ def kpi_backtest(
 
 
 
-
 def call_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return _quality.call_log_quality(t.calls(), t.outcome_flags())

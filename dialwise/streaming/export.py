@@ -12,7 +12,6 @@ volume, not the whole call log, so batches never rewrite the large table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialwise.operators.export import CALL_VALUE_COLUMNS, export_calls, quarantine, validate_export

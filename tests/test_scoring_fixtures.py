@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dialwise.config import DEFAULT_CONFIG, V3_0_CONFIG
+from dialwise.config import V3_0_CONFIG
 from dialwise.operators import queues
 from dialwise.operators.scoring import with_factors, with_scores
 from dialwise.plans.scoring import contact_scores
