@@ -89,7 +89,8 @@ def _assemble(df: DataFrame) -> DataFrame:
     ).transform(cast)
 
 
-def fit_hit_model(training: DataFrame, max_iter: int = 60, max_depth: int = 4, seed: int = 7):
+def fit_hit_model(training: DataFrame, max_iter: int = 20, max_depth: int = 3, seed: int = 7):
+    """Gradient-boosted trees; 20 trees of depth 3 ranked later answers best on held-out days."""
     return GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
         stepSize=0.1, subsamplingRate=0.8, seed=seed,
