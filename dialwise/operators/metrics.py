@@ -38,7 +38,11 @@ CLIENT_METRIC_COLUMNS = [
 ]
 
 
-def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+# Column holding the scoring instant when several instants are scored at once.
+AS_OF_KEY = "as_of"
+
+
+def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG, keys=()) -> DataFrame:
     """Thirteen metrics per (client, phone) over labelled, scoped calls.
 
     One hash aggregate with a map-side partial step.  Grouping on the pair
@@ -46,12 +50,16 @@ def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG)
     many tasks.  Distinct campaign and mailing counts use ``collect_set``,
     whose per-pair sets are small, instead of two distinct aggregates that
     would expand every row three times.
+
+    ``keys`` are extra leading grouping columns; with ``("as_of",)`` each row
+    carries its own scoring instant and ``as_of`` is ignored, which scores
+    several instants in one job.
     """
-    now = ntz(as_of)
+    now = F.col(AS_OF_KEY) if AS_OF_KEY in keys else ntz(as_of)
     recent = F.col("called_at") >= window_start(now, cfg.window_days)
     connected = F.coalesce(F.col("connected"), F.lit(False))
     talk = F.when(connected, F.col("talk_seconds"))
-    agg = labelled.groupBy(*PAIR_KEY).agg(
+    agg = labelled.groupBy(*keys, *PAIR_KEY).agg(
         F.count(F.lit(1)).alias("phone_attempts"),
         F.count_if(connected).alias("phone_answered"),
         F.count_if(F.col("is_right_party")).alias("phone_right_party"),
@@ -65,6 +73,7 @@ def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG)
         F.count(talk).alias("_talk_n"),
     )
     return agg.select(
+        *keys,
         *PAIR_KEY,
         "phone_attempts",
         "phone_answered",
@@ -85,9 +94,9 @@ def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG)
     )
 
 
-def client_metrics(pairs: DataFrame) -> DataFrame:
+def client_metrics(pairs: DataFrame, keys=()) -> DataFrame:
     """Roll pair metrics up to one row per client (ratio of sums, freshest activity)."""
-    agg = pairs.groupBy("client_id").agg(
+    agg = pairs.groupBy(*keys, "client_id").agg(
         F.sum("phone_attempts").alias("client_attempts"),
         F.sum("phone_answered").alias("client_answered"),
         F.sum("phone_right_party").alias("client_right_party"),
@@ -97,6 +106,7 @@ def client_metrics(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("client_phones"),
     )
     return agg.select(
+        *keys,
         "client_id",
         "client_attempts",
         "client_answered",
@@ -109,11 +119,11 @@ def client_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_client_metrics(pairs: DataFrame) -> DataFrame:
+def with_client_metrics(pairs: DataFrame, keys=()) -> DataFrame:
     """Attach each client's metrics to all of its pairs.
 
     The client roll-up is a partial-then-final aggregate (safe under a hot
     client); the join back is an equi-join on client_id, which adaptive
     execution splits when one client's pairs dominate a partition.
     """
-    return pairs.join(client_metrics(pairs), "client_id", "inner")
+    return pairs.join(client_metrics(pairs, keys), [*keys, "client_id"], "inner")

@@ -109,10 +109,14 @@ def positions(
     return ordinary.unionByName(hot.withColumn(out, F.col(out).cast("int")))
 
 
-def rank_phones(scored: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``phone_rank`` (1..client_phones) and ``is_best_phone`` (1 on rank 1)."""
+def rank_phones(scored: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG, keys=()) -> DataFrame:
+    """Add ``phone_rank`` (1..client_phones) and ``is_best_phone`` (1 on rank 1).
+
+    ``keys`` are extra leading group columns (the scoring instant when
+    several instants are ranked at once).
+    """
     ranked = positions(
-        scored, ["client_id"], phone_order(cfg), "phone_rank", "client_phones", cfg.hot_group_rows
+        scored, [*keys, "client_id"], phone_order(cfg), "phone_rank", "client_phones", cfg.hot_group_rows
     )
     return ranked.withColumn("is_best_phone", F.when(F.col("phone_rank") == 1, 1).otherwise(0))
 

@@ -69,6 +69,41 @@ def export_queue(queue: DataFrame, as_of, target: str) -> DataFrame:
     return read_partition(spark, target, "as_of_date", _date_of(as_of)).select(*QUEUE_EXPORT_COLUMNS)
 
 
+def score_instants(
+    calls: DataFrame,
+    outcome_flags: DataFrame,
+    clients: DataFrame,
+    instants,
+    cfg: ScoreConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Score tables at several instants in one job, with as_of_date and as_of columns.
+
+    Each call is expanded to the instants it precedes (so no instant sees a
+    later call), and pairs, client roll-ups and ranks are keyed by the
+    instant; the result per instant equals a separate scoring at it.
+    """
+    from dialwise.operators.metrics import phone_metrics, with_client_metrics
+    from dialwise.operators.ranking import rank_phones
+    from dialwise.operators.scope import label_calls, scope_between
+    from dialwise.operators.scoring import with_factors, with_scores
+    from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS, attach_client_code
+    from dialwise.sources.workspace import materialize
+
+    stamps = [ntz(t) for t in sorted(as_text(t) for t in instants)]
+    keys = ("as_of",)
+    scoped = scope_between(calls, ntz(cfg.since), stamps[-1])
+    expanded = scoped.withColumn(
+        "as_of", F.explode(F.filter(F.array(*stamps), lambda t: t >= F.col("called_at")))
+    )
+    labelled = label_calls(expanded, outcome_flags, cfg)
+    pairs = materialize(phone_metrics(labelled, None, cfg, keys), "pair_metrics")
+    scored = with_scores(with_factors(with_client_metrics(pairs, keys), cfg), cfg)
+    ranked = rank_phones(scored, cfg, keys)
+    return attach_client_code(ranked, clients).select(
+        F.to_date("as_of").alias("as_of_date"), "as_of", *CONTACT_SCORE_COLUMNS
+    )
+
+
 def backfill_snapshots(
     calls: DataFrame,
     outcome_flags: DataFrame,
@@ -78,20 +113,25 @@ def backfill_snapshots(
     target: str,
     time_of_day: str = "12:00:00",
     cfg: ScoreConfig = DEFAULT_CONFIG,
+    days_per_job: int = 7,
 ) -> DataFrame:
     """One snapshot per day in [first_day, last_day]; days already written are skipped.
 
-    Each day is scored on the calls up to its own instant.  A stopped backfill
-    resumes with the missing days only.
+    Missing days are scored in chunks of ``days_per_job`` instants per Spark
+    job (each day on the calls up to its own instant) and written as their
+    own date partitions, so a stopped backfill resumes with the missing days.
     """
     spark = calls.sparkSession
     done = written_dates(spark, target)
+    missing = []
     day = first_day
     while day <= last_day:
         if day not in done:
-            as_of = f"{day.isoformat()} {time_of_day}"
-            write_partitions(with_as_of(contact_scores(calls, outcome_flags, clients, as_of, cfg), as_of), target, "as_of_date")
+            missing.append(day)
         day += dt.timedelta(days=1)
+    for i in range(0, len(missing), days_per_job):
+        chunk = [f"{d.isoformat()} {time_of_day}" for d in missing[i : i + days_per_job]]
+        write_partitions(score_instants(calls, outcome_flags, clients, chunk, cfg), target, "as_of_date")
     from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS
 
     return (

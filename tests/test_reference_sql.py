@@ -61,6 +61,7 @@ CASES = [
     ("grade_drift", jobs_sql.GRADE_DRIFT_SQL),
     ("snapshot_changes", jobs_sql.SNAPSHOT_CHANGES_SQL),
     ("daily_contact_run", jobs_sql.DAILY_CONTACT_RUN_SQL),
+    ("score_backfill", jobs_sql.SCORE_BACKFILL_SQL),
 ]
 
 
