@@ -286,30 +286,11 @@ def kpi_backtest(
     instants=("2026-02-01 12:00:00", "2026-03-01 12:00:00", "2026-04-01 12:00:00", "2026-05-01 12:00:00"),
     horizon_days: int = 30,
 ) -> DataFrame:
-    """The manual's KPIs replayed at several past instants, one scoring per instant."""
+    """The manual's KPIs replayed at several past instants, all scored in one job."""
+    from dialwise.plans.backtest import kpi_backtest as replay
+
     t = Tables(spark, tables_dir)
-    rows = None
-    for instant in instants:
-        scored = scored_pairs(spark, tables_dir, instant)
-        later = _later(t, instant, horizon_days)
-        lift = kpis.grade_lift(kpis.hit_rate_by_grade(scored, kpis.later_outcomes(later, t.outcome_flags())))
-        ratio = kpis.attempt_reduction(t.calls(), instant, horizon_days).select("attempt_ratio")
-        best = queues.best_phone_rows(rank_phones(scored))
-        accuracy = kpis.best_phone_accuracy(best, later, t.outcome_flags()).select(
-            F.col("accuracy").alias("best_phone_accuracy")
-        )
-        count = scored.agg(F.count(F.lit(1)).alias("scored_pairs"))
-        # Every part is a one-row aggregate; keying each by the instant makes
-        # the assembly plain equi-joins.
-        parts = [df.withColumn("as_of", ntz(instant)) for df in (count, lift, ratio, accuracy)]
-        row = parts[0]
-        for part in parts[1:]:
-            row = row.join(part, "as_of", "inner")
-        row = row.select(
-            "as_of", "scored_pairs", "hit_rate_a", "hit_rate_e", "lift", "attempt_ratio", "best_phone_accuracy"
-        )
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+    return replay(t.calls(), t.outcome_flags(), t.clients(), instants, horizon_days)
 
 
 # --------------------------------------------------------------------------
