@@ -36,7 +36,7 @@ def kpi_backtest(
     cfg: ScoreConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     spark = calls.sparkSession
-    stamps = [ntz(t) for t in sorted(as_text(t) for t in instants)]
+    stamps = [ntz(t) for t in sorted({as_text(t) for t in instants})]
     scores = score_instants(calls, outcome_flags, clients, instants, cfg).select(
         "as_of", "client_id", "phone", "phone_rank", "grade"
     )
@@ -92,7 +92,7 @@ def kpi_backtest(
         ).alias("best_phone_accuracy")
     )
     counts = scores.groupBy("as_of").agg(F.count(F.lit(1)).alias("scored_pairs"))
-    base = spark.createDataFrame([(as_text(t),) for t in instants], "as_of string").select(
+    base = spark.createDataFrame([(t,) for t in sorted({as_text(t) for t in instants})], "as_of string").select(
         F.col("as_of").cast("timestamp_ntz").alias("as_of")
     )
     out = base

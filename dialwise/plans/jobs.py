@@ -264,20 +264,26 @@ def weight_grid_backtest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return kpis.weight_grid_backtest(scored_pairs(spark, tables_dir, as_of), outcomes, weights)
 
 
+def _two_runs(spark: SparkSession, tables_dir: str, t0, t1) -> tuple[DataFrame, DataFrame]:
+    """Score tables at ``t0`` and ``t1``, computed together in one keyed job."""
+    t = Tables(spark, tables_dir)
+    both = publishing.score_instants(t.calls(), t.outcome_flags(), t.clients(), [t0, t1])
+    return both.where(F.col("as_of") == ntz(t0)), both.where(F.col("as_of") == ntz(t1))
+
+
 def grade_transitions(spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00", t1=DEFAULT_AS_OF) -> DataFrame:
-    before = queues.best_phone_rows(rank_phones(scored_pairs(spark, tables_dir, t0)))
-    after = queues.best_phone_rows(rank_phones(scored_pairs(spark, tables_dir, t1)))
-    return kpis.grade_transitions(before, after)
+    before, after = _two_runs(spark, tables_dir, t0, t1)
+    return kpis.grade_transitions(queues.best_phone_rows(before), queues.best_phone_rows(after))
 
 
 def grade_drift(spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00", t1=DEFAULT_AS_OF) -> DataFrame:
-    before = rank_phones(scored_pairs(spark, tables_dir, t0))
-    after = rank_phones(scored_pairs(spark, tables_dir, t1))
+    before, after = _two_runs(spark, tables_dir, t0, t1)
     return kpis.grade_drift(before, after)
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00", t1=DEFAULT_AS_OF) -> DataFrame:
-    return kpis.snapshot_changes(scored_pairs(spark, tables_dir, t0), scored_pairs(spark, tables_dir, t1))
+    before, after = _two_runs(spark, tables_dir, t0, t1)
+    return kpis.snapshot_changes(before, after)
 
 
 def kpi_backtest(
@@ -436,13 +442,18 @@ def weight_calibration(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
-    """Boosted trees trained on scores ``lookback_days`` before ``as_of``, applied at ``as_of``."""
+    """Boosted trees trained on scores ``lookback_days`` before ``as_of``, applied at ``as_of``.
+
+    Both scorings run together in one keyed job; the training labels come
+    from calls after the training instant up to ``as_of``, so nothing after
+    ``as_of`` is read.
+    """
     t = Tables(spark, tables_dir)
     train_at = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)
-    train_scored = scored_pairs(spark, tables_dir, train_at)
+    train_scored, scored = _two_runs(spark, tables_dir, train_at, as_of)
     outcomes = kpis.later_outcomes(_later(t, train_at, lookback_days), t.outcome_flags())
     model = learning.fit_hit_model(learning.hit_training_rows(train_scored, outcomes))
-    return learning.predict_hits(model, scored_pairs(spark, tables_dir, as_of))
+    return learning.predict_hits(model, scored)
 
 
 def shared_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def score_instants(
     from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS, attach_client_code
     from dialwise.sources.workspace import materialize
 
-    stamps = [ntz(t) for t in sorted(as_text(t) for t in instants)]
+    # Each instant once: a repeated instant would count its calls twice.
+    stamps = [ntz(t) for t in sorted({as_text(t) for t in instants})]
     keys = ("as_of",)
     scoped = scope_between(calls, ntz(cfg.since), stamps[-1])
     expanded = scoped.withColumn(
