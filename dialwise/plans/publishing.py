@@ -38,9 +38,16 @@ def curate_call_log(calls: DataFrame) -> DataFrame:
 
 
 def load_call_log(calls: DataFrame, target: str) -> DataFrame:
-    """Write the curated log partitioned by call_date, replacing any earlier load."""
-    curated = curate_call_log(calls).sortWithinPartitions("call_date")
-    curated.write.mode("overwrite").partitionBy("call_date").parquet(target)
+    """Write the curated log partitioned by call_date, replacing any earlier load.
+
+    Rows are range-partitioned on (call_date, call_id) before the write: each
+    task then writes a contiguous run of dates (few files per date instead of
+    one per task and date), and a date holding a large share of the calls is
+    split over several tasks rather than landing in one.
+    """
+    curated = curate_call_log(calls)
+    laid_out = curated.repartitionByRange("call_date", "call_id").sortWithinPartitions("call_date", "call_id")
+    laid_out.write.mode("overwrite").partitionBy("call_date").parquet(target)
     spark = calls.sparkSession
     return spark.read.parquet(target).select(*CALL_COLUMNS, "call_date")
 
