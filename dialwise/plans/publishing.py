@@ -13,8 +13,11 @@ from dialwise.config import DEFAULT_CONFIG, ScoreConfig, as_text
 from dialwise.functions.columns import ntz, rtrim_spaces
 from dialwise.operators import queues
 from dialwise.operators.export import export_calls, quarantine, upsert_calls, validate_export, winning_lines, file_report
-from dialwise.operators.scope import CALL_COLUMNS
-from dialwise.plans.scoring import contact_scores, with_as_of
+from dialwise.operators.metrics import phone_metrics, with_client_metrics
+from dialwise.operators.ranking import rank_phones
+from dialwise.operators.scope import CALL_COLUMNS, label_calls, scope_between
+from dialwise.operators.scoring import with_factors, with_scores
+from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS, attach_client_code, contact_scores, with_as_of
 from dialwise.sources.sinks import (
     current_version,
     publish_version,
@@ -23,6 +26,7 @@ from dialwise.sources.sinks import (
     write_partitions,
     written_dates,
 )
+from dialwise.sources.workspace import materialize
 
 
 def _date_of(as_of) -> dt.date:
@@ -60,8 +64,6 @@ def snapshot_scores(scores: DataFrame, as_of, target: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, target: str, as_of) -> DataFrame:
     snap = read_partition(spark, target, "as_of_date", _date_of(as_of))
-    from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS
-
     return snap.select("as_of_date", "as_of", *CONTACT_SCORE_COLUMNS)
 
 
@@ -89,12 +91,6 @@ def score_instants(
     later call), and pairs, client roll-ups and ranks are keyed by the
     instant; the result per instant equals a separate scoring at it.
     """
-    from dialwise.operators.metrics import phone_metrics, with_client_metrics
-    from dialwise.operators.ranking import rank_phones
-    from dialwise.operators.scope import label_calls, scope_between
-    from dialwise.operators.scoring import with_factors, with_scores
-    from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS, attach_client_code
-    from dialwise.sources.workspace import materialize
 
     # Each instant once: a repeated instant would count its calls twice.
     stamps = [ntz(t) for t in sorted({as_text(t) for t in instants})]
@@ -140,8 +136,6 @@ def backfill_snapshots(
     for i in range(0, len(missing), days_per_job):
         chunk = [f"{d.isoformat()} {time_of_day}" for d in missing[i : i + days_per_job]]
         write_partitions(score_instants(calls, outcome_flags, clients, chunk, cfg), target, "as_of_date")
-    from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS
-
     return (
         spark.read.parquet(target)
         .where((F.col("as_of_date") >= F.lit(first_day)) & (F.col("as_of_date") <= F.lit(last_day)))
