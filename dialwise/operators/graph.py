@@ -5,7 +5,7 @@ smallest client), never as all pairs of a number's clients.  Components are
 then found by alternating large-star and small-star rounds, which converge in
 a number of rounds logarithmic in the graph size rather than linear in its
 diameter, so long chains of shared numbers stay cheap.  Each round's edges are
-checkpointed to keep the lineage short.
+written as a table in the shared folder to keep the lineage short.
 """
 
 from __future__ import annotations

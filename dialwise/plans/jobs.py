@@ -63,7 +63,7 @@ def client_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, si
 
 
 def scored_pairs(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, since=None, cfg=DEFAULT_CONFIG) -> DataFrame:
-    """Unranked scored pairs with every metric, factor and score (checkpointed)."""
+    """Unranked scored pairs with every metric, factor and score (pair table written once)."""
     t = Tables(spark, tables_dir)
     return score_calls(t.calls(), t.outcome_flags(), as_of, cfg, since)
 

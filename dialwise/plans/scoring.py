@@ -40,11 +40,11 @@ def score_scoped(
     outcome_flags: DataFrame,
     as_of=DEFAULT_AS_OF,
     cfg: ScoreConfig = DEFAULT_CONFIG,
-    checkpoint: bool = True,
+    write_pairs: bool = True,
 ) -> DataFrame:
     """Scored pairs (metrics, factors, layer scores, grade) from already scoped calls.
 
-    With ``checkpoint`` the pair metrics are written once to the shared
+    With ``write_pairs`` the pair metrics are written once to the shared
     folder: the call log is then scanned and aggregated a single time, and
     the client roll-up, its join back, the skew check and the ranking all read
     the much smaller pair table.  (Without it, the roll-up branch prunes
@@ -52,7 +52,7 @@ def score_scoped(
     """
     labelled = label_calls(scoped, outcome_flags, cfg)
     pairs = phone_metrics(labelled, as_of, cfg)
-    if checkpoint:
+    if write_pairs:
         pairs = materialize(pairs, "pair_metrics")
     return with_scores(with_factors(with_client_metrics(pairs), cfg), cfg)
 
@@ -63,10 +63,10 @@ def score_calls(
     as_of=DEFAULT_AS_OF,
     cfg: ScoreConfig = DEFAULT_CONFIG,
     since=None,
-    checkpoint: bool = True,
+    write_pairs: bool = True,
 ) -> DataFrame:
     """Scored, unranked pairs over the calls in ``[since, as_of]``."""
-    return score_scoped(scope_calls(calls, as_of, since, cfg), outcome_flags, as_of, cfg, checkpoint)
+    return score_scoped(scope_calls(calls, as_of, since, cfg), outcome_flags, as_of, cfg, write_pairs)
 
 
 def attach_client_code(scores: DataFrame, clients: DataFrame) -> DataFrame:
