@@ -12,16 +12,29 @@ from pyspark.sql import functions as F
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig, as_text
 from dialwise.functions.columns import ntz, rtrim_spaces
 from dialwise.operators import queues
-from dialwise.operators.export import export_calls, quarantine, upsert_calls, validate_export, winning_lines, file_report
+from dialwise.operators.export import (
+    CALL_VALUE_COLUMNS,
+    export_calls,
+    file_report,
+    quarantine,
+    upsert_calls,
+    validate_export,
+    winning_lines,
+)
 from dialwise.operators.metrics import phone_metrics, with_client_metrics
 from dialwise.operators.ranking import rank_phones
 from dialwise.operators.scope import CALL_COLUMNS, label_calls, scope_between
 from dialwise.operators.scoring import with_factors, with_scores
 from dialwise.plans.scoring import CONTACT_SCORE_COLUMNS, attach_client_code, contact_scores, with_as_of
+from dialwise.operators.joins import broadcast_checked
+from dialwise.sources.schemas import CALLS_SCHEMA
 from dialwise.sources.sinks import (
+    DAY,
+    current_days,
     current_version,
-    publish_version,
-    read_current,
+    day_key,
+    publish_days,
+    read_days,
     read_partition,
     write_partitions,
     written_dates,
@@ -148,10 +161,61 @@ def merge_export(calls: DataFrame, export: DataFrame, cfg: ScoreConfig = DEFAULT
     return upsert_calls(calls, winning_lines(export_calls(validate_export(export))), cfg.broadcast_max_rows)
 
 
+def read_call_log(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a merged call-log table."""
+    manifest = current_days(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return read_days(spark, root, manifest, CALLS_SCHEMA)
+
+
+def merge_into_log(
+    spark: SparkSession,
+    root: str,
+    version: str,
+    seed: DataFrame,
+    winners: DataFrame,
+    cfg: ScoreConfig = DEFAULT_CONFIG,
+) -> None:
+    """Merge winning export lines into the call-log table at ``root`` as ``version``.
+
+    The table is laid out by call day.  ``seed`` is the whole log for the
+    first version; later versions rewrite only the touched days: the days of
+    the winning lines and the days of the stored rows they replace.  Finding
+    the latter scans just the call_id and called_at columns of the log,
+    semi-joined with the export's ids (broadcast after a size check); the
+    touched days are then read, merged and written whole, and every other day
+    keeps its folder.
+    """
+    winners = materialize(winners.select("call_id", *CALL_VALUE_COLUMNS), "export_winners")
+    manifest = current_days(spark, root)
+    if manifest is None:
+        # Range-partitioned on (day, call_id) so each task writes a run of
+        # days and a very busy day is spread over several tasks.
+        merged = upsert_calls(seed, winners, cfg.broadcast_max_rows).withColumn(DAY, day_key("called_at"))
+        merged, days = merged.repartitionByRange(DAY, "call_id"), None
+    else:
+        stored = read_days(spark, root, manifest, CALLS_SCHEMA)
+        ids = broadcast_checked(winners.select("call_id"), cfg.broadcast_max_rows)
+        touched = (
+            stored.join(ids, "call_id", "left_semi")
+            .select(day_key("called_at").alias(DAY))
+            .union(winners.select(day_key("called_at").alias(DAY)))
+            .distinct()
+        )
+        # At most one row per day of history.
+        days = sorted(r[DAY] for r in touched.collect())
+        # Scan tasks read one day folder each and so write into one day.
+        merged = upsert_calls(read_days(spark, root, manifest, CALLS_SCHEMA, days), winners, cfg.broadcast_max_rows)
+        merged = merged.withColumn(DAY, day_key("called_at"))
+    publish_days(merged, root, version, manifest, days)
+
+
 def publish_merged_log(calls: DataFrame, export: DataFrame, root: str, version: str) -> DataFrame:
     """Write the merged call log as a new committed version of the table at ``root``."""
-    publish_version(merge_export(calls, export), root, version)
-    return read_current(calls.sparkSession, root)
+    spark = calls.sparkSession
+    merge_into_log(spark, root, version, calls, winning_lines(export_calls(validate_export(export))))
+    return read_call_log(spark, root)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -204,10 +268,8 @@ def daily_run(
     version = f"v{tag}"
     current = current_version(spark, paths["call_log"])
     if current is None or os.path.basename(current) != version:
-        base = calls if current is None else spark.read.parquet(current)
-        winners = winning_lines(export_calls(validated))
-        publish_version(upsert_calls(base, winners, cfg.broadcast_max_rows), paths["call_log"], version)
-    log = read_current(spark, paths["call_log"])
+        merge_into_log(spark, paths["call_log"], version, calls, winning_lines(export_calls(validated)), cfg)
+    log = read_call_log(spark, paths["call_log"])
     # 3. Score and snapshot.
     if day not in written_dates(spark, paths["snapshots"]):
         scores = contact_scores(log, outcome_flags, clients, as_of, cfg)

@@ -147,3 +147,55 @@ def test_incremental_state_ignores_reapplied_batches(spark, sf001):
     assert_same(got, duck(sf001), jobs_sql.PHONE_METRICS_SQL)
     with pytest.raises(ValueError):
         incremental.metrics_at(incremental.read_state(spark, root), t.outcome_flags(), "2026-04-21 12:30:00")
+
+
+def test_merge_rewrites_only_touched_days(spark):
+    from dialwise.operators.export import upsert_calls
+    from dialwise.plans.publishing import merge_into_log, read_call_log
+    from dialwise.sources.schemas import CALLS_SCHEMA
+    from dialwise.sources.sinks import current_days
+
+    ts = dt.datetime.fromisoformat
+    base = spark.createDataFrame(
+        [
+            (1, 10, "111", ts("2026-05-01 09:00:00"), True, 30, 5, 1, 1),
+            (2, 10, "111", ts("2026-05-01 10:00:00"), False, 0, 6, 1, 1),
+            (3, 11, "222", ts("2026-05-02 09:00:00"), True, 40, 5, 1, 1),
+            (4, 12, "333", ts("2026-05-03 09:00:00"), True, 50, 5, 1, 2),
+            (5, 12, "333", None, False, None, None, None, None),
+            (5, 12, "333", None, False, None, None, None, None),
+            (6, 13, None, ts("2026-05-04 09:00:00"), False, 0, 6, 2, 2),
+        ],
+        CALLS_SCHEMA,
+    )
+    root = new_run_dir(spark, "layered-test")
+    none = spark.createDataFrame([], CALLS_SCHEMA)
+    merge_into_log(spark, root, "v1", base, none)
+    assert sorted(read_call_log(spark, root).collect()) == sorted(base.collect())
+    first = current_days(spark, root)
+    assert set(first) == {"2026-05-01", "2026-05-02", "2026-05-03", "2026-05-04", "none"}
+
+    # Call 4 is re-sent with another time (its old day is left empty), call 2
+    # is re-sent on its own day and call 7 is new.
+    winners = spark.createDataFrame(
+        [
+            (4, 12, "333", ts("2026-05-02 18:00:00"), False, 0, 6, 1, 2),
+            (2, 10, "111", ts("2026-05-01 10:00:00"), True, 12, 5, 1, 1),
+            (7, 14, "444", ts("2026-05-05 08:00:00"), True, 9, 5, 3, 3),
+        ],
+        CALLS_SCHEMA,
+    )
+    merge_into_log(spark, root, "v2", none, winners)
+    want = upsert_calls(base, winners)
+    assert sorted(read_call_log(spark, root).collect()) == sorted(want.collect())
+    second = current_days(spark, root)
+    assert second == {
+        "2026-05-01": "v2",
+        "2026-05-02": "v2",
+        "2026-05-04": "v1",
+        "2026-05-05": "v2",
+        "none": "v1",
+    }
+    with pytest.raises(ValueError):
+        merge_into_log(spark, root, "v1", none, winners)
+    assert current_days(spark, root) == second
