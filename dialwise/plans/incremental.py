@@ -9,9 +9,12 @@ hours (and the on-the-hour calls of the boundary hour) and rolls them up; it
 gives exactly the metrics recomputed from the raw calls.  Right-party counts
 are derived at read time from the current outcome configuration.
 
-Every applied batch is written as a new state version and then committed with
-the highest call_id it covers, so re-applying a batch is a no-op and a stopped
-run resumes from the last committed batch.
+The state is laid out by the day of its hour.  A batch merges and rewrites
+only the days its calls fall on (the current day plus the days of late-filed
+calls); every other day keeps its folder, so a batch costs its own volume and
+those days, not the whole history.  Each applied batch is committed as a new
+version named by the highest call_id it covers, so re-applying a batch is a
+no-op and a stopped run resumes from the last committed batch.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from pyspark.sql import functions as F
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig, as_text
 from dialwise.functions.columns import midnights_between, ntz, ratio_or_zero, rtrim_spaces, window_start
 from dialwise.operators.scope import right_party_types
-from dialwise.sources.sinks import publish_version
+from dialwise.sources.schemas import CALLS_SCHEMA
+from dialwise.sources.sinks import DAY, current_days, day_key, publish_days, read_days
+from dialwise.sources.workspace import materialize
 
 STATE_KEY = ["client_id", "phone", "hour_start", "on_the_hour", "outcome_id"]
 
@@ -92,27 +97,39 @@ def applied_upto(spark: SparkSession, root: str) -> tuple[int | None, str | None
     return int(row["version"].split("-")[1]), os.path.join(root, row["version"])
 
 
+def state_schema(spark: SparkSession):
+    """Schema of the partial state (derived from the plan, no data read)."""
+    return partial_state(spark.createDataFrame([], CALLS_SCHEMA)).schema
+
+
 def apply_batch(calls: DataFrame, root: str, upto_call_id: int) -> bool:
     """Apply calls with last applied < call_id <= upto_call_id; False if already applied."""
     spark = calls.sparkSession
-    done, folder = applied_upto(spark, root)
+    done, _ = applied_upto(spark, root)
     if done is not None and upto_call_id <= done:
         return False
     batch = calls.where(F.col("call_id") <= F.lit(upto_call_id))
     if done is not None:
         batch = batch.where(F.col("call_id") > F.lit(done))
-    state = partial_state(batch)
-    if folder is not None:
-        state = merge_states(spark.read.parquet(folder), state)
-    publish_version(state, root, f"upto-{upto_call_id:020d}")
+    part = materialize(partial_state(batch), "state_batch")
+    # At most one row per day of history.
+    days = sorted(r[DAY] for r in part.select(day_key("hour_start").alias(DAY)).distinct().collect())
+    manifest = current_days(spark, root)
+    if manifest:
+        part = merge_states(read_days(spark, root, manifest, state_schema(spark), days), part)
+    publish_days(part.withColumn(DAY, day_key("hour_start")), root, f"upto-{upto_call_id:020d}", manifest, days)
     return True
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    _, folder = applied_upto(spark, root)
-    if folder is None:
+def read_state(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
+    """The applied state, optionally only the days in [first_day, last_day]."""
+    manifest = current_days(spark, root)
+    if manifest is None:
         raise FileNotFoundError(f"no applied batch under {root}")
-    return spark.read.parquet(folder)
+    lo = "" if first_day is None else dt.date.fromisoformat(str(first_day)[:10]).isoformat()
+    hi = "~" if last_day is None else dt.date.fromisoformat(str(last_day)[:10]).isoformat()
+    days = [d for d in manifest if lo <= d <= hi]
+    return read_days(spark, root, manifest, state_schema(spark), days)
 
 
 def _check_on_hour(instant) -> None:

@@ -474,11 +474,14 @@ def incremental_phone_metrics(
     t = Tables(spark, tables_dir)
     calls = t.calls()
     root = state_root or new_run_dir(spark, "pair_state")
-    bounds = calls.approxQuantile("call_id", [i / batches for i in range(1, batches)], 0.0)
+    # Batch bounds need not be exact (the result does not depend on them), so
+    # a bounded sketch is used rather than an exact quantile.
+    bounds = calls.approxQuantile("call_id", [i / batches for i in range(1, batches)], 0.001)
     top = calls.agg(F.max("call_id")).first()[0]
-    for upto in [int(b) for b in bounds] + [int(top)]:
+    for upto in sorted({int(b) for b in bounds}) + [int(top)]:
         incremental.apply_batch(calls, root, upto)
-    return incremental.metrics_at(incremental.read_state(spark, root), t.outcome_flags(), as_of)
+    state = incremental.read_state(spark, root, DEFAULT_CONFIG.since, as_of)
+    return incremental.metrics_at(state, t.outcome_flags(), as_of)
 
 
 def extended_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

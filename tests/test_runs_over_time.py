@@ -199,3 +199,34 @@ def test_merge_rewrites_only_touched_days(spark):
     with pytest.raises(ValueError):
         merge_into_log(spark, root, "v1", none, winners)
     assert current_days(spark, root) == second
+
+
+def test_incremental_batch_rewrites_only_its_days(spark):
+    from dialwise.operators.metrics import phone_metrics
+    from dialwise.operators.scope import label_calls, scope_calls
+    from dialwise.plans import incremental
+    from dialwise.sources.schemas import CALLS_SCHEMA, OUTCOME_FLAGS_SCHEMA
+    from dialwise.sources.sinks import current_days
+
+    ts = dt.datetime.fromisoformat
+    rows = [
+        (1, 10, "111", ts("2026-04-01 09:00:00"), True, 30, 5, 1, 1),
+        (2, 10, "111 ", ts("2026-04-01 10:00:00"), False, None, 6, 1, None),
+        (3, 11, "222", ts("2026-04-02 11:00:00"), True, 40, 5, 2, 1),
+        (4, 11, None, ts("2026-04-02 12:00:00"), True, None, None, None, None),
+        (5, 12, "333", ts("2026-04-03 08:00:00"), None, 10, 5, 1, 2),
+        # Filed later: one call of the last day and one late call of the first.
+        (6, 12, "333", ts("2026-04-03 09:00:00"), True, 20, 5, 1, 2),
+        (7, 10, "111", ts("2026-04-01 11:30:00"), True, 15, 5, 3, 1),
+    ]
+    calls = spark.createDataFrame(rows, CALLS_SCHEMA)
+    flags = spark.createDataFrame([(5, 2126), (5, 2126), (6, 1)], OUTCOME_FLAGS_SCHEMA)
+    root = new_run_dir(spark, "state-days-test")
+    assert incremental.apply_batch(calls, root, 5)
+    assert incremental.apply_batch(calls, root, 7)
+    first, second = "upto-" + "5".zfill(20), "upto-" + "7".zfill(20)
+    assert current_days(spark, root) == {"2026-04-01": second, "2026-04-02": first, "2026-04-03": second}
+    as_of = "2026-04-10 12:00:00"
+    got = incremental.metrics_at(incremental.read_state(spark, root), flags, as_of, "2026-03-01 00:00:00")
+    want = phone_metrics(label_calls(scope_calls(calls, as_of, "2026-03-01 00:00:00"), flags), as_of)
+    assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
