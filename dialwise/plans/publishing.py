@@ -185,7 +185,7 @@ def merge_into_log(
     the latter scans just the call_id and called_at columns of the log,
     semi-joined with the export's ids (broadcast after a size check); the
     touched days are then read, merged and written whole, and every other day
-    keeps its folder.
+    keeps its folder.  An export without valid lines touches no day.
     """
     winners = materialize(winners.select("call_id", *CALL_VALUE_COLUMNS), "export_winners")
     manifest = current_days(spark, root)
@@ -195,7 +195,10 @@ def merge_into_log(
         merged = upsert_calls(seed, winners, cfg.broadcast_max_rows).withColumn(DAY, day_key("called_at"))
         merged, days = merged.repartitionByRange(DAY, "call_id"), None
     else:
-        stored = read_days(spark, root, manifest, CALLS_SCHEMA)
+        # The id range is a superset filter that reaches the Parquet scan, so
+        # row groups holding only older (or newer) call ids are skipped.
+        lo, hi = winners.agg(F.min("call_id"), F.max("call_id")).first()
+        stored = read_days(spark, root, manifest, CALLS_SCHEMA).where(F.col("call_id").between(lo, hi))
         ids = broadcast_checked(winners.select("call_id"), cfg.broadcast_max_rows)
         touched = (
             stored.join(ids, "call_id", "left_semi")
