@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
@@ -72,19 +74,82 @@ def phone_metrics(labelled: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG,
         F.sum(talk.cast("bigint")).alias("_talk_sum"),
         F.count(talk).alias("_talk_n"),
     )
+    return _pair_metric_columns(agg, now, keys)
+
+
+def phone_metrics_at(labelled: DataFrame, stamps: Sequence[Column], cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``phone_metrics`` at several instants in one job, keyed by ``as_of``.
+
+    ``labelled`` holds the calls up to the last instant.  A call's bucket
+    says which instants see it (those at or after it: the i-th instant sees
+    it when fewer than i instants precede it) and for which it is recent
+    (those whose trailing window starts at or before it).  Calls are
+    aggregated once per (pair, bucket) into mergeable partials - counts,
+    first and last call, talk sums and small sets of campaigns and mailings -
+    and only these partials, far fewer than the calls, are expanded to the
+    instants that see them and merged per (instant, pair).  No call row is
+    copied per instant.
+    """
+    k = len(stamps)
+    instants = F.array(*stamps)
+    starts = F.array(*[window_start(t, cfg.window_days) for t in stamps])
+    called = F.col("called_at")
+    connected = F.coalesce(F.col("connected"), F.lit(False))
+    talk = F.when(connected, F.col("talk_seconds"))
+    partials = (
+        labelled.withColumn("_before", F.size(F.filter(instants, lambda t: t < called)))
+        .withColumn("_recent_upto", F.size(F.filter(starts, lambda w: w <= called)))
+        .where(F.col("_before") < F.lit(k))
+        .groupBy(*PAIR_KEY, "_before", "_recent_upto")
+        .agg(
+            F.count(F.lit(1)).alias("_attempts"),
+            F.count_if(connected).alias("_answered"),
+            F.count_if(F.col("is_right_party")).alias("_right_party"),
+            F.min("called_at").alias("_first"),
+            F.max("called_at").alias("_last"),
+            F.sum(talk.cast("bigint")).alias("_talk_sum"),
+            F.count(talk).alias("_talk_n"),
+            F.collect_set("campaign_id").alias("_campaigns"),
+            F.collect_set("mailing_id").alias("_mailings"),
+        )
+    )
+    seen = partials.withColumn("_i", F.explode(F.sequence(F.col("_before") + F.lit(1), F.lit(k))))
+    recent = F.col("_i") <= F.col("_recent_upto")
+    agg = (
+        seen.withColumn(AS_OF_KEY, F.element_at(instants, F.col("_i")))
+        .groupBy(AS_OF_KEY, *PAIR_KEY)
+        .agg(
+            F.sum("_attempts").alias("phone_attempts"),
+            F.sum("_answered").alias("phone_answered"),
+            F.sum("_right_party").alias("phone_right_party"),
+            F.min("_first").alias("phone_first_call"),
+            F.max("_last").alias("phone_last_call"),
+            F.sum(F.when(recent, F.col("_attempts")).otherwise(F.lit(0))).alias("phone_recent_attempts"),
+            F.sum(F.when(recent, F.col("_answered")).otherwise(F.lit(0))).alias("phone_recent_answered"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_campaigns")))).cast("bigint").alias("phone_campaigns"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_mailings")))).cast("bigint").alias("phone_mailings"),
+            F.sum("_talk_sum").alias("_talk_sum"),
+            F.sum("_talk_n").alias("_talk_n"),
+        )
+    )
+    return _pair_metric_columns(agg, F.col(AS_OF_KEY), (AS_OF_KEY,))
+
+
+def _pair_metric_columns(agg: DataFrame, now: Column, keys) -> DataFrame:
+    """The thirteen pair metrics in their order and types, from the aggregates."""
     return agg.select(
         *keys,
         *PAIR_KEY,
-        "phone_attempts",
-        "phone_answered",
-        "phone_right_party",
+        F.col("phone_attempts").cast("bigint").alias("phone_attempts"),
+        F.col("phone_answered").cast("bigint").alias("phone_answered"),
+        F.col("phone_right_party").cast("bigint").alias("phone_right_party"),
         ratio_or_zero(F.col("phone_answered"), F.col("phone_attempts")).alias("phone_answer_rate"),
         ratio_or_zero(F.col("phone_right_party"), F.col("phone_answered")).alias("phone_right_party_rate"),
         "phone_first_call",
         "phone_last_call",
         midnights_between(now, F.col("phone_last_call")).cast("int").alias("phone_days_idle"),
-        "phone_recent_attempts",
-        "phone_recent_answered",
+        F.col("phone_recent_attempts").cast("bigint").alias("phone_recent_attempts"),
+        F.col("phone_recent_answered").cast("bigint").alias("phone_recent_answered"),
         "phone_campaigns",
         "phone_mailings",
         # Mean of an integer column truncated toward zero, 0 when nothing was answered.

@@ -1,7 +1,8 @@
 """The manual's KPIs replayed at several past instants in one pass.
 
-All instants are scored together (``score_instants``: each call expanded to
-the instants it precedes, everything keyed by instant), later calls are
+All instants are scored together (``score_instants``: calls aggregated once
+into partials that know which instants see them, everything keyed by
+instant), later calls are
 expanded to the instants whose horizon holds them and aggregated per
 (instant, client, phone) before any join, and every KPI is a grouping by
 instant.  Each row equals what the single-instant KPIs give at that instant.

@@ -21,7 +21,7 @@ from dialwise.operators.export import (
     validate_export,
     winning_lines,
 )
-from dialwise.operators.metrics import phone_metrics, with_client_metrics
+from dialwise.operators.metrics import phone_metrics_at, with_client_metrics
 from dialwise.operators.ranking import rank_phones
 from dialwise.operators.scope import CALL_COLUMNS, label_calls, scope_between
 from dialwise.operators.scoring import with_factors, with_scores
@@ -100,20 +100,18 @@ def score_instants(
 ) -> DataFrame:
     """Score tables at several instants in one job, with as_of_date and as_of columns.
 
-    Each call is expanded to the instants it precedes (so no instant sees a
-    later call), and pairs, client roll-ups and ranks are keyed by the
-    instant; the result per instant equals a separate scoring at it.
+    The calls are scanned and aggregated once into per-pair partials that
+    know which instants see them (no instant sees a later call); pairs,
+    client roll-ups and ranks are then keyed by the instant.  The result per
+    instant equals a separate scoring at it.
     """
 
-    # Each instant once: a repeated instant would count its calls twice.
+    # Each instant once, in order.
     stamps = [ntz(t) for t in sorted({as_text(t) for t in instants})]
     keys = ("as_of",)
     scoped = scope_between(calls, ntz(cfg.since), stamps[-1])
-    expanded = scoped.withColumn(
-        "as_of", F.explode(F.filter(F.array(*stamps), lambda t: t >= F.col("called_at")))
-    )
-    labelled = label_calls(expanded, outcome_flags, cfg)
-    pairs = materialize(phone_metrics(labelled, None, cfg, keys), "pair_metrics")
+    labelled = label_calls(scoped, outcome_flags, cfg)
+    pairs = materialize(phone_metrics_at(labelled, stamps, cfg), "pair_metrics")
     scored = with_scores(with_factors(with_client_metrics(pairs, keys), cfg), cfg)
     ranked = rank_phones(scored, cfg, keys)
     return attach_client_code(ranked, clients).select(
