@@ -230,3 +230,32 @@ def test_incremental_batch_rewrites_only_its_days(spark):
     got = incremental.metrics_at(incremental.read_state(spark, root), flags, as_of, "2026-03-01 00:00:00")
     want = phone_metrics(label_calls(scope_calls(calls, as_of, "2026-03-01 00:00:00"), flags), as_of)
     assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
+
+
+def test_metrics_at_several_instants_equal_single_instants(spark):
+    from dialwise.functions.columns import ntz
+    from dialwise.operators.metrics import phone_metrics, phone_metrics_at
+    from dialwise.operators.scope import label_calls, scope_between
+    from dialwise.sources.schemas import CALLS_SCHEMA, OUTCOME_FLAGS_SCHEMA
+
+    ts = dt.datetime.fromisoformat
+    instants = ["2026-04-10 12:00:00", "2026-04-20 12:00:00", "2026-05-12 12:00:00"]
+    rows = [
+        (1, 10, "111", ts("2026-03-11 12:00:00"), True, 30, 5, 1, 1),  # on the first window start
+        (2, 10, "111", ts("2026-03-11 11:59:59"), False, 0, 6, 2, None),  # just before it
+        (3, 10, "111", ts("2026-04-10 12:00:00"), True, 11, 5, 1, 1),  # on the first instant
+        (4, 10, None, ts("2026-04-12 08:00:00"), None, 5, None, None, None),
+        (5, 11, "222", ts("2026-04-20 12:00:01"), True, 7, 6, 3, 2),  # just after the second
+        (6, 11, "222", ts("2026-01-02 00:00:00"), True, 9, 5, 3, 3),
+        (7, 12, "333", ts("2026-05-12 12:00:00"), False, None, 6, None, 1),  # on the last
+        (8, 12, "333", ts("2026-05-12 12:00:01"), True, 9, 5, 1, 1),  # after every instant
+    ]
+    calls = spark.createDataFrame(rows, CALLS_SCHEMA)
+    flags = spark.createDataFrame([(5, 2126)], OUTCOME_FLAGS_SCHEMA)
+    stamps = [ntz(t) for t in instants]
+    scoped = scope_between(calls, ntz("2026-01-01 00:00:00"), stamps[-1])
+    got = phone_metrics_at(label_calls(scoped, flags), stamps)
+    for t in instants:
+        one = phone_metrics(label_calls(scope_between(calls, ntz("2026-01-01 00:00:00"), ntz(t)), flags), t)
+        at_t = got.where(F.col("as_of") == ntz(t)).drop("as_of")
+        assert sorted(at_t.collect(), key=repr) == sorted(one.select(*at_t.columns).collect(), key=repr)
