@@ -2,15 +2,15 @@
 
 All instants are scored together (``score_instants``: calls aggregated once
 into partials that know which instants see them, everything keyed by
-instant), later calls are
-expanded to the instants whose horizon holds them and aggregated per
-(instant, client, phone) before any join, and every KPI is a grouping by
-instant.  Each row equals what the single-instant KPIs give at that instant.
+instant).  Later calls are aggregated the same way, per pair and run of
+instants whose horizon holds them, then per (instant, client, phone) before
+any join, and every KPI is a grouping by instant.  Each row equals what the
+single-instant KPIs give at that instant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig, as_text
@@ -19,13 +19,24 @@ from dialwise.operators.scope import label_calls
 from dialwise.plans.publishing import score_instants
 
 
-def _expand(calls: DataFrame, stamps, lower_days: int, upper_days: int) -> DataFrame:
-    """Each call once per instant t with t - lower < called_at <= t + upper."""
-    def near(t):
-        c = F.col("called_at")
-        return (c > F.timestamp_add("DAY", F.lit(-lower_days), t)) & (c <= F.timestamp_add("DAY", F.lit(upper_days), t))
+def _instant_range(stamps, lower_days: int, upper_days: int) -> tuple[Column, Column]:
+    """1-based first and last instant t with t - lower < called_at <= t + upper.
 
-    return calls.withColumn("as_of", F.explode(F.filter(F.array(*stamps), near)))
+    ``stamps`` are ascending, so the instants a call falls near form one
+    contiguous run; an empty run has first > last.
+    """
+    c = F.col("called_at")
+    instants = F.array(*stamps)
+    too_early = F.size(F.filter(instants, lambda t: F.timestamp_add("DAY", F.lit(upper_days), t) < c))
+    reached = F.size(F.filter(instants, lambda t: F.timestamp_add("DAY", F.lit(-lower_days), t) < c))
+    return too_early + F.lit(1), reached
+
+
+def _to_instants(partials: DataFrame, stamps) -> DataFrame:
+    """Each partial row once per instant of its run, with that instant as ``as_of``."""
+    return partials.withColumn("_i", F.explode(F.sequence(F.col("_from"), F.col("_to")))).withColumn(
+        "as_of", F.element_at(F.array(*stamps), F.col("_i"))
+    )
 
 
 def kpi_backtest(
@@ -41,16 +52,27 @@ def kpi_backtest(
     scores = score_instants(calls, outcome_flags, clients, instants, cfg).select(
         "as_of", "client_id", "phone", "phone_rank", "grade"
     )
-    # Later calls of known clients per instant, aggregated per pair first.
-    later = _expand(
-        calls.where(F.col("client_id").isNotNull()).withColumn("phone", rtrim_spaces("phone")), stamps, 0, horizon_days
-    )
-    labelled = label_calls(later, outcome_flags, cfg)
+    # Later calls of known clients, aggregated per pair and run of instants
+    # they follow (no call is copied per instant), then per instant.
+    later = calls.where(F.col("client_id").isNotNull()).withColumn("phone", rtrim_spaces("phone"))
+    first, last = _instant_range(stamps, 0, horizon_days)
     connected = F.coalesce(F.col("connected"), F.lit(False))
-    outcomes = labelled.groupBy("as_of", "client_id", "phone").agg(
-        F.count(F.lit(1)).alias("later_attempts"),
-        F.count_if(connected).alias("later_hits"),
-        F.count_if(F.col("is_right_party")).alias("later_right_party"),
+    later_runs = (
+        label_calls(later, outcome_flags, cfg)
+        .withColumn("_from", first)
+        .withColumn("_to", last)
+        .where(F.col("_from") <= F.col("_to"))
+        .groupBy("client_id", "phone", "_from", "_to")
+        .agg(
+            F.count(F.lit(1)).alias("_attempts"),
+            F.count_if(connected).alias("_hits"),
+            F.count_if(F.col("is_right_party")).alias("_right_party"),
+        )
+    )
+    outcomes = _to_instants(later_runs, stamps).groupBy("as_of", "client_id", "phone").agg(
+        F.sum("_attempts").alias("later_attempts"),
+        F.sum("_hits").alias("later_hits"),
+        F.sum("_right_party").alias("later_right_party"),
     )
     o = outcomes.select(
         F.col("as_of").alias("_o_as_of"), F.col("client_id").alias("_o_client"), F.col("phone").alias("_o_phone"),
@@ -70,12 +92,24 @@ def kpi_backtest(
         F.max(F.when(F.col("grade") == "E", F.col("hit_rate"))).alias("hit_rate_e"),
     ).withColumn("lift", F.when(F.col("hit_rate_e") != 0, F.col("hit_rate_a") / F.col("hit_rate_e")))
     # Attempts in the periods before and after each instant, every row counted.
-    around = _expand(calls, stamps, horizon_days, horizon_days)
+    first, last = _instant_range(stamps, horizon_days, horizon_days)
+    # Instants strictly before the call: the call is after instant i when i <= _past.
+    past = F.size(F.filter(F.array(*stamps), lambda t: t < F.col("called_at")))
+    around = (
+        calls.withColumn("_from", first)
+        .withColumn("_to", last)
+        .withColumn("_past", past)
+        .where(F.col("_from") <= F.col("_to"))
+        .groupBy("_from", "_to", "_past")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    after = F.col("_i") <= F.col("_past")
     ratio = (
-        around.groupBy("as_of")
+        _to_instants(around, stamps)
+        .groupBy("as_of")
         .agg(
-            F.count_if(F.col("called_at") <= F.col("as_of")).alias("_before"),
-            F.count_if(F.col("called_at") > F.col("as_of")).alias("_after"),
+            F.sum(F.when(~after, F.col("_n")).otherwise(F.lit(0))).alias("_before"),
+            F.sum(F.when(after, F.col("_n")).otherwise(F.lit(0))).alias("_after"),
         )
         .select("as_of", F.when(F.col("_before") > 0, F.col("_after") / F.col("_before")).alias("attempt_ratio"))
     )
