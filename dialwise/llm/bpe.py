@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,10 @@ from pyspark.sql import functions as F
 from dialwise.sources.workspace import materialize
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same pattern for texts without characters outside these ranges, several times as fast.
+_PLAIN_TEXT = re.compile(r"[\t-\r -~¡«»¿\u00c0-\u024f]*")
+_PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_SPLIT = regex.compile(SPLIT_PATTERN)
 # Size of the sample that names common words, and how many of them are folded ahead.
 SAMPLE_DOCUMENTS = 4_000
 COMMON_WORDS = 50_000
@@ -175,6 +180,11 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     return [(r["word"], r["ids"]) for r in folded.collect()]
 
 
+def words_of(text: str) -> list[str]:
+    """``split_words`` outside the plan."""
+    return (_PLAIN_SPLIT if _PLAIN_TEXT.fullmatch(text) else _SPLIT).findall(text)
+
+
 def fold_bytes(ranks: dict[bytes, int], word: bytes) -> list[int]:
     """Ids of one non-empty word, in time n log n."""
     whole = ranks.get(word)
@@ -214,14 +224,13 @@ def encode_documents(
     spark = docs.sparkSession
     ranks = read_ranks(spark, vocabulary_path)
     common = common_words(docs, Vocabulary(ranks), text_col)
-    shared = spark.sparkContext.broadcast((dict(ranks), dict(common)))
+    shared = spark.sparkContext.broadcast((dict(ranks), {word: tuple(ids) for word, ids in common}))
 
     @F.pandas_udf("ids array<int>, decoded binary")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rank_of, known = shared.value
         pieces = [piece for piece, _ in sorted(rank_of.items(), key=lambda x: x[1])]
-        words_of = regex.compile(SPLIT_PATTERN).findall
-        seen: dict[str, list[int]] = {}
+        seen: dict[str, tuple[int, ...]] = {}
         for texts in batches:
             ids_out, decoded_out = [], []
             for text in texts:
@@ -231,7 +240,7 @@ def encode_documents(
                     if found is None:
                         if len(seen) >= REMEMBERED_WORDS:
                             seen.clear()
-                        found = seen[word] = fold_bytes(rank_of, word.encode("utf-8"))
+                        found = seen[word] = tuple(fold_bytes(rank_of, word.encode("utf-8")))
                     ids += found
                 ids_out.append(np.array(ids, dtype=np.int32))
                 decoded_out.append(b"".join([pieces[i] for i in ids]))

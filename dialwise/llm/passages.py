@@ -6,12 +6,12 @@ content itself chooses: the one whose hash is smallest within ``START_WINDOW``
 words.  Two texts that share at least ``PARAGRAPH_WORDS + START_WINDOW - 1``
 words in a row therefore share a whole paragraph, wherever the passage stands.
 
-Every paragraph gets MinHash values of its word shingles, grouped into bands.
-Few rows and several bands give a high recall at the wanted similarity.
-Paragraphs that agree in a band collide.  Equal ones link to the first of them;
-each different one is compared with the band's first and with the one before it
-by the exact Jaccard similarity of their shingles, never with all others.
-Confirmed links form clusters, of which the first paragraph stays.
+Every paragraph gets MinHash values of its word shingles, grouped into bands
+that also hold its first shingle.  One row and two bands give a recall of 96% at
+a similarity of 0.8.  Paragraphs that agree in a band collide.  Each different
+content among them is compared with the band's first by the exact Jaccard
+similarity of their shingles, never with all others.  Confirmed links form
+clusters of contents, of which the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ PARAGRAPH_WORDS = 30
 START_WINDOW = 21
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 3
-ROWS = 2
+BANDS = 2
+ROWS = 1
 WORD = re.compile(r"\w+")
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -79,7 +79,8 @@ def paragraphs(text: str | None) -> dict[str, np.ndarray]:
     total = np.cumsum(np.concatenate([np.zeros(1, np.uint64), _mixed(shingles ^ np.uint64(0x5BD1E995))]), dtype=np.uint64)
     content = total[starts + inside] - total[starts]
     _, first = np.unique(content, return_index=True)
-    bands = np.zeros((len(starts), BANDS), np.uint64)
+    # Paragraphs that are compared begin alike, so every key holds the first shingle.
+    bands = np.repeat(_mixed(shingles[starts])[:, None], BANDS, axis=1)
     for band in range(BANDS):
         for row in range(ROWS):
             bands[:, band] = _mixed(bands[:, band] * np.uint64(31) + rows[:, band * ROWS + row] + np.uint64(band))
@@ -115,64 +116,70 @@ def paragraph_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return source.mapInPandas(cut, "id bigint, start bigint, content bigint, bands array<bigint>")
 
 
-_LINK = "id bigint, start bigint, first_id bigint, first_start bigint, equal boolean"
+_COLLISION = "id bigint, start bigint, content bigint, first_id bigint, first_start bigint, first_content bigint"
 
 
 def _collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links within runs of equal band keys, read as a stream sorted by (key, content, id, start)."""
-    run = content = before = None  # first rows of the run, of its last content, and of the content before that
+    """Paragraphs that share a band key, read as a stream sorted by (key, content, id, start).
+
+    The first row of every content names the first row of the key, for
+    comparison; the other rows name nothing.
+    """
+    columns = ["key", "content", "id", "start"]
+    last = None  # the row before this batch
+    first = None  # the first row of its key
+    waiting = False  # whether it began its key and was held back
     for rows in batches:
-        key, text, ids, starts, band = (rows[c].to_numpy() for c in ("key", "content", "id", "start", "band"))
-        new_run = np.ones(len(rows), bool)
-        new_run[1:] = key[1:] != key[:-1]
-        new_content = new_run.copy()
-        new_content[1:] |= text[1:] != text[:-1]
-        if run is not None and len(rows):
-            new_run[0] = key[0] != run[0]
-            new_content[0] = new_run[0] or text[0] != content[1]
-        # A row that is a run of its own links to nothing; the last one may go on in the next batch.
-        alone = new_run & np.append(new_run[1:], False)
-        out = []
-        for i in np.flatnonzero(~alone):
-            row = (key[i], text[i], ids[i], starts[i])
-            if new_run[i]:
-                run = content = row
-                before = None
-            elif new_content[i]:
-                before, content = content, row
-                out.append((row[2], row[3], run[2], run[3], False))
-                if before is not run:
-                    out.append((row[2], row[3], before[2], before[3], False))
-            elif band[i] == 0:
-                out.append((row[2], row[3], content[2], content[3], True))
-        yield pd.DataFrame(out, columns=["id", "start", "first_id", "first_start", "equal"])
-
-
-def _candidate_links(table: DataFrame) -> DataFrame:
-    """Links between colliding paragraphs; a hot key is read as a stream, never held as a group."""
-    keys = table.select("id", "start", "content", F.posexplode("bands").alias("band", "key"))
+        if not len(rows):
+            continue
+        values = rows[columns].to_numpy(np.int64)
+        if last is not None:
+            values = np.concatenate([[last], values])
+        new_key = np.append(True, values[1:, 0] != values[:-1, 0])
+        new_content = new_key | np.append(True, values[1:, 1] != values[:-1, 1])
+        head = np.maximum.accumulate(np.where(new_key, np.arange(len(values)), 0))
+        firsts = values[head]
+        if last is not None:
+            new_key[0] = new_content[0] = waiting
+            firsts[head == 0] = first
+        shared = ~(new_key & np.append(new_key[1:], False))
+        if last is not None and not waiting:
+            shared[0] = False
+        compared = new_content & ~new_key
+        out = np.concatenate([values[:, [2, 3, 1]], firsts[:, [2, 3, 1]]], axis=1)[shared]
+        found = pd.DataFrame(out, columns=["id", "start", "content", "first_id", "first_start", "first_content"])
+        compared = compared[shared]
+        for c in ("first_id", "first_start", "first_content"):
+            found[c] = found[c].astype("Int64").mask(~compared)
+        last, first, waiting = values[-1], firsts[-1], bool(new_key[-1])
+        yield found
+
+
+def _colliding(table: DataFrame) -> DataFrame:
+    """Rows of ``_COLLISION``; a hot key is read as a stream, never held as a group."""
+    keys = table.select("id", "start", "content", F.explode("bands").alias("key"))
     return (
         keys.repartition("key")
         .sortWithinPartitions("key", "content", "id", "start")
-        .mapInPandas(_collisions, _LINK)
-        .distinct()
+        .mapInPandas(_collisions, _COLLISION)
     )
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, start, shingles) of the ``wanted`` paragraphs (id, start)."""
-    starts = wanted.groupBy("id").agg(F.collect_set("start").alias("starts"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(starts, "id")
+    """(content, shingles) of the ``wanted`` paragraphs (id, start, content)."""
+    places = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content")).alias("places"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc, text, chosen in zip(rows["id"], rows["text"], rows["starts"]):
+            for text, places in zip(rows["text"], rows["places"]):
                 shingles, inside = word_shingles(text)
-                out += [(doc, s, np.unique(shingles[s : s + inside]).view(np.int64)) for s in chosen]
-            yield pd.DataFrame(out, columns=["id", "start", "shingles"])
+                small = shingles.astype(np.uint32).view(np.int32)
+                out += [(p["content"], np.unique(small[p["start"] : p["start"] + inside])) for p in places]
+            yield pd.DataFrame(out, columns=["content", "shingles"])
 
-    return texts.mapInPandas(cut, "id bigint, start bigint, shingles array<bigint>")
+    return texts.select("text", "places").mapInPandas(cut, "content bigint, shingles array<int>")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,36 +190,46 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words are counted from 0.  Rows without an id, null texts and texts without
     words have no paragraphs.
     """
-    table = paragraph_table(docs, id_col, text_col)
-    links = materialize(_candidate_links(table), "paragraph_links")
-    node, first = F.struct("id", "start"), F.struct(F.col("first_id").alias("id"), F.col("first_start").alias("start"))
-    unequal = links.where(~F.col("equal"))
-    wanted = unequal.select("id", "start").unionByName(
-        unequal.select(F.col("first_id").alias("id"), F.col("first_start").alias("start"))
+    found = materialize(_colliding(paragraph_table(docs, id_col, text_col)), "paragraph_collisions")
+    pairs = materialize(
+        found.where(F.col("first_content").isNotNull()).dropDuplicates(["content", "first_content"]), "paragraph_pairs"
     )
-    sets = materialize(_shingle_sets(docs, wanted, id_col, text_col), "paragraph_shingles")
-    others = sets.select(
-        F.col("id").alias("first_id"), F.col("start").alias("first_start"), F.col("shingles").alias("first_shingles")
+    first = pairs.select(
+        F.col("first_id").alias("id"), F.col("first_start").alias("start"), F.col("first_content").alias("content")
     )
+    wanted = pairs.select("id", "start", "content").unionByName(first).dropDuplicates(["content"])
+    sets = materialize(_shingle_sets(docs, wanted, id_col, text_col), "paragraph_shingles")
+    others = sets.select(F.col("content").alias("first_content"), F.col("shingles").alias("first_shingles"))
     shared = F.size(F.array_intersect("shingles", "first_shingles"))
     similar = (
-        unequal.join(sets, ["id", "start"])
-        .join(others, ["first_id", "first_start"])
+        pairs.select("content", "first_content")
+        .join(sets, "content")
+        .join(others, "first_content")
         .where(shared >= F.lit(SIMILARITY) * (F.size("shingles") + F.size("first_shingles") - shared))
     )
-    edges = links.where("equal").select(node.alias("u"), first.alias("v")).unionByName(
-        similar.select(node.alias("u"), first.alias("v"))
+    edges = materialize(similar.select(F.col("content").alias("u"), F.col("first_content").alias("v")), "paragraph_links")
+    members = found.select("id", "start", "content").distinct()
+    if not edges.isEmpty():
+        clusters = materialize(connected_components(edges), "paragraph_clusters")
+        members = members.join(clusters, F.col("content") == F.col("node"), "left").select(
+            "id", "start", F.coalesce("component", "content").alias("content")
+        )
+    members = materialize(members, "paragraph_members")
+    kept = materialize(
+        members.groupBy("content").agg(F.min(F.struct("id", "start")).alias("kept"), F.count(F.lit(1)).alias("n")).where(
+            F.col("n") > 1
+        ),
+        "kept_paragraphs",
     )
-    overlap = (F.col("u.id") == F.col("v.id")) & (F.abs(F.col("u.start") - F.col("v.start")) < PARAGRAPH_WORDS)
-    edges = materialize(edges.where(~overlap), "paragraph_edges")
-    if edges.isEmpty():
-        clusters = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    else:
-        clusters = connected_components(edges)
-    return clusters.where(F.col("node") != F.col("component")).select(
-        F.col("node.id").alias(id_col),
-        F.col("node.start").alias("start_word"),
-        F.lit(PARAGRAPH_WORDS).alias("n_words"),
-        F.col("component.id").alias(f"keep_{id_col}"),
-        F.col("component.start").alias("keep_start_word"),
+    overlap = (F.col("id") == F.col("kept.id")) & (F.col("start") < F.col("kept.start") + F.lit(PARAGRAPH_WORDS))
+    return (
+        members.join(kept, "content")
+        .where(~overlap)
+        .select(
+            F.col("id").alias(id_col),
+            F.col("start").alias("start_word"),
+            F.lit(PARAGRAPH_WORDS).alias("n_words"),
+            F.col("kept.id").alias(f"keep_{id_col}"),
+            F.col("kept.start").alias("keep_start_word"),
+        )
     )

@@ -19,6 +19,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialwise.llm.exact import MAX_BROADCAST_IDS, exact_groups
 from dialwise.operators.joins import broadcast_checked
@@ -31,7 +32,7 @@ RECORD_ID = "urn:page:"
 WRITTEN_AT = "2026-01-01T00:00:00Z"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def payload_digest(payload: pd.Series) -> pd.Series:
     """Base32 SHA-1 of a payload's bytes."""
     return payload.map(lambda p: None if p is None else base64.b32encode(hashlib.sha1(p).digest()).decode())
