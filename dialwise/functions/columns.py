@@ -55,6 +55,16 @@ def midnights_between(later: Column, earlier: Column) -> Column:
     return F.datediff(F.to_date(later), F.to_date(earlier))
 
 
+def clock_micros(ts: Column) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00:00 on its own clock.
+
+    Differences between instants ignore daylight saving and the session's zone.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.extract(F.lit("SECOND"), ts)
+    return days * F.lit(86_400_000_000) + (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def window_start(as_of: Column, days: int) -> Column:
     """The instant exactly ``days`` days before ``as_of``, time of day kept."""
     return F.timestamp_add("DAY", F.lit(-days), as_of)

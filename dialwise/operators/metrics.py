@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
 from dialwise.functions.columns import midnights_between, ntz, ratio_or_zero, window_start
+from dialwise.sources.workspace import materialize
 
 PAIR_KEY = ["client_id", "phone"]
 
@@ -184,11 +185,20 @@ def client_metrics(pairs: DataFrame, keys=()) -> DataFrame:
     )
 
 
-def with_client_metrics(pairs: DataFrame, keys=()) -> DataFrame:
+def with_client_metrics(pairs: DataFrame, keys=(), cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Attach each client's metrics to all of its pairs.
 
-    The client roll-up is a partial-then-final aggregate (safe under a hot
-    client); the join back is an equi-join on client_id, which adaptive
-    execution splits when one client's pairs dominate a partition.
+    The client roll-up is a partial-then-final aggregate, written once.
+    Clients with more than ``cfg.hot_group_rows`` pairs, such as a placeholder
+    client, are few (at most all pairs divided by that number): their rows are
+    broadcast to their pairs, which stay where they are.  All other pairs meet
+    their client in a join on client_id.
     """
-    return pairs.join(client_metrics(pairs, keys), [*keys, "client_id"], "inner")
+    on = [*keys, "client_id"]
+    clients = materialize(client_metrics(pairs, keys), "client_metrics")
+    is_hot = F.col("client_phones") > F.lit(cfg.hot_group_rows)
+    hot = clients.where(is_hot)
+    if hot.isEmpty():
+        return pairs.join(clients, on, "inner")
+    ordinary = pairs.join(F.broadcast(hot.select(on)), on, "left_anti").join(clients.where(~is_hot), on, "inner")
+    return ordinary.unionByName(pairs.join(F.broadcast(hot), on, "inner"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
@@ -18,8 +18,7 @@ from dialwise.operators.ranking import global_positions
 # Staffing levels and the final-score cutoff each can work through.
 CAPACITY_CUTOFFS = (("low", 70), ("medium", 50), ("high", 30), ("mass", 20))
 
-# Largest top-n answered by a top-k merge; beyond it the whole queue is sorted.
-TOP_N_MERGE_LIMIT = 100_000
+BEST_PHONE_COLUMNS = ["client_id", "client_code", "phone", "phone_score", "client_score", "final_score", "grade"]
 
 
 def score_order(cfg: ScoreConfig = DEFAULT_CONFIG):
@@ -33,17 +32,15 @@ def best_phone_rows(scores: DataFrame) -> DataFrame:
 
 def best_phones(scores: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per client, its best phone, positioned by final score then client."""
-    ranked = global_positions(best_phone_rows(scores), score_order(cfg), "queue_position")
-    return ranked.select(
-        "queue_position", "client_id", "client_code", "phone", "phone_score", "client_score", "final_score", "grade"
-    )
+    rows = best_phone_rows(scores).select(BEST_PHONE_COLUMNS)
+    return global_positions(rows, score_order(cfg), "queue_position").select("queue_position", *BEST_PHONE_COLUMNS)
 
 
 def ordered_queue(scores: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every scored pair in dial order: final score, client, phone (null first)."""
     order = score_order(cfg) + [F.col("phone").asc_nulls_first()]
-    ranked = global_positions(scores, order, "queue_position")
-    return ranked.select("queue_position", "client_id", "client_code", "phone", "phone_rank", "final_score", "grade")
+    columns = ["client_id", "client_code", "phone", "phone_rank", "final_score", "grade"]
+    return global_positions(scores.select(columns), order, "queue_position").select("queue_position", *columns)
 
 
 def top_phones(scores: DataFrame, n: int = 2) -> DataFrame:
@@ -58,10 +55,8 @@ def priority_queue(
 ) -> DataFrame:
     """Best phones graded in ``grades``; rank first, filter second."""
     chosen = best_phone_rows(scores).where(F.col("grade").isin(list(grades)))
-    ranked = global_positions(chosen, score_order(cfg), "queue_position")
-    return ranked.select(
-        "queue_position", "client_id", "client_code", "phone", "phone_score", "client_score", "final_score", "grade"
-    )
+    ranked = global_positions(chosen.select(BEST_PHONE_COLUMNS), score_order(cfg), "queue_position")
+    return ranked.select("queue_position", *BEST_PHONE_COLUMNS)
 
 
 def dominant_phones(scores: DataFrame, min_gap: float = 0.30, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -114,7 +109,8 @@ def capacity_queue(
 
 def combined_queue(best: DataFrame, propensity: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Messaging queue ordered by final_score * propensity (nulls last)."""
-    joined = best.join(propensity.select("client_id", "propensity"), "client_id", "left").withColumn(
+    rows = best.select("client_id", "phone", "final_score")
+    joined = rows.join(propensity.select("client_id", "propensity"), "client_id", "left").withColumn(
         "combined_score", F.col("final_score") * F.col("propensity")
     )
     order = [
@@ -122,7 +118,7 @@ def combined_queue(best: DataFrame, propensity: DataFrame, cfg: ScoreConfig = DE
         rounded("final_score", cfg.decimals).desc(),
         F.col("client_id").asc(),
     ]
-    ranked = global_positions(joined.drop("queue_position"), order, "queue_position")
+    ranked = global_positions(joined, order, "queue_position")
     return ranked.select("queue_position", "client_id", "phone", "final_score", "propensity", "combined_score")
 
 
@@ -136,17 +132,24 @@ def grade_filter(scores: DataFrame, grades: Iterable[str] = ("E",)) -> DataFrame
 def global_top_n(best: DataFrame, n: int = 1000, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """The ``n`` clients whose best phone scores highest; ties settle by client_id.
 
-    For a bounded ``n`` the cut is a top-k merge (each task keeps its best
-    ``n``), and numbering the at most ``n`` survivors in one task is safe.
-    Larger cuts filter the fully positioned queue instead.
+    Positions come from the distributed sort of the whole queue, so any ``n`` works.
+    """
+    columns = ["client_id", "phone", "final_score", "grade"]
+    ranked = global_positions(best.select(columns), score_order(cfg), "queue_position")
+    return ranked.where(F.col("queue_position") <= n).select("queue_position", *columns)
+
+
+def best_hour_queue(
+    best: DataFrame, hours: DataFrame, hour: int | None = 10, cfg: ScoreConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Best phones in dial order for ``hour``: clients who answer best at that hour come first.
+
+    ``hours`` holds ``best_hour`` per client; clients without one keep their
+    place among the others.  With no ``hour`` the order is that of ``best``.
     """
-    cols = ["queue_position", "client_id", "phone", "final_score", "grade"]
-    if "queue_position" in best.columns:
-        if n > TOP_N_MERGE_LIMIT:
-            return best.where(F.col("queue_position") <= n).select(cols)
-        base = best.drop("queue_position")
-    else:
-        base = best
-    order = score_order(cfg)
-    top = base.orderBy(*order).limit(n)
-    return top.withColumn("queue_position", F.row_number().over(Window.orderBy(*order)).cast("bigint")).select(cols)
+    columns = ["client_id", "client_code", "phone", "final_score", "grade"]
+    fits = F.coalesce(F.col("best_hour") == F.lit(hour).cast("int"), F.lit(False))
+    rows = best.select(columns).join(hours.select("client_id", "best_hour"), "client_id", "left")
+    rows = rows.withColumn("is_best_hour", fits)
+    ranked = global_positions(rows, [F.col("is_best_hour").desc(), *score_order(cfg)], "queue_position")
+    return ranked.select("queue_position", *columns, "best_hour", "is_best_hour")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
-from dialwise.functions.columns import ntz, rounded
+from dialwise.functions.columns import clock_micros, ntz, rounded
 
 
 def prior_rate(pairs: DataFrame) -> float:
@@ -46,8 +46,8 @@ def wilson_bounds(pairs: DataFrame, z: float = 1.96) -> DataFrame:
         "phone",
         "phone_attempts",
         "phone_answered",
-        F.greatest(F.lit(0.0), (centre - spread) / denom).alias("wilson_lower"),
-        F.least(F.lit(1.0), (centre + spread) / denom).alias("wilson_upper"),
+        F.greatest(F.lit(0.0), F.least(p, (centre - spread) / denom)).alias("wilson_lower"),
+        F.least(F.lit(1.0), F.greatest(p, (centre + spread) / denom)).alias("wilson_upper"),
     )
 
 
@@ -87,22 +87,24 @@ def _lgamma(x: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(v) for v in np.asarray(x, dtype=float)])
 
 
-def _histogram(pairs: DataFrame, expr) -> tuple[np.ndarray, np.ndarray]:
-    rows = pairs.groupBy(expr.alias("v")).agg(F.count(F.lit(1)).alias("c")).collect()
-    return np.array([r["v"] for r in rows], dtype=float), np.array([r["c"] for r in rows], dtype=float)
+def _histogram(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(place, weights=counts, minlength=len(distinct))
 
 
 def fit_beta_prior(pairs: DataFrame, max_iter: int = 200, tol: float = 1e-12) -> tuple[float, float, int]:
     """Maximum-likelihood beta prior of answer rates (beta-binomial over pairs).
 
     The log-likelihood splits into sums over answered counts k, unanswered
-    counts n - k and attempts n, so Spark reduces the pairs to three
-    histograms whose size is the number of distinct counts, never the number
-    of pairs.  Newton's method on (log alpha, log beta) runs on them.
+    counts n - k and attempts n, so Spark reduces the pairs to
+    counts of equal (attempts, answered), never more than the distinct ones,
+    in one pass.  Newton's method on (log alpha, log beta) runs on them.
     """
-    k_v, k_c = _histogram(pairs, F.col("phone_answered"))
-    f_v, f_c = _histogram(pairs, F.col("phone_attempts") - F.col("phone_answered"))
-    n_v, n_c = _histogram(pairs, F.col("phone_attempts"))
+    rows = pairs.groupBy("phone_attempts", "phone_answered").agg(F.count(F.lit(1)).alias("pairs")).collect()
+    attempts, answered, counts = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, 3).T
+    k_v, k_c = _histogram(answered, counts)
+    f_v, f_c = _histogram(attempts - answered, counts)
+    n_v, n_c = _histogram(attempts, counts)
     total = float(n_c.sum())
     if total == 0:
         return float("nan"), float("nan"), 0
@@ -167,7 +169,7 @@ def empirical_bayes_prior(pairs: DataFrame) -> DataFrame:
 
 def decayed_answer_rates(scoped: DataFrame, as_of, half_life_days: float = 30.0) -> DataFrame:
     """Exponentially decayed attempts and answers per pair (a call at ``as_of`` weighs 1)."""
-    age_days = F.timestamp_diff("MICROSECOND", F.col("called_at"), ntz(as_of)) / F.lit(86_400_000_000.0)
+    age_days = (clock_micros(ntz(as_of)) - clock_micros(F.col("called_at"))) / F.lit(86_400_000_000.0)
     weight = F.pow(F.lit(0.5), age_days / F.lit(float(half_life_days)))
     connected = F.coalesce(F.col("connected"), F.lit(False))
     return (

@@ -54,7 +54,12 @@ def kpi_backtest(
     )
     # Later calls of known clients, aggregated per pair and run of instants
     # they follow (no call is copied per instant), then per instant.
-    later = calls.where(F.col("client_id").isNotNull()).withColumn("phone", rtrim_spaces("phone"))
+    # Plain bounds around all instants, which the scan can prune by.
+    near = calls.where(
+        (F.col("called_at") >= F.timestamp_add("DAY", F.lit(-horizon_days), stamps[0]))
+        & (F.col("called_at") <= F.timestamp_add("DAY", F.lit(horizon_days), stamps[-1]))
+    )
+    later = near.where(F.col("client_id").isNotNull()).withColumn("phone", rtrim_spaces("phone"))
     first, last = _instant_range(stamps, 0, horizon_days)
     connected = F.coalesce(F.col("connected"), F.lit(False))
     later_runs = (
@@ -96,7 +101,7 @@ def kpi_backtest(
     # Instants strictly before the call: the call is after instant i when i <= _past.
     past = F.size(F.filter(F.array(*stamps), lambda t: t < F.col("called_at")))
     around = (
-        calls.withColumn("_from", first)
+        near.withColumn("_from", first)
         .withColumn("_to", last)
         .withColumn("_past", past)
         .where(F.col("_from") <= F.col("_to"))

@@ -18,7 +18,7 @@ from dialwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, V3_0_CONFIG
 from dialwise.functions.columns import ntz
 from dialwise.operators import bands, experiments, graph, kpis, learning, queues, rates
 from dialwise.operators import quality as _quality
-from dialwise.operators.export import validate_export, validation_summary
+from dialwise.operators.export import validation_summary
 from dialwise.operators.metrics import PAIR_KEY
 from dialwise.operators.metrics import client_metrics as client_rollup
 from dialwise.operators.metrics import phone_metrics as pair_rollup
@@ -159,7 +159,7 @@ def capacity_queue(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def combined_queue(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    best = queues.best_phones(contact_scores(spark, tables_dir, as_of))
+    best = queues.best_phone_rows(contact_scores(spark, tables_dir, as_of))
     return queues.combined_queue(best, t.propensity())
 
 
@@ -340,15 +340,17 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 # --------------------------------------------------------------------------
 
 
-def dialer_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation_summary(validate_export(Tables(spark, tables_dir).dialer_export()))
+def dialer_export_validation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every line's validity; the quarantine and the report per file are written beside it."""
+    folder = target or new_run_dir(spark, "export")
+    return validation_summary(publishing.publish_validation(Tables(spark, tables_dir).dialer_export(), folder))
 
 
 def dialer_export_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merged call log, written as a committed version of a call-log table."""
     t = Tables(spark, tables_dir)
     root = target or new_run_dir(spark, "call_log")
-    return publishing.publish_merged_log(t.calls(), t.dialer_export(), root, "v1").select(*CALL_COLUMNS)
+    return publishing.publish_merged_log(t.calls(), t.dialer_export(), root).select(*CALL_COLUMNS)
 
 
 def call_log_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -413,6 +415,13 @@ def best_calling_hour(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return rates.best_calling_hour(scoped_calls(spark, tables_dir, as_of), min_attempts)
 
 
+def best_hour_queue(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hour: int | None = 10
+) -> DataFrame:
+    hours = best_calling_hour(spark, tables_dir, as_of)
+    return queues.best_hour_queue(queues.best_phone_rows(contact_scores(spark, tables_dir, as_of)), hours, hour)
+
+
 def hourly_answer_rates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rates.hourly_answer_rates(label_calls(scope_calls(t.calls(), as_of), t.outcome_flags()))

@@ -31,11 +31,12 @@ from dialwise.sources.schemas import CALLS_SCHEMA
 from dialwise.sources.sinks import (
     DAY,
     current_days,
-    current_version,
     day_key,
+    is_committed,
     publish_days,
     read_days,
     read_partition,
+    replace_partition,
     write_partitions,
     written_dates,
 )
@@ -71,7 +72,7 @@ def load_call_log(calls: DataFrame, target: str) -> DataFrame:
 
 def snapshot_scores(scores: DataFrame, as_of, target: str) -> DataFrame:
     """Store one scoring run as the as_of_date partition of the snapshot table."""
-    write_partitions(with_as_of(scores, as_of), target, "as_of_date")
+    replace_partition(with_as_of(scores, as_of), target, "as_of_date", _date_of(as_of))
     return read_snapshot(scores.sparkSession, target, as_of)
 
 
@@ -85,8 +86,7 @@ QUEUE_EXPORT_COLUMNS = ["as_of_date", "client_id", "queue_position", "phone", "c
 
 def export_queue(queue: DataFrame, as_of, target: str) -> DataFrame:
     """Write a dial queue into the dialler's folder for the date of ``as_of``."""
-    rows = queue.select(F.to_date(ntz(as_of)).alias("as_of_date"), *[c for c in QUEUE_EXPORT_COLUMNS[1:]])
-    write_partitions(rows, target, "as_of_date")
+    replace_partition(queue.select(QUEUE_EXPORT_COLUMNS[1:]), target, "as_of_date", _date_of(as_of))
     spark = queue.sparkSession
     return read_partition(spark, target, "as_of_date", _date_of(as_of)).select(*QUEUE_EXPORT_COLUMNS)
 
@@ -112,7 +112,7 @@ def score_instants(
     scoped = scope_between(calls, ntz(cfg.since), stamps[-1])
     labelled = label_calls(scoped, outcome_flags, cfg)
     pairs = materialize(phone_metrics_at(labelled, stamps, cfg), "pair_metrics")
-    scored = with_scores(with_factors(with_client_metrics(pairs, keys), cfg), cfg)
+    scored = with_scores(with_factors(with_client_metrics(pairs, keys, cfg), cfg), cfg)
     ranked = rank_phones(scored, cfg, keys)
     return attach_client_code(ranked, clients).select(
         F.to_date("as_of").alias("as_of_date"), "as_of", *CONTACT_SCORE_COLUMNS
@@ -183,8 +183,11 @@ def merge_into_log(
     the latter scans just the call_id and called_at columns of the log,
     semi-joined with the export's ids (broadcast after a size check); the
     touched days are then read, merged and written whole, and every other day
-    keeps its folder.  An export without valid lines touches no day.
+    keeps its folder.  An export without valid lines touches no day, and a
+    version that is already committed is left as it is.
     """
+    if is_committed(spark, root, version):
+        return
     winners = materialize(winners.select("call_id", *CALL_VALUE_COLUMNS), "export_winners")
     manifest = current_days(spark, root)
     if manifest is None:
@@ -212,9 +215,19 @@ def merge_into_log(
     publish_days(merged, root, version, manifest, days)
 
 
-def publish_merged_log(calls: DataFrame, export: DataFrame, root: str, version: str) -> DataFrame:
-    """Write the merged call log as a new committed version of the table at ``root``."""
+def export_version(export: DataFrame) -> str:
+    """A version name that depends on the export's lines alone, in any order."""
+    row = export.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*export.columns)).alias("h")).first()
+    return f"export-{row['n']}-{(row['h'] or 0) % 2**64:016x}"
+
+
+def publish_merged_log(calls: DataFrame, export: DataFrame, root: str) -> DataFrame:
+    """Write the merged call log as a new committed version of the table at ``root``.
+
+    Merging the same export again changes nothing.
+    """
     spark = calls.sparkSession
+    version = export_version(export.distinct())
     merge_into_log(spark, root, version, calls, winning_lines(export_calls(validate_export(export))))
     return read_call_log(spark, root)
 
@@ -229,6 +242,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def publish_validation(export: DataFrame, folder: str) -> DataFrame:
+    """Validated lines, written under ``folder`` beside the quarantine and the report per file.
+
+    ``finished`` is written last, so a folder left by a stop midway does not
+    count and is written again.
+    """
+    spark = export.sparkSession
+    lines, finished = os.path.join(folder, "lines"), os.path.join(folder, "finished")
+    if not _exists(spark, finished):
+        validate_export(export).write.mode("overwrite").parquet(lines)
+        validated = spark.read.parquet(lines)
+        quarantine(validated).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
+        file_report(validated).write.mode("overwrite").parquet(os.path.join(folder, "file_report"))
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(finished)
+    return spark.read.parquet(lines)
+
+
 def daily_run(
     calls: DataFrame,
     outcome_flags: DataFrame,
@@ -250,31 +280,20 @@ def daily_run(
     day = _date_of(as_of)
     tag = day.strftime("%Y%m%d")
     paths = {
-        "validation": os.path.join(run_root, "validation", tag),
-        "quarantine": os.path.join(run_root, "quarantine", tag),
-        "file_report": os.path.join(run_root, "file_report", tag),
         "call_log": os.path.join(run_root, "call_log"),
         "snapshots": os.path.join(run_root, "snapshots"),
         "best_phones": os.path.join(run_root, "queues", "best_phones"),
         "priority_queue": os.path.join(run_root, "queues", "priority_queue"),
     }
     # 1. Validate the export and quarantine bad lines.
-    if not _exists(spark, paths["validation"]):
-        validated = validate_export(export)
-        quarantine(validated).write.mode("overwrite").parquet(paths["quarantine"])
-        file_report(validated).write.mode("overwrite").parquet(paths["file_report"])
-        validated.write.mode("overwrite").parquet(paths["validation"])
-    validated = spark.read.parquet(paths["validation"])
+    validated = publish_validation(export, os.path.join(run_root, "export", tag))
     # 2. Merge valid lines into the call log as this day's version.
-    version = f"v{tag}"
-    current = current_version(spark, paths["call_log"])
-    if current is None or os.path.basename(current) != version:
-        merge_into_log(spark, paths["call_log"], version, calls, winning_lines(export_calls(validated)), cfg)
+    merge_into_log(spark, paths["call_log"], f"v{tag}", calls, winning_lines(export_calls(validated)), cfg)
     log = read_call_log(spark, paths["call_log"])
     # 3. Score and snapshot.
     if day not in written_dates(spark, paths["snapshots"]):
         scores = contact_scores(log, outcome_flags, clients, as_of, cfg)
-        write_partitions(with_as_of(scores, as_of), paths["snapshots"], "as_of_date")
+        snapshot_scores(scores, as_of, paths["snapshots"])
     snapshot = read_snapshot(spark, paths["snapshots"], as_of)
     # 4. Publish the queues from the snapshot, so they agree with it.
     scores = snapshot.drop("as_of_date", "as_of")

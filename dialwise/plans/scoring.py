@@ -40,21 +40,17 @@ def score_scoped(
     outcome_flags: DataFrame,
     as_of=DEFAULT_AS_OF,
     cfg: ScoreConfig = DEFAULT_CONFIG,
-    write_pairs: bool = True,
 ) -> DataFrame:
     """Scored pairs (metrics, factors, layer scores, grade) from already scoped calls.
 
-    With ``write_pairs`` the pair metrics are written once to the shared
-    folder: the call log is then scanned and aggregated a single time, and
-    the client roll-up, its join back, the skew check and the ranking all read
-    the much smaller pair table.  (Without it, the roll-up branch prunes
-    columns differently and Spark would scan and aggregate the log twice.)
+    The pair metrics are written once to the shared folder: the call log is
+    then scanned and aggregated a single time, and the client roll-up, its
+    join back, the skew check and the ranking all read the much smaller pair
+    table.
     """
     labelled = label_calls(scoped, outcome_flags, cfg)
-    pairs = phone_metrics(labelled, as_of, cfg)
-    if write_pairs:
-        pairs = materialize(pairs, "pair_metrics")
-    return with_scores(with_factors(with_client_metrics(pairs), cfg), cfg)
+    pairs = materialize(phone_metrics(labelled, as_of, cfg), "pair_metrics")
+    return with_scores(with_factors(with_client_metrics(pairs, cfg=cfg), cfg), cfg)
 
 
 def score_calls(
@@ -63,10 +59,9 @@ def score_calls(
     as_of=DEFAULT_AS_OF,
     cfg: ScoreConfig = DEFAULT_CONFIG,
     since=None,
-    write_pairs: bool = True,
 ) -> DataFrame:
     """Scored, unranked pairs over the calls in ``[since, as_of]``."""
-    return score_scoped(scope_calls(calls, as_of, since, cfg), outcome_flags, as_of, cfg, write_pairs)
+    return score_scoped(scope_calls(calls, as_of, since, cfg), outcome_flags, as_of, cfg)
 
 
 def attach_client_code(scores: DataFrame, clients: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialwise.functions.columns import rtrim_spaces
+from dialwise.functions.columns import clock_micros, rtrim_spaces
 from dialwise.sources.schemas import CALLS_SCHEMA
 from dialwise.streaming.changelog import latest_by_key, read_log, write_epoch
 
@@ -108,9 +108,7 @@ def earliest_alerts(rows: DataFrame, threshold: int = 6, window_days: int = 30)
     tasks by time instead of sitting in one window partition.
     """
     span = window_days * DAY_MICROS
-    # Microseconds since 1970-01-01 on the zone-free clock (no daylight saving).
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("called_at"))
-    keyed = rows.select(*PAIR_KEYS, "called_at", micros.alias("_t"))
+    keyed = rows.select(*PAIR_KEYS, "called_at", clock_micros(F.col("called_at")).alias("_t"))
     bucket = F.floor(F.col("_t") / F.lit(span))
     own = keyed.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
     context = keyed.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
@@ -127,14 +125,6 @@ def earliest_alerts(rows: DataFrame, threshold: int = 6, window_days: int = 30)
     )
 
 
-def fatigue_alerts_batch(calls: DataFrame, threshold: int = 6, window_days: int = 30) -> DataFrame:
-    """Alerts over a whole call log (the result the stream converges to)."""
-    rows = calls.where(F.col("client_id").isNotNull()).select(
-        "client_id", rtrim_spaces("phone").alias("phone"), "called_at"
-    ).where(F.col("called_at").isNotNull())
-    return earliest_alerts(rows, threshold, window_days)
-
-
 def _alert_batch(batch: DataFrame, epoch: int, state_dir: str, threshold: int, window_days: int) -> None:
     """Fold one batch into the alert state.
 

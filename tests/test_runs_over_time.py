@@ -196,8 +196,7 @@ def test_merge_rewrites_only_touched_days(spark):
         "2026-05-05": "v2",
         "none": "v1",
     }
-    with pytest.raises(ValueError):
-        merge_into_log(spark, root, "v1", none, winners)
+    merge_into_log(spark, root, "v1", none, winners)  # committed before: changes nothing
     assert current_days(spark, root) == second
 
 
