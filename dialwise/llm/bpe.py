@@ -43,7 +43,9 @@ SAMPLE_DOCUMENTS = 4_000
 COMMON_WORDS = 50_000
 LONGEST_COMMON_WORD = 64
 # Other words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
+# Texts whose ids a Python worker holds at a time.
+TEXTS_AT_A_TIME = 200
 _SPARK_HASH_SEED = 42
 _ONE_PER_BYTE = "ISO-8859-1"
 
@@ -231,7 +233,7 @@ def encode_documents(
         rank_of, known = shared.value
         pieces = [piece for piece, _ in sorted(rank_of.items(), key=lambda x: x[1])]
         seen: dict[str, tuple[int, ...]] = {}
-        for texts in batches:
+        for texts in (b.iloc[i : i + TEXTS_AT_A_TIME] for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
             ids_out, decoded_out = [], []
             for text in texts:
                 ids: list[int] = []

@@ -32,6 +32,7 @@ PARAGRAPH_WORDS = 30
 START_WINDOW = 21
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+TEXTS_AT_A_TIME = 500
 BANDS = 2
 ROWS = 1
 WORD = re.compile(r"\w+")
@@ -97,11 +98,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, ``TEXTS_AT_A_TIME`` at a time, to bound a worker's memory."""
+    for rows in batches:
+        for i in range(0, len(rows), TEXTS_AT_A_TIME):
+            yield rows.iloc[i : i + TEXTS_AT_A_TIME]
+
+
 def paragraph_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, content, bands) for every paragraph of every row with an id."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in _portions(batches):
             found = [paragraphs(t) for t in rows["text"]]
             yield pd.DataFrame(
                 {
@@ -171,7 +179,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in _portions(batches):
             out = []
             for text, places in zip(rows["text"], rows["places"]):
                 shingles, inside = word_shingles(text)
