@@ -150,7 +150,8 @@ def _collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if last is not None:
             new_key[0] = new_content[0] = waiting
             firsts[head == 0] = first
-        shared = ~(new_key & np.append(new_key[1:], False))
+        # A row alone in its key is left out; the last one waits for the next batch.
+        shared = ~(new_key & np.append(new_key[1:], True))
         if last is not None and not waiting:
             shared[0] = False
         compared = new_content & ~new_key

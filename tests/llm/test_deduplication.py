@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
@@ -86,6 +87,23 @@ def test_passage_in_the_middle_of_lines_is_found(docs_of):
     assert {r.keep_doc_id for r in found if r.doc_id in (13, 14)} == {12}
 
 
+def test_collisions_do_not_depend_on_batches():
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame(rng.integers(0, (40, 3, 50, 9), (90, 4)), columns=["key", "content", "id", "start"])
+    rows = rows.drop_duplicates().sort_values(list(rows.columns)).reset_index(drop=True)
+    counts = rows.groupby("key")["id"].transform("size")
+    for size in (1, 2, 7, 90):
+        parts = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
+        found = pd.concat(passages._collisions(parts)).reset_index(drop=True)
+        assert found[["id", "start", "content"]].astype(int).values.tolist() == (
+            rows[counts > 1][["id", "start", "content"]].values.tolist()
+        )
+        first = rows.groupby("key")["content"].transform("first")
+        new = ~rows.duplicated(["key", "content"]) & (rows["content"] != first)
+        assert found["first_content"].notna().tolist() == new[counts > 1].tolist()
+        assert found["first_content"].dropna().astype(int).tolist() == first[new].tolist()
+
+
 def test_edited_paragraph_is_found_by_similarity(docs_of):
     words = [f"word{i}" for i in range(passages.PARAGRAPH_WORDS)]
     edited = words[:-1] + ["other"]
