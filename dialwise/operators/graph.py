@@ -5,7 +5,9 @@ smallest client), never as all pairs of a number's clients.  Components are
 then found by alternating large-star and small-star rounds, which converge in
 a number of rounds logarithmic in the graph size rather than linear in its
 diameter, so long chains of shared numbers stay cheap.  Each round's edges are
-written as a table in the shared folder to keep the lineage short.
+written as a table in the shared folder to keep the lineage short.  So are the
+smallest neighbours they are joined to: adaptive execution can split a busy
+node's edges over tasks only when neither side aggregates on the join key.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def countable_phone_links(calls: DataFrame, placeholder_client: int = 1) -> Data
 
 def star_edges(links: DataFrame) -> DataFrame:
     """Edges (u, v), u > v, from every client of a phone to the phone's smallest client."""
-    smallest = links.groupBy("phone").agg(F.min("client_id").alias("_root"))
+    smallest = materialize(links.groupBy("phone").agg(F.min("client_id").alias("_root")), "phone_roots")
     return (
         links.join(smallest, "phone", "inner")
         .where(F.col("client_id") != F.col("_root"))
@@ -49,7 +51,7 @@ def star_edges(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest_neighbours")
     return (
         both.join(m, "u")
         .where(F.col("v") > F.col("u"))
@@ -61,7 +63,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(oriented.groupBy("u").agg(F.min("v").alias("m")), "smallest_neighbours")
     joined = oriented.join(m, "u")
     moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
     kept = joined.select(F.col("u"), F.col("m").alias("v"))

@@ -218,6 +218,33 @@ def grade_transitions(best_before: DataFrame, best_after: DataFrame) -> DataFram
     return joined.groupBy("grade_before", "grade_after").agg(F.count(F.lit(1)).alias("clients"))
 
 
+def score_drift_alerts(
+    best_before: DataFrame, best_after: DataFrame, min_drop: float = 20.0, cfg: ScoreConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Clients whose best phone scores more than ``min_drop`` points less than before.
+
+    The best phone may have changed in between; clients scored only once are left out.
+    """
+    b = best_before.select(
+        "client_id",
+        F.col("phone").alias("phone_before"),
+        F.col("final_score").alias("score_before"),
+        F.col("grade").alias("grade_before"),
+    )
+    a = best_after.select(
+        "client_id",
+        "client_code",
+        F.col("phone").alias("phone_after"),
+        F.col("final_score").alias("score_after"),
+        F.col("grade").alias("grade_after"),
+    )
+    both = b.join(a, "client_id").withColumn("score_drop", F.col("score_before") - F.col("score_after"))
+    return both.where(rounded("score_drop", cfg.decimals) > min_drop).select(
+        "client_id", "client_code", "phone_before", "phone_after",
+        "score_before", "score_after", "score_drop", "grade_before", "grade_after",
+    )
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per pair present in either run: its grade in each and the kind of change."""
     b = before.select(

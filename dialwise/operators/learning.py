@@ -97,8 +97,11 @@ def fit_hit_model(training: DataFrame, max_iter: int = 20, max_depth: int = 3, s
     ).fit(_assemble(training))
 
 
-def predict_hits(model, scored: DataFrame) -> DataFrame:
+def with_hit_probability(model, scored: DataFrame) -> DataFrame:
+    """``scored`` with the model's chance of an answered call."""
     predicted = model.transform(_assemble(scored))
-    return predicted.select(
-        "client_id", "phone", vector_to_array("probability")[1].alias("hit_probability")
-    )
+    return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("hit_probability"))
+
+
+def predict_hits(model, scored: DataFrame) -> DataFrame:
+    return with_hit_probability(model, scored).select("client_id", "phone", "hit_probability")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
@@ -18,18 +18,23 @@ def prior_rate(pairs: DataFrame) -> float:
     return float(row["a"]) / float(row["n"]) if row["n"] else 0.0
 
 
+def smoothed_rate(answered: str, attempts: str, prior: float, m: float) -> Column:
+    """answered / attempts with ``m`` further attempts at the ``prior`` rate."""
+    pseudo = F.lit(float(m))
+    return (F.col(answered) + pseudo * F.lit(prior)) / (F.col(attempts) + pseudo)
+
+
 def smoothed_answer_rates(pairs: DataFrame, m: float = 10.0) -> DataFrame:
     """Pull pair and client rates toward the overall rate with ``m`` pseudo-attempts."""
-    p = F.lit(prior_rate(pairs))
-    mm = F.lit(float(m))
+    prior = prior_rate(pairs)
     return pairs.select(
         "client_id",
         "phone",
         "phone_attempts",
         "phone_answered",
-        p.alias("prior_rate"),
-        ((F.col("phone_answered") + mm * p) / (F.col("phone_attempts") + mm)).alias("smoothed_phone_rate"),
-        ((F.col("client_answered") + mm * p) / (F.col("client_attempts") + mm)).alias("smoothed_client_rate"),
+        F.lit(prior).alias("prior_rate"),
+        smoothed_rate("phone_answered", "phone_attempts", prior, m).alias("smoothed_phone_rate"),
+        smoothed_rate("client_answered", "client_attempts", prior, m).alias("smoothed_client_rate"),
     )
 
 

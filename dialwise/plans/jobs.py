@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 The folder holds ``call_attempts``, ``outcome_flags``, ``client_directory``,
-``propensity_scores`` and ``dialer_export`` as ``<name>.parquet``.  Every job
+``propensity_scores``, ``dialer_export`` and ``message_attempts`` as ``<name>.parquet``.  Every job
 returns a DataFrame and takes its model parameters as keyword arguments with
 the production defaults.  Scoring jobs first write the pair metrics once to
 the shared folder, so the call log is scanned a single time.
@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, V3_0_CONFIG
 from dialwise.functions.columns import ntz
-from dialwise.operators import bands, experiments, graph, kpis, learning, queues, rates
+from dialwise.operators import (
+    alternatives,
+    bands,
+    channels,
+    experiments,
+    graph,
+    kpis,
+    learning,
+    queues,
+    rates,
+    step_history,
+)
 from dialwise.operators import quality as _quality
 from dialwise.operators.export import validation_summary
 from dialwise.operators.metrics import PAIR_KEY
@@ -25,7 +36,7 @@ from dialwise.operators.metrics import phone_metrics as pair_rollup
 from dialwise.operators.ranking import rank_phones
 from dialwise.operators.ranking import shared_ranks as shared_rank_pairs
 from dialwise.operators.scope import CALL_COLUMNS, label_calls, later_calls, scope_calls, scope_rolling
-from dialwise.operators.scoring import with_breakdown
+from dialwise.operators.scoring import with_breakdown, with_scores
 from dialwise.plans import publishing
 from dialwise.plans.scoring import contact_scores_from_scored, score_calls, score_scoped
 from dialwise.sources.tables import Tables
@@ -450,6 +461,98 @@ def weight_calibration(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return learning.fit_weights(learning.calibration_rows(scored_pairs(spark, tables_dir, as_of), outcomes))
 
 
+def _past_weights(spark: SparkSession, tables_dir: str, as_of, lookback_days: int) -> dict[str, float]:
+    """Weights calibrated on the outcomes of the ``lookback_days`` before ``as_of``."""
+    t = Tables(spark, tables_dir)
+    train_at = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)
+    outcomes = kpis.later_outcomes(_later(t, train_at, lookback_days), t.outcome_flags())
+    return alternatives.calibrated_weights(learning.calibration_rows(scored_pairs(spark, tables_dir, train_at), outcomes))
+
+
+def calibrated_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
+    """Every pair scored with weights learned from calls up to ``as_of``, beside today's score."""
+    weights = _past_weights(spark, tables_dir, as_of, lookback_days)
+    return alternatives.calibrated_scores(scored_pairs(spark, tables_dir, as_of), weights)
+
+
+def smoothed_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, m: float = 10.0) -> DataFrame:
+    """Scores, grades and ranks from answer rates stabilised for numbers with few calls."""
+    ranked = rank_phones(alternatives.with_smoothed_scores(scored_pairs(spark, tables_dir, as_of), m))
+    return ranked.select(
+        "client_id",
+        "phone",
+        "phone_rank",
+        F.col("phone_answer_rate").alias("smoothed_phone_rate"),
+        F.col("client_answer_rate").alias("smoothed_client_rate"),
+        "phone_score",
+        "client_score",
+        "final_score",
+        "grade",
+    )
+
+
+def score_comparison(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
+    """How well today's score and its alternatives rank the calls of the ``horizon_days`` after ``as_of``.
+
+    Every alternative is a function of the same scored pairs, so they are
+    computed side by side without a join.
+    """
+    from dialwise.operators.extended import with_extended_scores
+
+    t = Tables(spark, tables_dir)
+    weights = _past_weights(spark, tables_dir, as_of, lookback_days=30)
+    model = _hit_model(spark, tables_dir, as_of, lookback_days=30)
+    scored = learning.with_hit_probability(model, scored_pairs(spark, tables_dir, as_of))
+    pairs = with_extended_scores(scored).withColumns(
+        {
+            "current": F.col("final_score"),
+            "extended": F.col("extended_final_score"),
+            "learned": F.col("hit_probability"),
+            "calibrated": alternatives.weighted_score(weights),
+        }
+    )
+    pairs = with_scores(pairs, V3_0_CONFIG).withColumn("v3_0", F.col("final_score"))
+    pairs = alternatives.with_smoothed_scores(pairs).withColumn("smoothed", F.col("final_score"))
+    outcomes = kpis.later_outcomes(_later(t, as_of, horizon_days), t.outcome_flags())
+    models = ["current", "v3_0", "smoothed", "calibrated", "extended", "learned"]
+    return alternatives.score_comparison(pairs, outcomes, models)
+
+
+def factor_answer_rates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How often calls made at each recency and fatigue step were answered."""
+    return step_history.factor_answer_rates(scoped_calls(spark, tables_dir, as_of), as_of)
+
+
+def score_drift_alerts(
+    spark: SparkSession, tables_dir: str, t0="2026-03-21 12:00:00", t1=DEFAULT_AS_OF, min_drop: float = 20.0
+) -> DataFrame:
+    """Clients whose best-phone score fell by more than ``min_drop`` points from ``t0`` to ``t1``."""
+    before, after = _two_runs(spark, tables_dir, t0, t1)
+    return kpis.score_drift_alerts(queues.best_phone_rows(before), queues.best_phone_rows(after), min_drop)
+
+
+def channel_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Contact score of every client by voice, chat and text message."""
+    messages = Tables(spark, tables_dir).messages()
+    attempts = channels.channel_attempts(scoped_calls(spark, tables_dir, as_of, since), messages, as_of, since)
+    return channels.channel_scores(attempts, as_of)
+
+
+def message_fallback_queue(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clients to message because their best phone is only grade C, in sending order."""
+    return channels.message_fallback_queue(
+        contact_scores(spark, tables_dir, as_of), channel_scores(spark, tables_dir, as_of)
+    )
+
+
+def _hit_model(spark: SparkSession, tables_dir: str, as_of, lookback_days: int):
+    """The hit model of ``learned_hit_probability`` alone."""
+    t = Tables(spark, tables_dir)
+    train_at = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)
+    outcomes = kpis.later_outcomes(_later(t, train_at, lookback_days), t.outcome_flags())
+    return learning.fit_hit_model(learning.hit_training_rows(scored_pairs(spark, tables_dir, train_at), outcomes))
+
+
 def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
     """Boosted trees trained on scores ``lookback_days`` before ``as_of``, applied at ``as_of``.
 

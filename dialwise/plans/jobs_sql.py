@@ -644,3 +644,34 @@ DAILY_CONTACT_RUN_SQL = (
 scores AS {_scores_at(_DAILY_AS_OF, source="merged")}
 SELECT DATE '{_DAILY_AS_OF[:10]}' AS as_of_date, TIMESTAMP '{_DAILY_AS_OF}' AS as_of, * FROM scores"""
 )
+
+FACTOR_ANSWER_RATES_SQL = _S + f""",
+judged AS (
+  SELECT coalesce(connected, false) AS hit, called_at,
+    max(called_at) OVER (PARTITION BY client_id, phone ORDER BY called_at
+      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS phone_latest,
+    count(*) OVER (PARTITION BY client_id, phone ORDER BY called_at
+      RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS phone_recent,
+    max(called_at) OVER (PARTITION BY client_id ORDER BY called_at
+      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS client_latest,
+    count(*) OVER (PARTITION BY client_id ORDER BY called_at
+      RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS client_recent
+  FROM scoped
+),
+idle AS (
+  SELECT *, date_diff('day', phone_latest, called_at) AS phone_idle, date_diff('day', client_latest, called_at) AS client_idle
+  FROM judged
+),
+steps AS (
+  SELECT 'phone_recency' AS factor, {_ladder_sql("phone_idle", DEFAULT_CONFIG.recency_steps, DEFAULT_CONFIG.recency_floor)} AS step, hit
+  FROM idle WHERE phone_latest IS NOT NULL
+  UNION ALL SELECT 'phone_fatigue', {_ladder_sql("phone_recent", DEFAULT_CONFIG.phone_fatigue_steps, DEFAULT_CONFIG.fatigue_floor)}, hit
+  FROM idle WHERE phone_latest IS NOT NULL
+  UNION ALL SELECT 'client_recency', {_ladder_sql("client_idle", DEFAULT_CONFIG.recency_steps, DEFAULT_CONFIG.recency_floor)}, hit
+  FROM idle WHERE client_latest IS NOT NULL
+  UNION ALL SELECT 'client_fatigue', {_ladder_sql("client_recent", DEFAULT_CONFIG.client_fatigue_steps, DEFAULT_CONFIG.fatigue_floor)}, hit
+  FROM idle WHERE client_latest IS NOT NULL
+)
+SELECT factor, step::DOUBLE AS step, count(*) AS calls, count(*) FILTER (WHERE hit) AS answered,
+  count(*) FILTER (WHERE hit)::DOUBLE / count(*) AS answer_rate
+FROM steps GROUP BY factor, step"""

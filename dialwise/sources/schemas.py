@@ -58,3 +58,16 @@ DIALER_EXPORT_SCHEMA = T.StructType(
         T.StructField("mailing", T.StringType()),
     ]
 )
+
+MESSAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("phone", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("delivered", T.BooleanType()),
+        T.StructField("replied_at", T.TimestampNTZType()),
+        T.StructField("campaign_id", T.LongType()),
+    ]
+)

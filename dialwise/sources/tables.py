@@ -18,6 +18,7 @@ from dialwise.sources.schemas import (
     CALLS_SCHEMA,
     CLIENTS_SCHEMA,
     DIALER_EXPORT_SCHEMA,
+    MESSAGES_SCHEMA,
     OUTCOME_FLAGS_SCHEMA,
     PROPENSITY_SCHEMA,
 )
@@ -65,6 +66,10 @@ def load_dialer_export(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, DIALER_EXPORT_SCHEMA, "dialer_export")
 
 
+def load_messages(spark: SparkSession, path: str) -> DataFrame:
+    return read_declared(spark, path, MESSAGES_SCHEMA, "message_attempts")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables of one deployment, stored as ``<root>/<name>.parquet``."""
@@ -89,3 +94,6 @@ class Tables:
 
     def dialer_export(self) -> DataFrame:
         return load_dialer_export(self.spark, self.path("dialer_export"))
+
+    def messages(self) -> DataFrame:
+        return load_messages(self.spark, self.path("message_attempts"))

@@ -48,12 +48,17 @@ def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def normalised_rows(df):
+    """The rows in an order of their own, for comparing two results."""
+    return sorted(spark_rows(df), key=_key)
+
+
 def duck_rows(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same(spark_df, con, sql, rel: float = 1e-9):
-    got = sorted(spark_rows(spark_df), key=_key)
+    got = normalised_rows(spark_df)
     want = sorted(duck_rows(con, sql), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):

@@ -62,6 +62,7 @@ CASES = [
     ("snapshot_changes", jobs_sql.SNAPSHOT_CHANGES_SQL),
     ("daily_contact_run", jobs_sql.DAILY_CONTACT_RUN_SQL),
     ("score_backfill", jobs_sql.SCORE_BACKFILL_SQL),
+    ("factor_answer_rates", jobs_sql.FACTOR_ANSWER_RATES_SQL),
 ]
 
 
