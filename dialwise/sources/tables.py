@@ -1,4 +1,4 @@
-"""Typed readers for the five input tables.
+"""Typed readers for the input tables.
 
 Each reader takes a path (or any DataFrame source the caller already has) and
 returns a DataFrame with exactly the declared columns and types.  Column
