@@ -26,6 +26,8 @@ from dialwise.sources.workspace import materialize
 RADIX = 8
 # Dropped or chosen ids up to this number are sent to every executor (8 bytes each).
 MAX_BROADCAST_IDS = 1_000_000
+# Marked rows up to this number are sent to every executor (an id and a digest each).
+MAX_BROADCAST_ROWS = 500_000
 
 _ENTRY = ["digest", "length", "check"]
 
@@ -99,17 +101,40 @@ def exact_groups(
     )
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped`` (a one-column table).
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text as bytes; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
-    The ids are broadcast while they are few, so the texts are not shuffled;
-    beyond ``MAX_BROADCAST_IDS`` a shuffle join takes over.
+
+def keep_marked(docs: DataFrame, rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``rows`` (id, digest, kept) marks as kept, each once.
+
+    A row is known by its id and the digest of its text, so ids may repeat or be
+    null.  Of rows that agree in both, one stays.  The marks are broadcast while
+    they are few, so the texts are not shuffled; beyond ``MAX_BROADCAST_ROWS`` a
+    shuffle join takes over.
     """
-    return docs.join(broadcast_checked(dropped, MAX_BROADCAST_IDS), id_col, "left_anti")
+    marks = rows.select(F.col("id").alias("_marked_id"), F.col("digest").alias("_marked_digest"), "kept")
+    key = ["_marked_id", "_marked_digest"]
+    dropped = materialize(marks.where(~F.col("kept")).select(key).distinct(), "dropped_rows")
+    repeated = materialize(
+        marks.where("kept").groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key),
+        "repeated_rows",
+    )
+    marked = docs.withColumn("_digest", text_digest(F.col(text_col)))
+    same = F.col(id_col).eqNullSafe(F.col("_marked_id")) & (F.col("_digest") == F.col("_marked_digest"))
+    left = marked.join(broadcast_checked(dropped, MAX_BROADCAST_ROWS), same, "left_anti")
+    if not repeated.isEmpty():
+        repeated = broadcast_checked(repeated, MAX_BROADCAST_ROWS)
+        once = left.join(repeated, same, "left_semi").dropDuplicates([id_col, "_digest"])
+        left = left.join(repeated, same, "left_anti").unionByName(once)
+    return left.drop("_digest")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of every group of equal texts, that with the largest id."""
-    groups = exact_groups(docs, id_col, text_col)
-    dropped = materialize(groups.where(~F.col("kept")).select(id_col), "exact_copies")
-    return without_ids(docs, dropped, id_col)
+    copies = exact_groups(docs, id_col, text_col).where(F.col("group_size") > 1)
+    rows = materialize(
+        copies.select(F.col(id_col).alias("id"), F.unhex("text_sha256").alias("digest"), "kept"), "exact_copies"
+    )
+    return keep_marked(docs, rows, id_col, text_col)

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialwise.llm.exact import keep_marked, text_digest
 from dialwise.operators.graph import connected_components
 from dialwise.sources.workspace import materialize
 
@@ -184,34 +185,60 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.groupBy("low", "high").applyInPandas(walk, "u bigint, v bigint").distinct()
 
 
-def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
-) -> DataFrame:
-    """(id, fingerprint, component_id) for every row of ``docs``.
+def _marked_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(id, digest, print, component_id, kept) for every row of ``docs``.
 
-    ``component_id`` is the smallest id reachable through links, the row's own
-    included.  Texts without words have fingerprint zero and link like any
-    other.  Rows without an id get the component of their fingerprint and
-    null where no row with an id has it.
+    The fingerprints are the graph's nodes, so ids may repeat or be null.  The
+    row kept of a group has its smallest id and, among equal ids, the smallest
+    digest; one without an id is kept only where no row of the group has one.
     """
     rows = materialize(
-        docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("print")),
+        docs.select(
+            F.col(id_col).alias("id"),
+            text_digest(F.col(text_col)).alias("digest"),
+            fingerprint_column(F.col(text_col), shingle_words).alias("print"),
+        ),
         "fingerprints",
     )
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "digest"))
     distinct = materialize(
-        rows.where(F.col("id").isNotNull()).groupBy("print").agg(F.min("id").alias("node")), "distinct_fingerprints"
+        rows.groupBy("print").agg(first.alias("first")).withColumn("node", F.col("print")), "distinct_fingerprints"
     )
     links = materialize(fingerprint_links(distinct, max_bits), "fingerprint_links")
-    if links.isEmpty():
-        labelled = distinct.withColumn("component_id", F.col("node"))
-    else:
-        components = connected_components(links)
-        labelled = distinct.join(components, "node", "left").withColumn(
-            "component_id", F.coalesce("component", "node")
-        )
-    labelled = materialize(labelled.select("print", "component_id"), "fingerprint_components")
-    return rows.join(labelled, "print", "left").select(
+    labelled = distinct
+    if not links.isEmpty():
+        components = materialize(connected_components(links), "fingerprint_components")
+        linked = distinct.join(components, "node")
+        firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("group_first")), "group_firsts")
+        linked = linked.join(firsts, "component").select("node", "group_first")
+        labelled = distinct.join(linked, "node", "left").withColumn("first", F.coalesce("group_first", "first"))
+    labelled = materialize(labelled.select("print", "first"), "fingerprint_groups")
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
+    return rows.join(labelled, "print").select(
+        "id", "digest", "print", F.col("first.id").alias("component_id"), kept.alias("kept")
+    )
+
+
+def near_duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """(id, fingerprint, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest id reachable through links, the row's own
+    included.  Texts without words have fingerprint zero and link like any
+    other, and so do rows without an id; the component is null where no row of
+    the group has an id.
+    """
+    return _marked_rows(docs, id_col, text_col, shingle_words, max_bits).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """``docs`` with one row left of every near-duplicate group, that with the smallest id."""
+    rows = materialize(_marked_rows(docs, id_col, text_col, shingle_words, max_bits), "near_copies")
+    return keep_marked(docs, rows, id_col, text_col)

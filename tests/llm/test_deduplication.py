@@ -28,6 +28,25 @@ def test_exact_copies_leave_one_row_each(docs_of):
     assert sorted(r.doc_id for r in left.collect()) == [5, 6, 7, 8, 9, 10]
 
 
+def _keyed(spark, rows):
+    """Made-up documents with ids that repeat or are missing."""
+    return spark.createDataFrame(rows, "doc_id bigint, text string")
+
+
+def test_exact_copies_with_repeated_and_missing_ids(spark):
+    rows = [(5, "x"), (9, "x"), (5, "y"), (7, "z"), (7, "z"), (None, "n"), (None, "n"), (None, "m"), (3, "m")]
+    left = exact.drop_exact_copies(_keyed(spark, rows)).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("m", 3), ("n", None), ("x", 9), ("y", 5), ("z", 7)]
+
+
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (" ".join(f"{p}{i}" for i in range(40)) for p in "abcd")
+    # Spaces and case do not count, so these are near copies but not equal texts.
+    rows = [(5, a), (2, a.upper()), (5, b), (7, c), (7, c), (None, d), (None, d + " "), (None, b + " ")]
+    left = simhash.drop_near_copies(_keyed(spark, rows)).collect()
+    assert sorted((r.text.strip().lower(), r.doc_id) for r in left) == [(a, 2), (b, 5), (c, 7), (d, None)]
+
+
 def test_empty_tables(docs_of, spark):
     nothing = docs_of(["x"]).where("false")
     assert exact.exact_groups(nothing).isEmpty()
