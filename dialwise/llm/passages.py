@@ -1,17 +1,21 @@
-"""Repeated passages by MinHash banding over paragraphs.
-
-Passages are pasted into the middle of lines as often as between them, so a
-paragraph here is a run of ``PARAGRAPH_WORDS`` words that starts at a word the
-content itself chooses: the one whose hash is smallest within ``START_WINDOW``
-words.  Two texts that share at least ``PARAGRAPH_WORDS + START_WINDOW - 1``
-words in a row therefore share a whole paragraph, wherever the passage stands.
-
-Every paragraph gets MinHash values of its word shingles, grouped into bands
-that also hold its first shingle.  One row and two bands give a recall of 96% at
-a similarity of 0.8.  Paragraphs that agree in a band collide.  Each different
-content among them is compared with the band's first by the exact Jaccard
-similarity of their shingles, never with all others.  Confirmed links form
-clusters of contents, of which the first paragraph stays.
+"""Repeated passages, word for word or with a few words changed.
+
+A passage is at least ``PARAGRAPH_WORDS`` words long and repeats earlier text
+when the Jaccard similarity of their word shingles is ``SIMILARITY`` or more.
+Two such passages always share ``SEED_SHINGLES + SEED_WINDOW - 1`` shingles in a
+row: a change inside costs each side four shingles or more, so it needs long
+equal runs around it.  The search rests on these equal runs and misses none:
+
+1. Every text gives seeds, runs of ``SEED_SHINGLES`` shingles that the content
+   itself chooses, at least one in every ``SEED_WINDOW`` places.
+2. Around seeds that occur more than once, every place is looked up, which
+   gives the equal runs in full and where each part of them stands first.
+3. Equal runs are joined over the changed words between them as long as the
+   whole stays similar enough.
+
+No two texts are compared with each other, so common openings with many
+continuations cost no more than other text.  Texts too short to hold a passage
+are compared as wholes, by the runs left when words at their ends are cut.
 """
 
 from __future__ import annotations
@@ -25,18 +29,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialwise.operators.graph import connected_components
 from dialwise.sources.workspace import materialize
 
 PARAGRAPH_WORDS = 30
-START_WINDOW = 21
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+SEED_SHINGLES = 8
+SEED_WINDOW = 9
 TEXTS_AT_A_TIME = 500
-BANDS = 2
-ROWS = 1
 WORD = re.compile(r"\w+")
-_MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+_PARAGRAPH_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+# Shared shingles needed for each one that only one side has.
+_SHARED_PER_OTHER = SIMILARITY / (1 - SIMILARITY)
+# Texts up to this size can be similar to one that is shorter than a passage.
+_SHORT_SHINGLES = int((_PARAGRAPH_SHINGLES - 1) / SIMILARITY)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,53 +55,42 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def word_shingles(text: str | None) -> tuple[np.ndarray, int]:
-    """Hashes of the text's word shingles in order, and how many a paragraph has."""
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A hash of every value."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def word_shingles(text: str | None) -> np.ndarray:
+    """Hashes of the text's word shingles in order; a shorter text is one shingle."""
     words = [xxhash.xxh64_intdigest(w) for w in WORD.findall((text or "").lower())]
-    hashes = np.array(words, dtype=np.uint64)
-    width = min(SHINGLE_WORDS, len(hashes))
-    shingles = np.zeros(len(hashes) - width + 1 if words else 0, dtype=np.uint64)
-    for i in range(width):
-        shingles = _mixed(shingles * np.uint64(31) + hashes[i : i + len(shingles)])
-    return shingles, min(PARAGRAPH_WORDS, len(hashes)) - width + 1
+    return _runs(np.array(words, dtype=np.uint64), min(SHINGLE_WORDS, len(words)))
 
 
-def paragraphs(text: str | None) -> dict[str, np.ndarray]:
-    """Start word, content hash and band keys of the text's paragraphs.
+def _runs(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` values in a row."""
+    runs = np.zeros(max(0, len(values) - width + 1) if width else 0, dtype=np.uint64)
+    for i in range(width if len(runs) else 0):
+        runs = _mixed(runs * np.uint64(31) + values[i : i + len(runs)])
+    return runs
 
-    A text with fewer words than a paragraph is one paragraph; one without
-    words has none.  Paragraphs that repeat within the text are given once.
-    """
-    shingles, inside = word_shingles(text)
-    if not len(shingles):
-        return {"start": np.empty(0, np.int64), "content": np.empty(0, np.int64), "bands": np.empty((0, BANDS), np.int64)}
-    starts = np.arange(len(shingles) - inside + 1)
-    window = min(START_WINDOW, len(starts))
-    smallest = _sliding_min(shingles[: len(starts)], window)
-    # A start is chosen when it is the smallest of some window that holds it.
-    padded = np.concatenate([np.zeros(window - 1, np.uint64), smallest, np.zeros(window - 1, np.uint64)])
-    largest_minimum = ~_sliding_min(~padded, window)
-    starts = starts[shingles[: len(starts)] <= largest_minimum]
-    rows = np.stack([_sliding_min(_mixed(shingles * m), inside)[starts] for m in _MULTIPLIERS], axis=1)
-    total = np.cumsum(np.concatenate([np.zeros(1, np.uint64), _mixed(shingles ^ np.uint64(0x5BD1E995))]), dtype=np.uint64)
-    content = total[starts + inside] - total[starts]
-    _, first = np.unique(content, return_index=True)
-    # Paragraphs that are compared begin alike, so every key holds the first shingle.
-    bands = np.repeat(_mixed(shingles[starts])[:, None], BANDS, axis=1)
-    for band in range(BANDS):
-        for row in range(ROWS):
-            bands[:, band] = _mixed(bands[:, band] * np.uint64(31) + rows[:, band * ROWS + row] + np.uint64(band))
-    return {
-        "start": starts[first].astype(np.int64),
-        "content": content[first].view(np.int64),
-        "bands": bands[first].view(np.int64),
-    }
 
+def seed_places(runs: np.ndarray) -> np.ndarray:
+    """Places whose run is the smallest of some ``SEED_WINDOW`` runs in a row."""
+    if not len(runs):
+        return np.empty(0, np.int64)
+    window = min(SEED_WINDOW, len(runs))
+    edge = np.zeros(window - 1, np.uint64)
+    padded = np.concatenate([edge, _sliding_min(runs, window), edge])
+    return np.flatnonzero(runs <= ~_sliding_min(~padded, window))
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A hash of every value."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
+
+def _near(places: np.ndarray, count: int) -> np.ndarray:
+    """All of ``count`` places less than ``SEED_WINDOW`` away from one of ``places``."""
+    steps = np.zeros(count + 1, np.int64)
+    np.add.at(steps, np.maximum(places - SEED_WINDOW + 1, 0), 1)
+    np.add.at(steps, np.minimum(places + SEED_WINDOW, count), -1)
+    return np.flatnonzero(np.cumsum(steps[:-1]) > 0)
 
 
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,140 +100,170 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.iloc[i : i + TEXTS_AT_A_TIME]
 
 
-def paragraph_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, content, bands) for every paragraph of every row with an id."""
+def _keys(texts: DataFrame) -> DataFrame:
+    """(key, id, start) of the seeds of ``texts`` (id, text), or of all runs near their ``places``."""
+    chosen = "places" in texts.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _portions(batches):
-            found = [paragraphs(t) for t in rows["text"]]
-            yield pd.DataFrame(
-                {
-                    "id": np.repeat(rows["id"].to_numpy(), [len(f["start"]) for f in found]),
-                    "start": np.concatenate([f["start"] for f in found]),
-                    "content": np.concatenate([f["content"] for f in found]),
-                    "bands": list(np.concatenate([f["bands"] for f in found])),
-                }
-            )
+            keys, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for i, text in enumerate(rows["text"]):
+                runs = _runs(word_shingles(text), SEED_SHINGLES)
+                starts.append(_near(np.asarray(rows["places"].iloc[i]), len(runs)) if chosen else seed_places(runs))
+                keys.append(runs[starts[-1]])
+            ids = np.repeat(rows["id"].to_numpy(), [len(s) for s in starts[1:]])
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "id": ids, "start": np.concatenate(starts)})
 
-    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInPandas(cut, "id bigint, start bigint, content bigint, bands array<bigint>")
+    return texts.mapInPandas(cut, "key bigint, id bigint, start bigint")
 
 
-_COLLISION = "id bigint, start bigint, content bigint, first_id bigint, first_start bigint, first_content bigint"
+_COLLISION = "id bigint, start bigint, first_id bigint, first_start bigint"
 
 
 def _collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Paragraphs that share a band key, read as a stream sorted by (key, content, id, start).
-
-    The first row of every content names the first row of the key, for
-    comparison; the other rows name nothing.
-    """
-    columns = ["key", "content", "id", "start"]
+    """Places that share a key, each with the key's first, from a stream sorted by (key, id, start)."""
     last = None  # the row before this batch
     first = None  # the first row of its key
     waiting = False  # whether it began its key and was held back
     for rows in batches:
         if not len(rows):
             continue
-        values = rows[columns].to_numpy(np.int64)
+        values = rows[["key", "id", "start"]].to_numpy(np.int64)
         if last is not None:
             values = np.concatenate([[last], values])
         new_key = np.append(True, values[1:, 0] != values[:-1, 0])
-        new_content = new_key | np.append(True, values[1:, 1] != values[:-1, 1])
         head = np.maximum.accumulate(np.where(new_key, np.arange(len(values)), 0))
         firsts = values[head]
         if last is not None:
-            new_key[0] = new_content[0] = waiting
+            new_key[0] = waiting
             firsts[head == 0] = first
         # A row alone in its key is left out; the last one waits for the next batch.
         shared = ~(new_key & np.append(new_key[1:], True))
         if last is not None and not waiting:
             shared[0] = False
-        compared = new_content & ~new_key
-        out = np.concatenate([values[:, [2, 3, 1]], firsts[:, [2, 3, 1]]], axis=1)[shared]
-        found = pd.DataFrame(out, columns=["id", "start", "content", "first_id", "first_start", "first_content"])
-        compared = compared[shared]
-        for c in ("first_id", "first_start", "first_content"):
-            found[c] = found[c].astype("Int64").mask(~compared)
+        out = np.concatenate([values[:, 1:], firsts[:, 1:]], axis=1)[shared]
         last, first, waiting = values[-1], firsts[-1], bool(new_key[-1])
-        yield found
+        yield pd.DataFrame(out, columns=["id", "start", "first_id", "first_start"])
 
 
-def _colliding(table: DataFrame) -> DataFrame:
+def _colliding(keys: DataFrame) -> DataFrame:
     """Rows of ``_COLLISION``; a hot key is read as a stream, never held as a group."""
-    keys = table.select("id", "start", "content", F.explode("bands").alias("key"))
-    return (
-        keys.repartition("key")
-        .sortWithinPartitions("key", "content", "id", "start")
-        .mapInPandas(_collisions, _COLLISION)
-    )
+    return keys.repartition("key").sortWithinPartitions("key", "id", "start").mapInPandas(_collisions, _COLLISION)
+
+
+def joined_runs(start: np.ndarray, first_id: np.ndarray, first_start: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """(start, words, first id, first start) of one text's repeated passages.
 
+    The arguments are its repeated places in order, and where each stands first.
+    """
+    begins = np.append(True, start[1:] > start[:-1] + SEED_SHINGLES)
+    head = np.flatnonzero(begins)
+    tail = np.append(head[1:], len(start)) - 1
+    low, high = start[head], start[tail] + SEED_SHINGLES
+    own = low[1:] - high[:-1]
+    other = first_start[head[1:]] - first_start[tail[:-1]] - SEED_SHINGLES
+    other = np.where((first_id[head[1:]] == first_id[tail[:-1]]) & (other >= 0), other, own)
+    # What is shared less what the changes may cost, summed up to each run's begin and end.
+    cost = np.append(0, np.cumsum(_SHARED_PER_OTHER * (own + other)))
+    total = np.cumsum(high - low)
+    after, before = total - cost, total - (high - low) - cost
+    found: list[list[int]] = []
+    for i in range(len(head)):
+        j = i + int(np.flatnonzero(after[i:] >= before[i] - 1e-6)[-1])
+        missing = max(0, _PARAGRAPH_SHINGLES - int(high[j] - low[i]))
+        if after[j] - before[i] + 1e-6 < 2 * _SHARED_PER_OTHER * missing:
+            continue
+        if found and low[i] < found[-1][1]:
+            found[-1][1] = max(found[-1][1], int(high[j]))
+        else:
+            found.append([int(low[i]), int(high[j]), int(first_id[head[i]]), int(first_start[head[i]])])
+    return [(a, b - a + SHINGLE_WORDS - 1, doc, place) for a, b, doc, place in found]
+
+
+_PASSAGE = "id bigint, start_word bigint, n_words bigint, keep_id bigint, keep_start_word bigint"
+
+
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of ``_PASSAGE`` from rows of ``_COLLISION`` sorted by (id, start)."""
+    columns = ["id", "start", "first_id", "first_start"]
+    held = np.empty((0, 4), np.int64)
+
+    def joined(values: np.ndarray) -> pd.DataFrame:
+        cuts = np.flatnonzero(values[1:, 0] != values[:-1, 0]) + 1
+        texts = np.split(values, cuts) if len(values) else []
+        out = [(t[0, 0], *found) for t in texts for found in joined_runs(t[:, 1], t[:, 2], t[:, 3])]
+        return pd.DataFrame(out, columns=["id", "start_word", "n_words", "keep_id", "keep_start_word"])
+
+    for rows in batches:
+        values = np.concatenate([held, rows[columns].to_numpy(np.int64)])
+        if len(values):
+            # The last text may go on in the next batch.
+            whole = np.searchsorted(values[:, 0], values[-1, 0])
+            held = values[whole:]
+            yield joined(values[:whole])
+    yield joined(held)
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(content, shingles) of the ``wanted`` paragraphs (id, start, content)."""
-    places = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content")).alias("places"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id")
+
+def _short_copies(texts: DataFrame) -> DataFrame:
+    """Rows of ``_PASSAGE`` for short texts similar to one with a smaller id.
+
+    Similar short texts share one run of shingles and differ at their ends, so
+    each gives every run that is left when few enough shingles are cut.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _portions(batches):
             out = []
-            for text, places in zip(rows["text"], rows["places"]):
-                shingles, inside = word_shingles(text)
-                small = shingles.astype(np.uint32).view(np.int32)
-                out += [(p["content"], np.unique(small[p["start"] : p["start"] + inside])) for p in places]
-            yield pd.DataFrame(out, columns=["content", "shingles"])
-
-    return texts.select("text", "places").mapInPandas(cut, "content bigint, shingles array<int>")
+            for i, text in zip(rows["id"], rows["text"]):
+                # A text this short has few characters, unless its words are very long.
+                shingles = word_shingles(text)
+                n = len(shingles)
+                if not 0 < n <= _SHORT_SHINGLES:
+                    continue
+                words = len(WORD.findall(text))
+                for less in range(n):
+                    spare = int((n - less) / _SHARED_PER_OTHER + 1e-6) - less
+                    if spare < 0:
+                        break
+                    for key in set(_runs(shingles, n - less).view(np.int64).tolist()):
+                        out.append((key, n - less, i, words, less, spare))
+            yield pd.DataFrame(out, columns=["key", "shared", "id", "words", "less", "spare"])
+
+    schema = "key bigint, shared int, id bigint, words bigint, less int, spare int"
+    runs = materialize(texts.mapInPandas(cut, schema), "short_text_runs")
+    most = int(_SHORT_SHINGLES / _SHARED_PER_OTHER)
+    smallest = [F.min(F.when(F.col("less") <= k, F.col("id"))) for k in range(most + 1)]
+    firsts = materialize(runs.groupBy("key", "shared").agg(F.array(*smallest).alias("firsts")), "short_text_firsts")
+    keep = F.get("firsts", F.col("spare"))
+    return (
+        runs.join(firsts, ["key", "shared"])
+        .where(keep < F.col("id"))
+        .groupBy("id")
+        .agg(F.max("words").alias("n_words"), F.min(keep).alias("keep_id"))
+        .select("id", F.lit(0).cast("bigint").alias("start_word"), "n_words", "keep_id", F.lit(0).cast("bigint").alias("keep_start_word"))
+    )
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Paragraphs to remove: (id, start_word, n_words, keep_<id>, keep_start_word).
+    """Passages to remove: (id, start_word, n_words, keep_<id>, keep_start_word).
 
-    Each repeats, exactly or with a shingle similarity of ``SIMILARITY`` or
-    more, the paragraph that stays: the first of its cluster by id and place.
-    Words are counted from 0.  Rows without an id, null texts and texts without
-    words have no paragraphs.
+    Each repeats text that stands earlier, by id and place, in this or another
+    row; the last two columns say where its beginning stands first.  Words are
+    counted from 0.  Rows without an id, null texts and texts without words have
+    no passages.
     """
-    found = materialize(_colliding(paragraph_table(docs, id_col, text_col)), "paragraph_collisions")
-    pairs = materialize(
-        found.where(F.col("first_content").isNotNull()).dropDuplicates(["content", "first_content"]), "paragraph_pairs"
-    )
-    first = pairs.select(
-        F.col("first_id").alias("id"), F.col("first_start").alias("start"), F.col("first_content").alias("content")
-    )
-    wanted = pairs.select("id", "start", "content").unionByName(first).dropDuplicates(["content"])
-    sets = materialize(_shingle_sets(docs, wanted, id_col, text_col), "paragraph_shingles")
-    others = sets.select(F.col("content").alias("first_content"), F.col("shingles").alias("first_shingles"))
-    shared = F.size(F.array_intersect("shingles", "first_shingles"))
-    similar = (
-        pairs.select("content", "first_content")
-        .join(sets, "content")
-        .join(others, "first_content")
-        .where(shared >= F.lit(SIMILARITY) * (F.size("shingles") + F.size("first_shingles") - shared))
-    )
-    edges = materialize(similar.select(F.col("content").alias("u"), F.col("first_content").alias("v")), "paragraph_links")
-    members = found.select("id", "start", "content").distinct()
-    if not edges.isEmpty():
-        clusters = materialize(connected_components(edges), "paragraph_clusters")
-        members = members.join(clusters, F.col("content") == F.col("node"), "left").select(
-            "id", "start", F.coalesce("component", "content").alias("content")
-        )
-    members = materialize(members, "paragraph_members")
-    kept = materialize(
-        members.groupBy("content").agg(F.min(F.struct("id", "start")).alias("kept"), F.count(F.lit(1)).alias("n")).where(
-            F.col("n") > 1
-        ),
-        "kept_paragraphs",
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    seeds = materialize(_colliding(_keys(texts)).select("id", "start"), "shared_seeds")
+    places = seeds.groupBy("id").agg(F.collect_list("start").alias("places"))
+    repeats = _colliding(_keys(texts.join(places, "id")))
+    is_first = (F.col("id") == F.col("first_id")) & (
+        F.col("start") < F.col("first_start") + F.lit(SEED_SHINGLES + SHINGLE_WORDS - 1)
     )
-    overlap = (F.col("id") == F.col("kept.id")) & (F.col("start") < F.col("kept.start") + F.lit(PARAGRAPH_WORDS))
+    repeats = materialize(repeats.where(~is_first), "repeated_places")
+    found = repeats.repartition("id").sortWithinPartitions("id", "start").mapInPandas(_passages, _PASSAGE)
+    short = materialize(_short_copies(texts), "short_copies")
     return (
-        members.join(kept, "content")
-        .where(~overlap)
-        .select(
-            F.col("id").alias(id_col),
-            F.col("start").alias("start_word"),
-            F.lit(PARAGRAPH_WORDS).alias("n_words"),
-            F.col("kept.id").alias(f"keep_{id_col}"),
-            F.col("kept.start").alias("keep_start_word"),
-        )
+        found.join(short.select("id"), "id", "left_anti")
+        .unionByName(short)
+        .withColumnsRenamed({"id": id_col, "keep_id": f"keep_{id_col}"})
     )

@@ -108,19 +108,14 @@ def test_passage_in_the_middle_of_lines_is_found(docs_of):
 
 def test_collisions_do_not_depend_on_batches():
     rng = np.random.default_rng(4)
-    rows = pd.DataFrame(rng.integers(0, (40, 3, 50, 9), (90, 4)), columns=["key", "content", "id", "start"])
+    rows = pd.DataFrame(rng.integers(0, (40, 50, 9), (90, 3)), columns=["key", "id", "start"])
     rows = rows.drop_duplicates().sort_values(list(rows.columns)).reset_index(drop=True)
-    counts = rows.groupby("key")["id"].transform("size")
+    keys = rows.groupby("key")
+    rows["first_id"], rows["first_start"] = keys["id"].transform("first"), keys["start"].transform("first")
+    shared = rows[keys["id"].transform("size") > 1].drop(columns="key")
     for size in (1, 2, 7, 90):
         parts = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
-        found = pd.concat(passages._collisions(parts)).reset_index(drop=True)
-        assert found[["id", "start", "content"]].astype(int).values.tolist() == (
-            rows[counts > 1][["id", "start", "content"]].values.tolist()
-        )
-        first = rows.groupby("key")["content"].transform("first")
-        new = ~rows.duplicated(["key", "content"]) & (rows["content"] != first)
-        assert found["first_content"].notna().tolist() == new[counts > 1].tolist()
-        assert found["first_content"].dropna().astype(int).tolist() == first[new].tolist()
+        assert pd.concat(passages._collisions(parts)).values.tolist() == shared.values.tolist()
 
 
 def test_edited_paragraph_is_found_by_similarity(docs_of):
@@ -129,3 +124,25 @@ def test_edited_paragraph_is_found_by_similarity(docs_of):
     unlike = words[:12] + [f"new{i}" for i in range(18)]
     found = passages.repeated_passages(docs_of([" ".join(w) for w in (words, edited, unlike)])).collect()
     assert [(r.doc_id, r.keep_doc_id) for r in found] == [(1, 0)]
+
+
+def _words(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def _pasted(passage, i):
+    """A passage between made-up words that no other text has."""
+    return " ".join(_words(f"before{i}x", 40 + i) + passage + _words(f"after{i}x", 60))
+
+
+def test_long_passages_with_words_changed_in_the_middle(docs_of):
+    texts, places = [], {}
+    for n, changed in ((55, [27]), (60, [30]), (100, [33, 66])):
+        for shift in range(4):
+            passage = _words(f"p{n}s{shift}w", n)
+            edited = ["other" if i in changed else w for i, w in enumerate(passage)]
+            places[len(texts) + 1] = (len(texts), 40 + len(texts) + 1, n, 40 + len(texts))
+            texts += [_pasted(passage, len(texts)), _pasted(edited, len(texts) + 1)]
+    found = passages.repeated_passages(docs_of(texts)).collect()
+    assert {r.doc_id: (r.keep_doc_id, r.start_word, r.n_words, r.keep_start_word) for r in found} == places
+    assert len(found) == len(places)
