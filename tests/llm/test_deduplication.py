@@ -146,3 +146,10 @@ def test_long_passages_with_words_changed_in_the_middle(docs_of):
     found = passages.repeated_passages(docs_of(texts)).collect()
     assert {r.doc_id: (r.keep_doc_id, r.start_word, r.n_words, r.keep_start_word) for r in found} == places
     assert len(found) == len(places)
+
+
+def test_paragraph_with_its_first_or_last_word_changed(docs_of):
+    words = _words("w", 40)
+    texts = [words, ["other"] + words[1:], words[:-1] + ["another"]]
+    found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.keep_doc_id) for r in found) == [(1, 0), (2, 0)]
