@@ -153,3 +153,10 @@ def test_paragraph_with_its_first_or_last_word_changed(docs_of):
     texts = [words, ["other"] + words[1:], words[:-1] + ["another"]]
     found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
     assert sorted((r.doc_id, r.keep_doc_id) for r in found) == [(1, 0), (2, 0)]
+
+
+def test_common_opening_does_not_hide_similar_texts(docs_of):
+    opening = _words("licence", 14)
+    texts = [_pasted(opening + _words(f"variant{i % 20}x", 40), i) for i in range(40)]
+    found = passages.repeated_passages(docs_of(texts)).collect()
+    assert sorted((r.doc_id, r.n_words) for r in found) == [(i, 54) for i in range(20, 40)]
