@@ -160,3 +160,10 @@ def test_common_opening_does_not_hide_similar_texts(docs_of):
     texts = [_pasted(opening + _words(f"variant{i % 20}x", 40), i) for i in range(40)]
     found = passages.repeated_passages(docs_of(texts)).collect()
     assert sorted((r.doc_id, r.n_words) for r in found) == [(i, 54) for i in range(20, 40)]
+
+
+def test_passage_repeated_within_a_text(docs_of):
+    block = _words("block", 60)
+    text = " ".join(block + _words("between", 50) + block)
+    found = passages.repeated_passages(docs_of([text])).collect()
+    assert [tuple(r) for r in found] == [(0, 110, 60, 0, 0)]
