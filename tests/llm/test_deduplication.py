@@ -167,3 +167,10 @@ def test_passage_repeated_within_a_text(docs_of):
     text = " ".join(block + _words("between", 50) + block)
     found = passages.repeated_passages(docs_of([text])).collect()
     assert [tuple(r) for r in found] == [(0, 110, 60, 0, 0)]
+
+
+def test_short_texts_are_compared_as_wholes(docs_of):
+    words = _words("w", 20)
+    texts = [words, words[1:] + ["more"], words[:10], ["x"] + words[:9], words[:9]]
+    found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.keep_doc_id, r.n_words) for r in found) == [(1, 0, 20), (4, 2, 9)]
