@@ -11,7 +11,8 @@ equal runs around it.  The search rests on these equal runs and misses none:
 2. Around seeds that occur more than once, every place is looked up, which
    gives the equal runs in full and where each part of them stands first.
 3. Equal runs are joined over the changed words between them as long as the
-   whole stays similar enough.
+   whole stays similar enough.  Longer insertions, which may be repeated
+   elsewhere themselves, are left out of the result.
 
 No two texts are compared with each other, so common openings with many
 continuations cost no more than other text.  Texts too short to hold a passage
@@ -167,17 +168,21 @@ def joined_runs(start: np.ndarray, first_id: np.ndarray, first_start: np.ndarray
     cost = np.append(0, np.cumsum(_SHARED_PER_OTHER * (own + other)))
     total = np.cumsum(high - low)
     after, before = total - cost, total - (high - low) - cost
-    found: list[list[int]] = []
+    inside, joined = np.zeros(len(head), bool), np.zeros(len(head), bool)
     for i in range(len(head)):
         j = i + int(np.flatnonzero(after[i:] >= before[i] - 1e-6)[-1])
         missing = max(0, _PARAGRAPH_SHINGLES - int(high[j] - low[i]))
-        if after[j] - before[i] + 1e-6 < 2 * _SHARED_PER_OTHER * missing:
-            continue
-        if found and low[i] < found[-1][1]:
-            found[-1][1] = max(found[-1][1], int(high[j]))
-        else:
-            found.append([int(low[i]), int(high[j]), int(first_id[head[i]]), int(first_start[head[i]])])
-    return [(a, b - a + SHINGLE_WORDS - 1, doc, place) for a, b, doc, place in found]
+        if after[j] - before[i] + 1e-6 >= 2 * _SHARED_PER_OTHER * missing:
+            inside[i : j + 1] = True
+            joined[i + 1 : j + 1] = True
+    # Words in between that could be the first place of another passage stay.
+    joined[1:] &= own < SEED_SHINGLES + SEED_WINDOW - 1
+    firsts = np.flatnonzero(inside & ~joined)
+    lasts = np.flatnonzero(inside & ~np.append(joined[1:], False))
+    return [
+        (int(low[i]), int(high[j] - low[i]) + SHINGLE_WORDS - 1, int(first_id[head[i]]), int(first_start[head[i]]))
+        for i, j in zip(firsts, lasts)
+    ]
 
 
 _PASSAGE = "id bigint, start_word bigint, n_words bigint, keep_id bigint, keep_start_word bigint"

@@ -174,3 +174,10 @@ def test_short_texts_are_compared_as_wholes(docs_of):
     texts = [words, words[1:] + ["more"], words[:10], ["x"] + words[:9], words[:9]]
     found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
     assert sorted((r.doc_id, r.keep_doc_id, r.n_words) for r in found) == [(1, 0, 20), (4, 2, 9)]
+
+
+def test_long_insertion_in_a_repeated_text_stays(docs_of):
+    shared, inserted = _words("shared", 600), _words("inserted", 40)
+    texts = [shared, shared[:300] + inserted + shared[300:], _words("x", 50) + inserted + _words("y", 50)]
+    found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.start_word, r.n_words) for r in found) == [(1, 0, 300), (1, 340, 300), (2, 50, 40)]
