@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwise.llm import bpe, exact, language, mixing, passages, sharding, simhash, spotsigs, warc, wordpiece
+from dialwise.llm import bpe, exact, language, mixing, passages, quality, sharding, simhash, spotsigs, warc, wordpiece
 from dialwise.sources.workspace import new_run_dir
 
 SHARDS = 8
@@ -20,6 +20,7 @@ LEAST_LIKENESS = 0.1
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "word_bpe_49k.json"
 HELD_OUT_REMAINDER = 2
+LEAST_GOOD_SCORE = 0.7
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,13 +32,17 @@ def _tokenizer_file(name: str) -> str:
     return f"file://{os.path.join(os.environ['TOKENIZER_DIR'], name)}"
 
 
+def _is_held_out() -> Column:
+    """Whether a document belongs to the quarter that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT_REMAINDER
+
+
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model that a quarter of the documents was kept from."""
     docs = _table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT_REMAINDER
-    model = language.fit_on(docs, trainable=~held_out)
+    model = language.fit_on(docs, trainable=~_is_held_out())
     found = language.identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +107,16 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.exact_groups(_table(spark, tables_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that a quarter of the documents was kept from."""
+    docs = _table(spark, tables_dir, "documents")
+    model = quality.fit_on(docs, _table(spark, tables_dir, "labels"), trainable=~_is_held_out())
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        F.coalesce(_is_held_out(), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+    )
