@@ -93,25 +93,43 @@ def measure(text: str | None) -> list[float]:
     ]
 
 
+def _leaf(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return gradient / (weight + SHRINKAGE)
+
+
+def _gain(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What a leaf of these sums explains; nothing when it is too light."""
+    return np.where(weight >= LEAF_WEIGHT, gradient**2 / (weight + SHRINKAGE), 0.0)
+
+
 def fit_tree(gradient: np.ndarray, weight: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-    """Leaf values, in the grid's own shape, of a shallow tree over a two-dimensional grid of sums."""
+    """Leaf value at every bin of a shallow tree over one measure, given the bins' sums."""
     total, mass = gradient.sum(), weight.sum()
-    leaf = np.full(gradient.shape, total / (mass + SHRINKAGE))
-    if depth == 0:
-        return leaf
-    best, cut = total**2 / (mass + SHRINKAGE) + 1e-9, None
-    for axis in (0, 1):
-        g = gradient.sum(axis=1 - axis).cumsum()[:-1]
-        w = weight.sum(axis=1 - axis).cumsum()[:-1]
-        gain = g**2 / (w + SHRINKAGE) + (total - g) ** 2 / (mass - w + SHRINKAGE)
-        gain[(w < LEAF_WEIGHT) | (mass - w < LEAF_WEIGHT)] = 0
-        if len(gain) and gain.max() > best:
-            best, cut = gain.max(), (axis, int(gain.argmax()) + 1)
-    if cut is None:
-        return leaf
-    axis, at = cut
-    halves = zip(np.split(gradient, [at], axis), np.split(weight, [at], axis))
-    return np.concatenate([fit_tree(g, w, depth - 1) for g, w in halves], axis)
+    g, w = gradient.cumsum()[:-1], weight.cumsum()[:-1]
+    gain = np.where((w < LEAF_WEIGHT) | (mass - w < LEAF_WEIGHT), 0.0, _gain(g, w) + _gain(total - g, mass - w))
+    if depth == 0 or not len(gain) or gain.max() <= _gain(total, mass) + 1e-9:
+        return np.full(len(gradient), _leaf(total, mass))
+    at = int(gain.argmax()) + 1
+    return np.concatenate([fit_tree(gradient[s], weight[s], depth - 1) for s in (slice(at), slice(at, None))])
+
+
+def fit_cross(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Leaf value at every cell of the best tree that cuts both measures of a pair once.
+
+    Both cuts are chosen together: either alone may explain nothing.
+    """
+    quarters = []
+    for sums in (gradient, weight):
+        corner = sums.cumsum(axis=0).cumsum(axis=1)
+        low, row, column = corner[:-1, :-1], corner[:-1, -1:], corner[-1:, :-1]
+        quarters.append(np.stack([low, row - low, column - low, corner[-1, -1] - row - column + low]))
+    g, w = quarters
+    if not g.size:
+        return np.zeros_like(gradient)
+    i, j = np.unravel_index(_gain(g, w).sum(axis=0).argmax(), g.shape[1:])
+    leaves = np.where(w[:, i, j] >= LEAF_WEIGHT, _leaf(g[:, i, j], w[:, i, j]), 0.0).reshape(2, 2)
+    rows, columns = np.arange(len(gradient)) > i, np.arange(gradient.shape[1]) > j
+    return leaves[rows.astype(int)[:, None], columns.astype(int)]
 
 
 @dataclass
@@ -119,7 +137,7 @@ class Model:
     """Bin edges per measure, lookup tables per measure or pair of measures, and the log-odds they start from.
 
     ``terms`` names each table's two measures; a table of one measure names it
-    twice and has a single column.  Pairs use coarser bins.
+    twice.  Pairs use coarser bins.
     """
 
     edges: list[np.ndarray]
@@ -156,7 +174,7 @@ def _boost(model: Model, chosen: Sequence[int], cells: list[np.ndarray], labels:
             p = 1 / (1 + np.exp(-odds))
             gradient = np.bincount(cell, labels - p, table.size).reshape(table.shape)
             weight = np.bincount(cell, p * (1 - p), table.size).reshape(table.shape)
-            step = RATE * fit_tree(gradient, weight)
+            step = RATE * (fit_tree if table.ndim == 1 else fit_cross)(gradient, weight)
             table += step
             odds = odds + step.ravel()[cell]
     return odds
@@ -168,7 +186,7 @@ def fit(measures: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Model:
     edges = [_edges(measures[:, j], BINS) for j in range(k)]
     pair_edges = [_edges(measures[:, j], PAIR_BINS) for j in range(k)]
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = Model(edges, pair_edges, [(j, j) for j in range(k)], [np.zeros((len(e) + 1, 1)) for e in edges], float(np.log(share / (1 - share))))
+    model = Model(edges, pair_edges, [(j, j) for j in range(k)], [np.zeros(len(e) + 1) for e in edges], float(np.log(share / (1 - share))))
     odds = _boost(model, range(k), model.cells(measures), labels, np.full(len(labels), model.start))
 
     candidates = list(itertools.combinations(range(k), 2))
@@ -179,7 +197,7 @@ def fit(measures: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Model:
         shape = (len(pair_edges[a]) + 1, len(pair_edges[b]) + 1)
         gradient = np.bincount(cell, labels - p, shape[0] * shape[1]).reshape(shape)
         weight = np.bincount(cell, p * (1 - p), shape[0] * shape[1]).reshape(shape)
-        gains.append((gradient * fit_tree(gradient, weight)).sum())
+        gains.append((gradient * fit_cross(gradient, weight)).sum())
     for i in np.argsort(gains)[::-1][:pairs]:
         a, b = candidates[i]
         model.terms.append((a, b))

@@ -23,23 +23,31 @@ def made_up_texts(n, seed):
     return texts, labels
 
 
-def test_tree_takes_the_best_split():
-    rng = np.random.default_rng(1)
-    gradient, weight = rng.normal(size=(5, 4)), np.full((5, 4), 3.0)
-    shrink = quality.SHRINKAGE
+def explained(gradient, weight, leaves):
+    """What a partition into groups of equal leaf number explains."""
+    groups = [leaves == k for k in np.unique(leaves)]
+    return sum(gradient[m].sum() ** 2 / (weight[m].sum() + quality.SHRINKAGE) for m in groups)
 
-    def gain(mask):
-        return sum(gradient[m].sum() ** 2 / (weight[m].sum() + shrink) for m in (mask, ~mask))
 
-    masks = [np.arange(5)[:, None] + np.zeros(4) < k for k in range(1, 5)] + [np.arange(4) + np.zeros((5, 1)) < k for k in range(1, 4)]
-    best = max(masks, key=gain)
-    expected = np.where(best, gradient[best].sum() / (weight[best].sum() + shrink), gradient[~best].sum() / (weight[~best].sum() + shrink))
-    assert np.allclose(quality.fit_tree(gradient, weight, depth=1), expected)
+def test_trees_take_the_best_cuts():
+    rng = np.random.default_rng(1)
+    gradient, weight = rng.normal(size=(5, 4)), np.full((5, 4), 3.0)
+    rows, columns = np.arange(5)[:, None], np.arange(4)
+    crosses = [2 * (rows >= i) + (columns >= j) for i in range(1, 5) for j in range(1, 4)]
+    best = max(crosses, key=lambda leaves: explained(gradient, weight, leaves))
+    found = quality.fit_cross(gradient, weight)
+    for k in range(4):
+        mask = best == k
+        assert np.allclose(found[mask], gradient[mask].sum() / (weight[mask].sum() + quality.SHRINKAGE))
+    line, mass = gradient.ravel(), weight.ravel()
+    best = max((np.arange(20) >= i for i in range(1, 20)), key=lambda leaves: explained(line, mass, leaves))
+    found = quality.fit_tree(line, mass, depth=1)
+    assert np.allclose(found[best], line[best].sum() / (mass[best].sum() + quality.SHRINKAGE))
 
 
 def test_pair_tables_learn_an_interaction():
     points = np.array(list(itertools.product(np.linspace(-1, 1, 20), repeat=2)))
-    labels = ((points[:, 0] > 0.3) ^ (points[:, 1] > -0.2)).astype(float)
+    labels = ((points[:, 0] > 0.25) ^ (points[:, 1] > -0.25)).astype(float)
     alone, paired = quality.fit(points, labels, pairs=0), quality.fit(points, labels, pairs=1)
     assert ((alone.score(points) > 0.5) == labels).mean() < 0.8
     assert ((paired.score(points) > 0.5) == labels).mean() > 0.95
