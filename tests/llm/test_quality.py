@@ -47,7 +47,7 @@ def test_trees_take_the_best_cuts():
 
 def test_pair_tables_learn_an_interaction():
     points = np.array(list(itertools.product(np.linspace(-1, 1, 20), repeat=2)))
-    labels = ((points[:, 0] > 0.25) ^ (points[:, 1] > -0.25)).astype(float)
+    labels = ((points[:, 0] > 0.25) ^ (points[:, 1] > -0.3)).astype(float)
     alone, paired = quality.fit(points, labels, pairs=0), quality.fit(points, labels, pairs=1)
     assert ((alone.score(points) > 0.5) == labels).mean() < 0.8
     assert ((paired.score(points) > 0.5) == labels).mean() > 0.95
