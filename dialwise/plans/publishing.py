@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig, as_text
 from dialwise.functions.columns import ntz, rtrim_spaces
@@ -33,12 +34,11 @@ from dialwise.sources.sinks import (
     current_days,
     day_key,
     is_committed,
+    publish_dates,
     publish_days,
+    published_dates,
+    read_dates,
     read_days,
-    read_partition,
-    replace_partition,
-    write_partitions,
-    written_dates,
 )
 from dialwise.sources.workspace import materialize
 
@@ -47,6 +47,10 @@ def _date_of(as_of) -> dt.date:
     return dt.datetime.fromisoformat(as_text(as_of)).date()
 
 
+def _schema(columns: str) -> T.StructType:
+    return T.StructType.fromDDL(columns)
+
+
 def curate_call_log(calls: DataFrame) -> DataFrame:
     """The call log with phones right-trimmed and a call_date partition column."""
     return calls.select(
@@ -70,25 +74,44 @@ def load_call_log(calls: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*CALL_COLUMNS, "call_date")
 
 
+SNAPSHOT_SCHEMA = (
+    "as_of_date date, as_of timestamp_ntz, client_id bigint, client_code string, phone string, phone_rank int, "
+    "is_best_phone int, phone_attempts bigint, phone_answered bigint, phone_right_party bigint, "
+    "phone_answer_rate double, phone_right_party_rate double, phone_first_call timestamp_ntz, "
+    "phone_last_call timestamp_ntz, phone_days_idle int, phone_recent_attempts bigint, phone_recent_answered bigint, "
+    "phone_campaigns bigint, phone_mailings bigint, phone_avg_talk_seconds bigint, client_attempts bigint, "
+    "client_answered bigint, client_right_party bigint, client_answer_rate double, client_days_idle int, "
+    "client_recent_attempts bigint, client_recent_answered bigint, client_phones bigint, phone_score double, "
+    "client_score double, final_score double, grade string"
+)
+QUEUE_SCHEMA = (
+    "as_of_date date, client_id bigint, queue_position bigint, phone string, client_code string, "
+    "final_score double, grade string"
+)
+
+
 def snapshot_scores(scores: DataFrame, as_of, target: str) -> DataFrame:
-    """Store one scoring run as the as_of_date partition of the snapshot table."""
-    replace_partition(with_as_of(scores, as_of), target, "as_of_date", _date_of(as_of))
+    """Store one scoring run as the current snapshot of its date."""
+    publish_dates(with_as_of(scores, as_of), target, "as_of_date", [_date_of(as_of)])
     return read_snapshot(scores.sparkSession, target, as_of)
 
 
 def read_snapshot(spark: SparkSession, target: str, as_of) -> DataFrame:
-    snap = read_partition(spark, target, "as_of_date", _date_of(as_of))
-    return snap.select("as_of_date", "as_of", *CONTACT_SCORE_COLUMNS)
+    """The snapshot of the date of ``as_of``; no rows when there is none."""
+    return read_dates(spark, target, "as_of_date", _schema(SNAPSHOT_SCHEMA), [_date_of(as_of)])
 
 
-QUEUE_EXPORT_COLUMNS = ["as_of_date", "client_id", "queue_position", "phone", "client_code", "final_score", "grade"]
+def export_queue(queue: DataFrame, as_of, target: str) -> DataFrame:
+    """Publish a dial queue for the dialler as the current one of the date of ``as_of``."""
+    day = _date_of(as_of)
+    columns = _schema(QUEUE_SCHEMA).fieldNames()
+    publish_dates(queue.withColumn("as_of_date", F.lit(day)).select(columns), target, "as_of_date", [day])
+    return read_queue(queue.sparkSession, target, as_of)
 
 
-def export_queue(queue: DataFrame, as_of, target: str) -> DataFrame:
-    """Write a dial queue into the dialler's folder for the date of ``as_of``."""
-    replace_partition(queue.select(QUEUE_EXPORT_COLUMNS[1:]), target, "as_of_date", _date_of(as_of))
-    spark = queue.sparkSession
-    return read_partition(spark, target, "as_of_date", _date_of(as_of)).select(*QUEUE_EXPORT_COLUMNS)
+def read_queue(spark: SparkSession, target: str, as_of) -> DataFrame:
+    """The published dial queue of the date of ``as_of``; no rows when there is none."""
+    return read_dates(spark, target, "as_of_date", _schema(QUEUE_SCHEMA), [_date_of(as_of)])
 
 
 def score_instants(
@@ -133,11 +156,11 @@ def backfill_snapshots(
     """One snapshot per day in [first_day, last_day]; days already written are skipped.
 
     Missing days are scored in chunks of ``days_per_job`` instants per Spark
-    job (each day on the calls up to its own instant) and written as their
-    own date partitions, so a stopped backfill resumes with the missing days.
+    job (each day on the calls up to its own instant) and published together,
+    so a stopped backfill resumes with the missing days.
     """
     spark = calls.sparkSession
-    done = written_dates(spark, target)
+    done = published_dates(spark, target)
     missing = []
     day = first_day
     while day <= last_day:
@@ -145,13 +168,11 @@ def backfill_snapshots(
             missing.append(day)
         day += dt.timedelta(days=1)
     for i in range(0, len(missing), days_per_job):
-        chunk = [f"{d.isoformat()} {time_of_day}" for d in missing[i : i + days_per_job]]
-        write_partitions(score_instants(calls, outcome_flags, clients, chunk, cfg), target, "as_of_date")
-    return (
-        spark.read.parquet(target)
-        .where((F.col("as_of_date") >= F.lit(first_day)) & (F.col("as_of_date") <= F.lit(last_day)))
-        .select("as_of_date", "as_of", *CONTACT_SCORE_COLUMNS)
-    )
+        chunk = missing[i : i + days_per_job]
+        instants = [f"{d.isoformat()} {time_of_day}" for d in chunk]
+        publish_dates(score_instants(calls, outcome_flags, clients, instants, cfg), target, "as_of_date", chunk)
+    wanted = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    return read_dates(spark, target, "as_of_date", _schema(SNAPSHOT_SCHEMA), wanted)
 
 
 def merge_export(calls: DataFrame, export: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -291,14 +312,14 @@ def daily_run(
     merge_into_log(spark, paths["call_log"], f"v{tag}", calls, winning_lines(export_calls(validated)), cfg)
     log = read_call_log(spark, paths["call_log"])
     # 3. Score and snapshot.
-    if day not in written_dates(spark, paths["snapshots"]):
+    if day not in published_dates(spark, paths["snapshots"]):
         scores = contact_scores(log, outcome_flags, clients, as_of, cfg)
         snapshot_scores(scores, as_of, paths["snapshots"])
     snapshot = read_snapshot(spark, paths["snapshots"], as_of)
     # 4. Publish the queues from the snapshot, so they agree with it.
     scores = snapshot.drop("as_of_date", "as_of")
-    if day not in written_dates(spark, paths["best_phones"]):
+    if day not in published_dates(spark, paths["best_phones"]):
         export_queue(queues.best_phones(scores, cfg), as_of, paths["best_phones"])
-    if day not in written_dates(spark, paths["priority_queue"]):
+    if day not in published_dates(spark, paths["priority_queue"]):
         export_queue(queues.priority_queue(scores, grades, cfg), as_of, paths["priority_queue"])
     return snapshot

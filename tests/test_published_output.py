@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dialwise.operators import metrics, rates
@@ -10,6 +11,7 @@ from dialwise.config import DEFAULT_CONFIG
 from dialwise.plans import jobs, publishing
 from dialwise.operators.queues import priority_queue
 from dialwise.sources.tables import Tables
+from tests.compare import normalised_rows
 
 
 def test_empty_queue_replaces_its_date_only(spark, sf0001, tmp_path):
@@ -21,10 +23,35 @@ def test_empty_queue_replaces_its_date_only(spark, sf0001, tmp_path):
     assert rows == queue.count() > 0
     publishing.export_queue(queue, "2026-04-20", target)
     assert publishing.export_queue(nothing, "2026-04-20", target).count() == 0
-    left = spark.read.parquet(target)
+    assert publishing.read_queue(spark, target, "2026-04-20").isEmpty()
+    left = publishing.read_queue(spark, target, "2026-04-21")
     assert [tuple(r) for r in left.groupBy("as_of_date").count().collect()] == [(dt.date(2026, 4, 21), rows)]
 
 
+def test_failed_rerun_keeps_the_published_rows(spark, sf0001, tmp_path):
+    target = str(tmp_path / "queue")
+    queue = priority_queue(jobs.contact_scores(spark, sf0001))
+    before = normalised_rows(publishing.export_queue(queue, "2026-04-21", target))
+    position = F.col("queue_position")
+    failing = queue.withColumn("queue_position", F.when(position < 3, position).otherwise(F.raise_error(F.lit("stop")).cast("bigint")))
+    with pytest.raises(Exception, match="stop"):
+        publishing.export_queue(failing, "2026-04-21", target)
+    assert normalised_rows(publishing.read_queue(spark, target, "2026-04-21")) == before != []
+
+
+def test_half_written_days_are_scored_again(spark, sf0001, tmp_path):
+    target = str(tmp_path / "snapshots")
+    first, last = dt.date(2026, 4, 20), dt.date(2026, 4, 21)
+    # Made-up remains of a backfill that stopped before it committed its first day.
+    scores = jobs.contact_scores(spark, sf0001, "2026-04-20 12:00:00")
+    publishing.with_as_of(scores, "2026-04-20 12:00:00").limit(3).write.partitionBy("as_of_date").parquet(f"{target}/run=stopped")
+    rows = jobs.score_backfill(spark, sf0001, first, last, target=target)
+    assert {r[0]: r[1] for r in rows.groupBy("as_of_date").count().collect()}[first] == scores.count() > 3
+    runs = len(os.listdir(target))
+    jobs.score_backfill(spark, sf0001, first, last, target=target)
+    assert len(os.listdir(target)) == runs
+
+
 def test_same_export_twice_is_one_version(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     root = str(tmp_path / "log")
