@@ -19,14 +19,18 @@ from dialwise.functions.columns import ntz
 from dialwise.operators import (
     alternatives,
     bands,
+    certainty,
     channels,
     experiments,
+    exploration,
     graph,
     kpis,
     learning,
+    overlap,
     queues,
     rates,
     step_history,
+    trends,
 )
 from dialwise.operators import quality as _quality
 from dialwise.operators.export import validation_summary
@@ -601,3 +605,49 @@ def extended_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
     from dialwise.operators.extended import EXTENDED_COLUMNS, with_extended_scores
 
     return with_extended_scores(scored_pairs(spark, tables_dir, as_of)).select(EXTENDED_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# What the history proves: trends, waits, probabilities and intervals
+# --------------------------------------------------------------------------
+
+
+def campaign_answer_drops(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Campaigns whose answer rate fell and stayed low, and the last day before the fall."""
+    return trends.campaign_answer_drops(scoped_calls(spark, tables_dir, as_of))
+
+
+def time_to_next_answer(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long numbers take to answer again after an answered call."""
+    return trends.time_to_next_answer(labelled_calls(spark, tables_dir, as_of), as_of)
+
+
+def campaign_overlap(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clients that every two campaigns call, and those called by both."""
+    return overlap.campaign_overlap(scoped_calls(spark, tables_dir, as_of))
+
+
+def exploration_ranking(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = 1) -> DataFrame:
+    """Each client's phones by a chance draw that gives rarely dialled numbers a turn."""
+    return exploration.exploration_ranking(scored_pairs(spark, tables_dir, as_of), seed)
+
+
+def _days_before(as_of, days: int) -> dt.datetime:
+    return dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+
+
+def answer_probabilities(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
+    """Every pair's probability of an answer, learned from the last ``lookback_days`` of calls."""
+    t = Tables(spark, tables_dir)
+    past = _days_before(as_of, lookback_days)
+    outcomes = kpis.later_outcomes(_later(t, past, lookback_days), t.outcome_flags())
+    return certainty.answer_probabilities(
+        scored_pairs(spark, tables_dir, as_of), scored_pairs(spark, tables_dir, past), outcomes
+    )
+
+
+def kpi_intervals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """The manual's KPIs with the interval that chance leaves them, and whether their targets are met."""
+    t = Tables(spark, tables_dir)
+    ranked = rank_phones(scored_pairs(spark, tables_dir, as_of))
+    return certainty.kpi_intervals(certainty.pair_outcomes(t.calls(), t.outcome_flags(), ranked, as_of, days))
