@@ -9,9 +9,14 @@ counts, and the state stays bounded by the number of pairs or clock hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialwise.functions.columns import clock_micros, rtrim_spaces
 from dialwise.sources.schemas import CALLS_SCHEMA
@@ -54,7 +59,7 @@ def pair_totals_update(stream: DataFrame) -> DataFrame:
 def start_pair_totals(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Publish the updated pairs of every batch to the changelog at ``output_dir``."""
     builder = pair_totals_update(stream).writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch: write_epoch(batch, epoch, output_dir)
+        lambda batch, epoch: write_epoch(batch, epoch, output_dir, PAIR_KEYS)
     )
     return _run(builder, checkpoint_dir, available_now)
 
@@ -85,7 +90,7 @@ def hourly_counts_update(stream: DataFrame) -> DataFrame:
 
 def start_hourly_counts(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     builder = hourly_counts_update(stream).writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch: write_epoch(batch, epoch, output_dir)
+        lambda batch, epoch: write_epoch(batch, epoch, output_dir, ["window_start"])
     )
     return _run(builder, checkpoint_dir, available_now)
 
@@ -97,107 +102,69 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 # -- fatigue alerts ------------------------------------------------------------
 
 DAY_MICROS = 86_400_000_000
+_ALERT_COLUMNS = "client_id bigint, phone string, alert_micros bigint, attempts_in_window bigint"
+_ALERT_STATE = "times array<bigint>, alert_micros bigint, attempts_in_window bigint"
 
 
-def earliest_alerts(rows: DataFrame, threshold: int = 6, window_days: int = 30) -> DataFrame:
-    """Per pair, the earliest called_at t with at least ``threshold`` rows in [t - window, t].
-
-    Rows are split into buckets of ``window_days`` by call time; each row is
-    also copied into the next bucket as context, so counting the window of a
-    row only needs its own bucket.  A pair's rows are thus spread over many
-    tasks by time instead of sitting in one window partition.
-    """
-    span = window_days * DAY_MICROS
-    keyed = rows.select(*PAIR_KEYS, "called_at", clock_micros(F.col("called_at")).alias("_t"))
-    bucket = F.floor(F.col("_t") / F.lit(span))
-    own = keyed.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    context = keyed.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
-    w = (
-        Window.partitionBy(*PAIR_KEYS, "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-span, Window.currentRow)
-    )
-    counted = own.unionByName(context).withColumn("_count", F.count(F.lit(1)).over(w))
-    hits = counted.where(F.col("_own") & (F.col("_count") >= threshold))
-    first = F.min(F.struct(F.col("called_at"), F.col("_count"))).alias("_a")
-    return hits.groupBy(*PAIR_KEYS).agg(first).select(
-        *PAIR_KEYS, F.col("_a.called_at").alias("alert_at"), F.col("_a._count").alias("attempts_in_window")
-    )
+def first_full_window(times: np.ndarray, threshold: int, span: int) -> tuple[int, int] | None:
+    """Earliest of the sorted ``times`` with at least ``threshold`` of them in the ``span`` up to it, and how many."""
+    upto = np.searchsorted(times, times, "right")
+    inside = upto - np.searchsorted(times, times - span, "left")
+    full = np.flatnonzero(inside >= threshold)
+    return (int(times[full[0]]), int(inside[full[0]])) if len(full) else None
 
 
-def _alert_batch(batch: DataFrame, epoch: int, state_dir: str, threshold: int, window_days: int) -> None:
-    """Fold one batch into the alert state.
+def fatigue_updates(stream: DataFrame, threshold: int = 6, window_days: int = 30) -> DataFrame:
+    """New and moved alerts of every pair, from the pair's attempts kept as keyed state.
 
-    The state keeps, per pair, only rows at or before its current alert (a
-    later row can neither move the alert earlier nor change its count), and
-    before an alert at most ``threshold - 1`` rows fit in any window, so the
-    kept history of a pair does not grow with its volume.  Only pairs touched
-    by the batch are recomputed.
+    The state holds only attempts up to the pair's alert: a later one can
+    neither move the alert earlier nor change its count.  Before an alert fewer
+    than ``threshold`` attempts fit in any window, so a pair's state does not grow with its
+    volume, and a batch costs what its own pairs cost.  Late attempts of any age still count.
     """
-    spark = batch.sparkSession
-    history_path = f"{state_dir}/history"
-    alerts_path = f"{state_dir}/alerts"
-    prev_history = read_log(spark, history_path)
-    prev_alerts = read_log(spark, alerts_path)
-    new_rows = batch.where(F.col("client_id").isNotNull() & F.col("called_at").isNotNull()).select(
-        "client_id", rtrim_spaces("phone").alias("phone"), "called_at"
-    )
-    if prev_history is not None:
-        prev_history = prev_history.where(F.col(EPOCH_COL) < epoch).drop(EPOCH_COL)
-    if prev_alerts is not None:
-        current = latest_by_key(prev_alerts.where(F.col(EPOCH_COL) < epoch), PAIR_KEYS)
-        cond = (F.col("client_id") == F.col("_a_client")) & F.col("phone").eqNullSafe(F.col("_a_phone"))
-        renamed = current.select(
-            F.col("client_id").alias("_a_client"), F.col("phone").alias("_a_phone"), F.col("alert_at").alias("_a_at")
-        )
-        new_rows = (
-            new_rows.join(renamed, cond, "left")
-            .where(F.col("_a_at").isNull() | (F.col("called_at") <= F.col("_a_at")))
-            .select("client_id", "phone", "called_at")
-        )
-    touched = new_rows.select(*PAIR_KEYS).distinct()
-    if prev_history is not None:
-        cond = (F.col("client_id") == F.col("_t_client")) & F.col("phone").eqNullSafe(F.col("_t_phone"))
-        touched_r = touched.select(F.col("client_id").alias("_t_client"), F.col("phone").alias("_t_phone"))
-        old_rows = prev_history.join(touched_r, cond, "left_semi")
-        rows = old_rows.unionByName(new_rows)
-    else:
-        rows = new_rows
-    alerts = earliest_alerts(rows, threshold, window_days)
-    write_epoch(alerts, epoch, alerts_path)
-    # Keep only rows at or before the (possibly earlier) alert of each pair.
-    cond = (F.col("client_id") == F.col("_n_client")) & F.col("phone").eqNullSafe(F.col("_n_phone"))
-    bounds = alerts.select(
-        F.col("client_id").alias("_n_client"), F.col("phone").alias("_n_phone"), F.col("alert_at").alias("_n_at")
+    span = window_days * DAY_MICROS
+
+    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept, *before = state.get if state.exists else ([], None, None)
+        times = np.array(kept, np.int64)
+        for batch in batches:
+            times = np.sort(np.concatenate([times, batch["micros"].to_numpy(np.int64)]))
+            found = first_full_window(times, threshold, span)
+            if found:
+                times = times[times <= found[0]]
+        found = first_full_window(times, threshold, span) or (None, None)
+        state.update((times.tolist(), *found))
+        if list(found) != before:
+            yield pd.DataFrame({"client_id": [key[0]], "phone": [key[1]], "alert_micros": [found[0]], "attempts_in_window": [found[1]]})
+
+    timed = stream.where(F.col("client_id").isNotNull() & F.col("called_at").isNotNull()).select(
+        "client_id", rtrim_spaces("phone").alias("phone"), clock_micros(F.col("called_at")).alias("micros")
     )
-    kept = (
-        new_rows.join(bounds, cond, "left")
-        .where(F.col("_n_at").isNull() | (F.col("called_at") <= F.col("_n_at")))
-        .select("client_id", "phone", "called_at")
+    return timed.groupBy(*PAIR_KEYS).applyInPandasWithState(
+        fold, _ALERT_COLUMNS, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    write_epoch(kept, epoch, history_path)
-
-
-EPOCH_COL = "epoch"
 
 
 def start_fatigue_alerts(
     stream: DataFrame,
-    state_dir: str,
+    output_dir: str,
     checkpoint_dir: str,
     threshold: int = 6,
     window_days: int = 30,
     available_now: bool = True,
 ) -> StreamingQuery:
-    builder = stream.writeStream.foreachBatch(
-        lambda batch, epoch: _alert_batch(batch, epoch, state_dir, threshold, window_days)
+    """Publish the new and moved alerts of every batch to the changelog at ``output_dir``."""
+    builder = fatigue_updates(stream, threshold, window_days).writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: write_epoch(batch, epoch, output_dir, PAIR_KEYS)
     )
     return _run(builder, checkpoint_dir, available_now)
 
 
-def read_fatigue_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = read_log(spark, f"{state_dir}/alerts")
+def read_fatigue_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    log = read_log(spark, output_dir)
     if log is None:
         return spark.createDataFrame([], "client_id bigint, phone string, alert_at timestamp_ntz, attempts_in_window bigint")
     latest = latest_by_key(log, PAIR_KEYS)
-    return latest.select(*PAIR_KEYS, "alert_at", F.col("attempts_in_window").cast("bigint"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    alert_at = F.timestamp_add("MICROSECOND", F.col("alert_micros"), start)
+    return latest.select(*PAIR_KEYS, alert_at.alias("alert_at"), "attempts_in_window")

@@ -2,11 +2,10 @@
 
 Each batch of landed lines is validated; invalid lines go to a quarantine log
 and valid ones to a corrections log, both written per batch id so a replayed
-batch replaces its own output.  The merged call log is the stored log with
-every call id that has a correction replaced by its newest correction (by
-export time), so a correction exported later wins even when it lands first,
-and a file landed twice changes nothing.  The corrections log holds export
-volume, not the whole call log, so batches never rewrite the large table.
+batch replaces its own output.  The batch's call ids, each with its newest correction by
+export time, are then merged into the stored call log as one committed version that
+rewrites only the days they touch.  A correction exported later therefore wins even
+when it lands first, and a file landed twice changes nothing.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dialwise.operators.export import CALL_VALUE_COLUMNS, export_calls, quarantine, validate_export
-from dialwise.operators.joins import broadcast_checked
+from dialwise.operators.export import export_calls, quarantine, validate_export
+from dialwise.plans.publishing import merge_into_log, read_call_log
 from dialwise.sources.schemas import DIALER_EXPORT_SCHEMA
+from dialwise.sources.sinks import current_version
+from dialwise.sources.workspace import materialize
 from dialwise.streaming.changelog import latest_by_key, read_log, write_epoch
 
 
@@ -28,35 +29,37 @@ def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def _apply_batch(batch: DataFrame, epoch: int, state_dir: str) -> None:
-    validated = validate_export(batch)
+def _apply_batch(batch: DataFrame, epoch: int, calls: DataFrame, state_dir: str) -> None:
+    spark = batch.sparkSession
+    validated = materialize(validate_export(batch), "export_batch")
     write_epoch(quarantine(validated), epoch, f"{state_dir}/quarantine")
-    write_epoch(export_calls(validated), epoch, f"{state_dir}/corrections")
+    lines = export_calls(validated)
+    corrections = f"{state_dir}/corrections"
+    write_epoch(lines, epoch, corrections)
+    log = read_log(spark, corrections)
+    if log is None:
+        log = lines
+    touched = log.join(lines.select("call_id").distinct(), "call_id", "left_semi")
+    winners = latest_by_key(touched, ["call_id"], order=("exported_at", "source_file", "line_no"))
+    merge_into_log(spark, f"{state_dir}/call_log", f"batch-{epoch:010d}", calls, winners)
 
 
-def start_export_upsert(stream: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(lambda batch, epoch: _apply_batch(batch, epoch, state_dir)).option(
+def start_export_upsert(
+    stream: DataFrame, calls: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge every batch of export lines into the call log under ``state_dir``, which starts as ``calls``."""
+    writer = stream.writeStream.foreachBatch(lambda batch, epoch: _apply_batch(batch, epoch, calls, state_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_corrections(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    log = read_log(spark, f"{state_dir}/corrections")
-    if log is None:
-        return None
-    return latest_by_key(log, ["call_id"], order=("exported_at", "source_file", "line_no"))
-
-
-def merged_call_log(calls: DataFrame, state_dir: str, broadcast_max_rows: int = 2_000_000) -> DataFrame:
-    """The call log with the newest correction of every corrected call id applied."""
-    corrections = current_corrections(calls.sparkSession, state_dir)
-    if corrections is None:
-        return calls
-    ids = broadcast_checked(corrections.select("call_id"), broadcast_max_rows)
-    kept = calls.join(ids, "call_id", "left_anti")
-    return kept.unionByName(corrections.select("call_id", *CALL_VALUE_COLUMNS))
+def merged_call_log(calls: DataFrame, state_dir: str) -> DataFrame:
+    """The call log with all batches merged in; ``calls`` itself before the first one."""
+    root = f"{state_dir}/call_log"
+    spark = calls.sparkSession
+    return calls if current_version(spark, root) is None else read_call_log(spark, root)
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
