@@ -19,6 +19,7 @@ from dialwise.functions.columns import ntz
 from dialwise.operators import (
     alternatives,
     bands,
+    call_hours,
     certainty,
     channels,
     experiments,
@@ -651,3 +652,27 @@ def kpi_intervals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, day
     t = Tables(spark, tables_dir)
     ranked = rank_phones(scored_pairs(spark, tables_dir, as_of))
     return certainty.kpi_intervals(certainty.pair_outcomes(t.calls(), t.outcome_flags(), ranked, as_of, days))
+
+
+def hourly_call_plan(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours=call_hours.HOURS, seats: int | None = None,
+    m: float = 10.0, target: str | None = None,
+) -> DataFrame:
+    """Every client's best phone with the hour to call it, written with one folder per hour."""
+    scores = contact_scores(spark, tables_dir, as_of)
+    chances = call_hours.hourly_chances(scores, scoped_calls(spark, tables_dir, as_of), hours, m)
+    best = queues.best_phone_rows(scores).select("client_id", "client_code", "phone")
+    plan = best.join(call_hours.assign_hours(chances, hours, seats), "client_id", "left")
+    folder = target or new_run_dir(spark, "hourly_plan")
+    plan.write.mode("errorifexists").partitionBy("call_hour").parquet(folder)
+    columns = ["client_id", "client_code", "phone", "call_hour", "answer_chance"]
+    return spark.read.schema(plan.schema).parquet(folder).select(columns)
+
+
+def weight_release(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Refitted score weights, released only if they rank the newest calls better."""
+    from dialwise.plans.releases import release_weights
+
+    t = Tables(spark, tables_dir)
+    release = release_weights(t.calls(), t.outcome_flags(), as_of, target or new_run_dir(spark, "weights"))
+    return release.drop("as_of_date", "as_of")
