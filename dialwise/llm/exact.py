@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialwise.operators.joins import broadcast_checked
@@ -48,13 +48,21 @@ def _moved(run: Column, target: Column, k: int, radix: int) -> Column:
 
 
 def _merged(entries: DataFrame, keep_largest: bool) -> DataFrame:
-    """Each run sorted by digest and merged: the surviving id and the number of rows."""
-    survivor = F.max("keep_id") if keep_largest else F.min("keep_id")
+    """Each run sorted by digest and merged: the surviving id and the number of rows.
+
+    A run receives at most one entry per digest from each of the runs it
+    exchanges with.  Equal digests stand next to each other in its order; the
+    first of them takes over what the others bring.
+    """
+    ids = F.col("keep_id")
+    order = ids.desc_nulls_last() if keep_largest else ids.asc_nulls_last()
+    equal = Window.partitionBy("run", *_ENTRY)
     return (
         entries.repartition("run")
-        .sortWithinPartitions("run", *_ENTRY)
-        .groupBy("run", *_ENTRY)
-        .agg(survivor.alias("keep_id"), F.sum("n").alias("n"))
+        .withColumn("place", F.row_number().over(equal.orderBy(order)))
+        .withColumn("n", F.sum("n").over(equal))
+        .where("place = 1")
+        .drop("place")
     )
 
 
@@ -121,14 +129,15 @@ def keep_marked(docs: DataFrame, rows: DataFrame, id_col: str = "doc_id", text_c
         marks.where("kept").groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key),
         "repeated_rows",
     )
-    marked = docs.withColumn("_digest", text_digest(F.col(text_col)))
-    same = F.col(id_col).eqNullSafe(F.col("_marked_id")) & (F.col("_digest") == F.col("_marked_digest"))
+    # The row travels as one value, so its column names cannot clash with the marks'.
+    marked = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("_digest"))
+    same = F.col("_id").eqNullSafe(F.col("_marked_id")) & (F.col("_digest") == F.col("_marked_digest"))
     left = marked.join(broadcast_checked(dropped, MAX_BROADCAST_ROWS), same, "left_anti")
     if not repeated.isEmpty():
         repeated = broadcast_checked(repeated, MAX_BROADCAST_ROWS)
-        once = left.join(repeated, same, "left_semi").dropDuplicates([id_col, "_digest"])
+        once = left.join(repeated, same, "left_semi").dropDuplicates(["_id", "_digest"])
         left = left.join(repeated, same, "left_anti").unionByName(once)
-    return left.drop("_digest")
+    return left.select("_row.*")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

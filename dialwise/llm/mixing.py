@@ -118,7 +118,7 @@ def mix_sources(
     most_epochs: float = MOST_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """(id, size, source_size, target, copies, taken) for every row of ``docs``.
+    """(id, size, source_size, target, copies, taken, text_hash) for every row of ``docs``.
 
     ``copies`` is how often the mix reads the document and ``taken`` is
     ``copies * size``.  Documents are taken whole: the one that crosses the
@@ -131,6 +131,7 @@ def mix_sources(
     keyed = materialize(
         docs.select(
             F.col(id_col).alias("id"),
+            F.xxhash64(text).alias("text_hash"),
             F.col(source_col).alias("source"),
             word_count(text).alias("size"),
             (-F.log(uniform_draw(F.col(id_col), F.lit(seed))) / (letter_share(text) if quality is None else quality)).alias(
@@ -153,16 +154,22 @@ def mix_sources(
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).cast("bigint").alias("taken"),
+        "text_hash",
     )
 
 
-def repeat_documents(docs: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` as often as ``copies`` (id, copies) says, none for 0 copies.
+def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row of ``docs`` as often as its ``copies`` in ``mix`` says, none for 0 copies.
 
-    Only rows that are not taken exactly once travel in the join, so the texts
+    A row is known by its id and text; rows that agree in both are taken equally
+    often.  Only rows that are not taken exactly once travel in the join, so the texts
     stay in place while those are few enough to broadcast.
     """
-    other = materialize(copies.where(F.col("copies") != 1).distinct(), "mix_copies")
-    joined = docs.join(broadcast_checked(other, MAX_BROADCAST_IDS), id_col, "left")
-    times = F.coalesce(F.col("copies"), F.lit(1))
-    return joined.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), times))).drop("_turn", "copies")
+    copies = mix.groupBy(F.col(id_col).alias("_mixed_id"), F.col("text_hash").alias("_mixed_hash")).agg(F.max("copies").alias("_copies"))
+    other = materialize(copies.where(F.col("_copies") != 1), "mix_copies")
+    # The row travels as one value, so its column names cannot clash with those of the mix.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"))
+    same = F.col("_id").eqNullSafe(F.col("_mixed_id")) & (F.col("_hash") == F.col("_mixed_hash"))
+    joined = rows.join(broadcast_checked(other, MAX_BROADCAST_IDS), same, "left")
+    times = F.coalesce(F.col("_copies"), F.lit(1))
+    return joined.select("_row", F.explode(F.array_repeat(F.lit(0), times))).select("_row.*")

@@ -15,8 +15,6 @@ from dialwise.llm import bpe, exact, language, mixing, passages, quality, shardi
 from dialwise.sources.workspace import new_run_dir
 
 SHARDS = 8
-# Sets whose lengths alone keep the likeness below this are not compared.
-LEAST_LIKENESS = 0.1
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "word_bpe_49k.json"
 HELD_OUT_REMAINDER = 2
@@ -47,7 +45,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and how well it survives an edit of half the text."""
-    return spotsigs.compare_with_edits(_table(spark, tables_dir, "documents"), LEAST_LIKENESS)
+    return spotsigs.compare_with_edits(_table(spark, tables_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,13 +90,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded_digests(_table(spark, tables_dir, "documents"))
 
 
-def encoded_digests(docs: DataFrame) -> DataFrame:
-    """``encoded_documents`` for any table of documents."""
+def encoded_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """``encoded_documents`` for any table of documents, with ``more`` columns of the encoder."""
     return bpe.encode_documents(docs, _tokenizer_file(RANK_FILE)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 

@@ -84,17 +84,18 @@ def length_partition(signatures: Column, least: float) -> Column:
     return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double")) / F.lit(-math.log(least))).cast("int")
 
 
-def pruned_jaccard(a: Column, b: Column, least: float) -> Column:
+def pruned_jaccard(a: Column, b: Column, least: float = 0.0) -> Column:
     """Jaccard likeness of two sets; 0 without comparing them when their lengths keep it under ``least``.
 
-    Two empty sets are alike (1).
+    With the default only an empty and a non-empty set are not compared.  Two
+    empty sets are alike (1).
     """
-    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1
+    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1 if least else F.lit(False)
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     shared = F.size(F.array_intersect(a, b))
     return (
         F.when(longer == 0, F.lit(1.0))
-        .when(apart | (shorter < longer * F.lit(least)), F.lit(0.0))
+        .when(apart | (shorter == 0) | (shorter < longer * F.lit(least)), F.lit(0.0))
         .otherwise(shared / (F.size(a) + F.size(b) - shared))
         .cast("double")
     )
@@ -108,6 +109,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     brings neighbours together.  Rows without an id come last.
     """
     spark = docs.sparkSession
+    docs = docs.select(id_col, text_col)
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(
         F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 20 * ranges).alias("cuts")
@@ -135,13 +137,14 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def compare_with_edits(
-    docs: DataFrame, least: float, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length_ratio: float = 0.1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Fingerprints of every text, of its edited text and their likeness.
+    """Fingerprints of every text, of its edited text and their exact likeness.
 
     The edited text has the second half of its characters replaced by the
     beginning of the next text (see ``with_next_text``).  A null text counts as
-    empty.
+    empty, repeated rows are rows of their own, and other columns are ignored.
+    Sets whose ``length_partition`` differs by two or more are less alike than ``length_ratio``.
     """
     pairs = with_next_text(docs, id_col, text_col).select(
         id_col,
@@ -161,7 +164,7 @@ def compare_with_edits(
         F.sha2("edited_text", 256).alias("edited_sha256"),
         fingerprint_text(F.col("own")).alias("fingerprint"),
         fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
-        pruned_jaccard(F.col("own"), F.col("edited"), least).alias("near_edited"),
-        pruned_jaccard(F.col("own"), F.col("next"), least).alias("near_next"),
-        length_partition(F.col("own"), least).alias("length_partition"),
+        pruned_jaccard(F.col("own"), F.col("edited")).alias("near_edited"),
+        pruned_jaccard(F.col("own"), F.col("next")).alias("near_next"),
+        length_partition(F.col("own"), length_ratio).alias("length_partition"),
     )

@@ -68,7 +68,7 @@ def test_archives_reject_records_inside_payloads(spark, tmp_path):
 
 def test_next_texts_and_edits(docs_of):
     texts = [f"The house number {i} is on the hill of the old town {i}." for i in range(50)] + [None, "", "the"]
-    rows = {r.doc_id: r for r in spotsigs.compare_with_edits(docs_of(texts), 0.1).collect()}
+    rows = {r.doc_id: r for r in spotsigs.compare_with_edits(docs_of(texts).withColumn("range", F.lit(1))).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         text, following = text or "", texts[i - 1] or ""
@@ -79,7 +79,7 @@ def test_next_texts_and_edits(docs_of):
         assert (rows[i].fingerprint == rows[i].edited_fingerprint) <= (rows[i].near_edited == 1)
         own = {rows[i].fingerprint[k : k + 8] for k in range(0, len(rows[i].fingerprint), 8)}
         other = {rows[i].edited_fingerprint[k : k + 8] for k in range(0, len(rows[i].edited_fingerprint), 8)}
-        if own and other and min(len(own), len(other)) * 2 > max(len(own), len(other)):
+        if own and other:
             assert rows[i].near_edited == pytest.approx(len(own & other) / len(own | other))
 
 
