@@ -61,8 +61,12 @@ def fit_weights(rows: DataFrame, max_iter: int = 1000, tol: float = 1e-12) -> Da
     """Unregularised logistic regression with intercept; one row per coefficient.
 
     ``normalised_weight`` divides each feature weight by the sum of absolute
-    feature weights, comparable with the hand-set point weights.
+    feature weights, comparable with the hand-set point weights.  Without rows
+    every weight is null.
     """
+    if rows.isEmpty():
+        nothing = [(name, None, None) for name in ["intercept", *CALIBRATION_FEATURES]]
+        return rows.sparkSession.createDataFrame(nothing, "feature string, weight double, normalised_weight double")
     data = VectorAssembler(inputCols=CALIBRATION_FEATURES, outputCol="features").transform(rows)
     model = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,

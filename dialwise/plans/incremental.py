@@ -4,9 +4,9 @@ State: one row per (client, phone, clock hour, whether the call fell exactly
 on the hour, process type) with mergeable partial aggregates - counts, first
 and last call, talk sums and the sets of campaigns and mailings.  Merging two
 states is a union followed by a grouping, so late-filed calls simply land in
-their own hour.  Reading the metrics at an instant on a whole hour selects
-hours (and the on-the-hour calls of the boundary hour) and rolls them up; it
-gives exactly the metrics recomputed from the raw calls.  Right-party counts
+their own hour.  Reading the metrics at an instant selects hours (and the on-the-hour
+calls of the boundary hour) and rolls them up; the few hours that a bound cuts in
+two are read from the call log, so the result is exactly that of the raw calls.  Right-party counts
 are derived at read time from the current outcome configuration.
 
 The state is laid out by the day of its hour.  A batch merges and rewrites
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,28 +133,45 @@ def read_state(spark: SparkSession, root: str, first_day=None, last_day=None) ->
     return read_days(spark, root, manifest, state_schema(spark), days)
 
 
-def _check_on_hour(instant) -> None:
-    t = dt.datetime.fromisoformat(as_text(instant))
-    if t.minute or t.second or t.microsecond:
-        raise ValueError(f"{instant} is not on a whole hour; the incremental state resolves whole hours")
+def _cut_hours(instants: Iterable[str]) -> list[dt.datetime]:
+    """The clock hours that one of ``instants`` falls inside of."""
+    times = [dt.datetime.fromisoformat(i) for i in instants]
+    hours = {t.replace(minute=0, second=0, microsecond=0) for t in times}
+    return sorted(hours - set(times))
 
 
 def metrics_at(
-    state: DataFrame, outcome_flags: DataFrame, as_of, since=None, cfg: ScoreConfig = DEFAULT_CONFIG
+    state: DataFrame,
+    outcome_flags: DataFrame,
+    as_of,
+    since=None,
+    cfg: ScoreConfig = DEFAULT_CONFIG,
+    calls: DataFrame | None = None,
 ) -> DataFrame:
-    """The thirteen pair metrics at ``as_of`` over calls since ``since``, from the state."""
+    """The thirteen pair metrics at ``as_of`` over calls since ``since``, from the state.
+
+    The state knows whole hours.  Hours that ``as_of``, ``since`` or the start of the
+    trailing window cut in two (three at most) are read from ``calls``, the applied call log.
+    """
     since = cfg.since if since is None else since
-    _check_on_hour(as_of)
-    _check_on_hour(since)
-    if cfg.window_days * 24 != int(cfg.window_days * 24):
-        raise ValueError("window must be whole hours")
-    now = ntz(as_of)
-    start = ntz(since)
+    now, start = ntz(as_of), ntz(since)
+    opened = window_start(now, cfg.window_days)
+    opened_at = dt.datetime.fromisoformat(as_text(as_of)) - dt.timedelta(days=cfg.window_days)
+    cut = _cut_hours([as_text(as_of), as_text(since), str(opened_at)])
+    if cut and calls is None:
+        raise ValueError(f"{as_of} and {since} cut hours in two; pass the call log to read those from")
     hour = F.col("hour_start")
     in_scope = (hour >= start) & ((hour < now) | ((hour == now) & F.col("on_the_hour")))
-    recent = hour >= window_start(now, cfg.window_days)
+    whole = ~hour.isin([ntz(h) for h in cut]) if cut else F.lit(True)
+    state = state.where(in_scope & whole).withColumn("recent", hour >= opened)
+    for h in cut:
+        t = F.col("called_at")
+        inside = calls.where((t >= ntz(h)) & (t < ntz(h + dt.timedelta(hours=1))) & (t >= start) & (t <= now))
+        for recent, side in ((True, t >= opened), (False, t < opened)):
+            state = state.unionByName(partial_state(inside.where(side)).withColumn("recent", F.lit(recent)))
+    recent = F.col("recent")
     flagged = F.broadcast(right_party_types(outcome_flags, cfg).withColumn("_rp", F.lit(True)))
-    rows = state.where(in_scope).join(flagged, "outcome_id", "left")
+    rows = state.join(flagged, "outcome_id", "left")
     agg = rows.groupBy("client_id", "phone").agg(
         F.sum("attempts").alias("phone_attempts"),
         F.sum("answered").alias("phone_answered"),

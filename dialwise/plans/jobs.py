@@ -223,12 +223,11 @@ def grade_distribution(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def directory_misses(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    pairs = scored_pairs(spark, tables_dir, as_of)
-    missing = pairs.join(t.clients().select("client_id"), "client_id", "left_anti")
-    return missing.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.max("client_attempts").alias("client_attempts")
+    # One row per client, so a client with very many numbers costs one row in the join.
+    clients = client_metrics(spark, tables_dir, as_of).select(
+        "client_id", F.col("client_phones").alias("pairs"), "client_attempts"
     )
+    return clients.join(Tables(spark, tables_dir).clients().select("client_id"), "client_id", "left_anti")
 
 
 # --------------------------------------------------------------------------
@@ -561,6 +560,8 @@ def _hit_model(spark: SparkSession, tables_dir: str, as_of, lookback_days: int):
 def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
     """Boosted trees trained on scores ``lookback_days`` before ``as_of``, applied at ``as_of``.
 
+    Without past calls to learn from, the probability is null.
+
     Both scorings run together in one keyed job; the training labels come
     from calls after the training instant up to ``as_of``, so nothing after
     ``as_of`` is read.
@@ -569,8 +570,10 @@ def learned_hit_probability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     train_at = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)
     train_scored, scored = _two_runs(spark, tables_dir, train_at, as_of)
     outcomes = kpis.later_outcomes(_later(t, train_at, lookback_days), t.outcome_flags())
-    model = learning.fit_hit_model(learning.hit_training_rows(train_scored, outcomes))
-    return learning.predict_hits(model, scored)
+    training = learning.hit_training_rows(train_scored, outcomes)
+    if training.isEmpty():
+        return scored.select("client_id", "phone", F.lit(None).cast("double").alias("hit_probability"))
+    return learning.predict_hits(learning.fit_hit_model(training), scored)
 
 
 def shared_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -595,10 +598,12 @@ def incremental_phone_metrics(
     # a bounded sketch is used rather than an exact quantile.
     bounds = calls.approxQuantile("call_id", [i / batches for i in range(1, batches)], 0.001)
     top = calls.agg(F.max("call_id")).first()[0]
+    if top is None:
+        return incremental.metrics_at(incremental.partial_state(calls), t.outcome_flags(), as_of, calls=calls)
     for upto in sorted({int(b) for b in bounds}) + [int(top)]:
         incremental.apply_batch(calls, root, upto)
     state = incremental.read_state(spark, root, DEFAULT_CONFIG.since, as_of)
-    return incremental.metrics_at(state, t.outcome_flags(), as_of)
+    return incremental.metrics_at(state, t.outcome_flags(), as_of, calls=calls)
 
 
 def extended_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

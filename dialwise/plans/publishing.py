@@ -71,7 +71,7 @@ def load_call_log(calls: DataFrame, target: str) -> DataFrame:
     laid_out = curated.repartitionByRange("call_date", "call_id").sortWithinPartitions("call_date", "call_id")
     laid_out.write.mode("overwrite").partitionBy("call_date").parquet(target)
     spark = calls.sparkSession
-    return spark.read.parquet(target).select(*CALL_COLUMNS, "call_date")
+    return spark.read.schema(curated.schema).parquet(target).select(*CALL_COLUMNS, "call_date")
 
 
 SNAPSHOT_SCHEMA = (
