@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
