@@ -108,14 +108,17 @@ def test_passage_in_the_middle_of_lines_is_found(docs_of):
 
 def test_collisions_do_not_depend_on_batches():
     rng = np.random.default_rng(4)
-    rows = pd.DataFrame(rng.integers(0, (40, 50, 9), (90, 3)), columns=["key", "id", "start"])
+    rows = pd.DataFrame(rng.integers((1, 0, 0), (40, 50, 9), (90, 3)), columns=["key", "id", "start"])
     rows = rows.drop_duplicates().sort_values(list(rows.columns)).reset_index(drop=True)
     keys = rows.groupby("key")
     rows["first_id"], rows["first_start"] = keys["id"].transform("first"), keys["start"].transform("first")
-    shared = rows[keys["id"].transform("size") > 1].drop(columns="key")
-    for size in (1, 2, 7, 90):
-        parts = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
-        assert pd.concat(passages._collisions(parts)).values.tolist() == shared.values.tolist()
+    alone = keys["id"].transform("size") == 1
+    for common in ([], [3, int(rows["key"][alone].iloc[0])]):
+        rows["common"] = rows["key"].where(rows["key"].isin(common), 0)
+        shared = rows[~alone | (rows["common"] != 0)].drop(columns="key")
+        for size in (1, 2, 7, 90):
+            parts = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
+            assert pd.concat(passages._collisions(parts, common)).values.tolist() == shared.values.tolist()
 
 
 def test_edited_paragraph_is_found_by_similarity(docs_of):
@@ -166,7 +169,7 @@ def test_passage_repeated_within_a_text(docs_of):
     block = _words("block", 60)
     text = " ".join(block + _words("between", 50) + block)
     found = passages.repeated_passages(docs_of([text])).collect()
-    assert [tuple(r) for r in found] == [(0, 110, 60, 0, 0)]
+    assert [tuple(r) for r in found] == [(0, 110, 60, 0, 0, 0, 0)]
 
 
 def test_short_texts_are_compared_as_wholes(docs_of):
@@ -181,3 +184,56 @@ def test_long_insertion_in_a_repeated_text_stays(docs_of):
     texts = [shared, shared[:300] + inserted + shared[300:], _words("x", 50) + inserted + _words("y", 50)]
     found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
     assert sorted((r.doc_id, r.start_word, r.n_words) for r in found) == [(1, 0, 300), (1, 340, 300), (2, 50, 40)]
+
+
+def test_short_texts_inside_longer_ones_are_found(docs_of):
+    texts = []
+    for n in (25, 26, 27, 28, 29, 30):
+        short = _words(f"n{n}w", n)
+        texts += [short, _words(f"a{n}x", 50) + short + _words(f"b{n}x", 50)]
+        other = _words(f"m{n}w", n)
+        texts += [_words(f"c{n}x", 50) + other + _words(f"d{n}x", 50), other]
+    found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.keep_doc_id) for r in found) == [(i, i - 1) for i in range(1, len(texts), 2)]
+
+
+def test_recall_against_all_pairs_of_paragraphs(docs_of):
+    rng = random.Random(8)
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    texts, similar = [], set()
+    for case in range(80):
+        passage = _words(f"c{case}w", rng.randint(30, 120))
+        edited = list(passage)
+        for _ in range(rng.randint(0, 3)):
+            edited[rng.randrange(len(edited))] = f"edit{rng.getrandbits(40)}"
+        a, b = shingles(passage), shingles(edited)
+        if len(a & b) / len(a | b) >= passages.SIMILARITY:
+            similar.add(2 * case + 1)
+        texts += [_pasted(passage, 2 * case), _pasted(edited, 2 * case + 1)]
+    found = {r.doc_id for r in passages.repeated_passages(docs_of(texts)).collect()}
+    assert len(similar) > 40
+    assert len(found & similar) >= 0.95 * len(similar)
+
+
+def test_common_keys_are_spread_without_changing_the_result(docs_of, monkeypatch):
+    block = _words("notice", 40)
+    docs = docs_of([_pasted(block, i) for i in range(300)])
+    plain = sorted(passages.repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "SAMPLED_SHARE", 1.0)
+    assert passages._common_keys(docs.selectExpr("doc_id AS id", "text"))
+    assert sorted(passages.repeated_passages(docs).collect()) == plain
+    assert len(plain) == 299 and {(r.group_doc_id, r.group_start_word) for r in plain} == {(0, 40)}
+
+
+def test_passages_linked_by_others_form_one_group(docs_of):
+    first, second = _words("first", 50), _words("second", 50)
+    texts = [_words("a", 40) + first, first + second, second + _words("b", 40), _words("c", 90), _words("c", 90)]
+    found = passages.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.start_word, r.group_doc_id, r.group_start_word) for r in found) == [
+        (1, 0, 0, 40),
+        (2, 0, 1, 50),
+        (4, 0, 3, 0),
+    ]
