@@ -201,17 +201,19 @@ def _collisions(batches: Iterator[pd.DataFrame], common: list[int] | None = None
         yield pd.DataFrame(out, columns=["id", "start", "first_id", "first_start", "common"])
 
 
-def _colliding(keys: DataFrame, common: list[int], name: str) -> DataFrame:
-    """(id, start, first_id, first_start) of places that share a key, written as a table.
+def _colliding(keys: DataFrame, common: list[int]) -> DataFrame:
+    """Rows of ``_COLLISION`` for places that share a key.
 
     A key is read as a stream, never held as a group.  A common one is spread over
-    tasks, each of which finds the first place of its part; the smallest of these counts.
+    tasks, each of which finds the first place of its part.
     """
     part = F.when(F.col("key").isin(common), F.xxhash64("id", "start")) if common else F.lit(None).cast("bigint")
     dealt = keys.repartition("key", part).sortWithinPartitions("key", "id", "start")
-    found = materialize(dealt.mapInPandas(lambda rows: _collisions(rows, common), _COLLISION), name)
-    if not common:
-        return found.drop("common")
+    return dealt.mapInPandas(lambda rows: _collisions(rows, common), _COLLISION)
+
+
+def _with_first_of_all_parts(found: DataFrame) -> DataFrame:
+    """``found`` with the first place of each common key, of which there are few, in place of its parts' firsts."""
     firsts = found.where(F.col("common") != 0).groupBy("common").agg(F.min(F.struct("first_id", "first_start")).alias("f"))
     return found.join(F.broadcast(firsts), "common", "left").select(
         "id",
@@ -364,14 +366,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     common = _common_keys(texts)
-    places = _colliding(_keys(texts), common, "colliding_paragraphs").groupBy("id").agg(
-        F.collect_list("start").alias("places")
-    )
-    repeats = _colliding(_keys(texts.join(places, "id")), common, "repeated_places")
+    colliding = materialize(_colliding(_keys(texts), common).select("id", "start"), "colliding_paragraphs")
+    places = colliding.groupBy("id").agg(F.collect_list("start").alias("places"))
     is_first = (F.col("id") == F.col("first_id")) & (
         F.col("start") < F.col("first_start") + F.lit(RUN_SHINGLES + SHINGLE_WORDS - 1)
     )
-    repeats = repeats.where(~is_first).repartition("id").sortWithinPartitions("id", "start")
+    runs = _colliding(_keys(texts.join(places, "id")), common).where((F.col("common") != 0) | ~is_first)
+    repeats = _with_first_of_all_parts(materialize(runs, "repeated_places")).where(~is_first)
+    repeats = repeats.repartition("id").sortWithinPartitions("id", "start")
     found = repeats.mapInPandas(_passages, _PASSAGE)
     short = materialize(_short_copies(texts), "short_copies")
     found = materialize(found.join(short.select("id"), "id", "left_anti").unionByName(short), "repeated_passages")
