@@ -9,8 +9,9 @@ has overspent is dropped with everything below it.
 
 The top of the trie is walked as a table: a fingerprint goes to every pair of
 top nodes within the budget, and each such pair is one group that a task walks
-down to the leaves.  A task returns the links' spanning forest, never all pairs.
-The bits at the top are those that split the fingerprints most evenly.
+down to the leaves.  A pair of different nodes is searched only across the two,
+so each link is found once.  A task returns the links' spanning forest, never all
+pairs.  The bits at the top are those that split the fingerprints most evenly.
 """
 
 from __future__ import annotations
@@ -35,11 +36,13 @@ SEED = 42
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Fingerprints under one top node, on average; a task holds at most a pair of such nodes.
-NODE_FINGERPRINTS = 16_384
+NODE_FINGERPRINTS = 1 << 20
 MIN_TOP_BITS = 4
+# Deepest top that a crowded node can ask for.
+MAX_TOP_BITS = 24
 # Shingle hashes whose bits are counted at a time, and node pairs walked at a time.
 HASH_BLOCK = 65_536
-PAIR_BLOCK = 1 << 20
+PAIR_BLOCK = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = SEED) -> int:
@@ -73,18 +76,33 @@ def fingerprint_column(text: Column, shingle_words: int = 3) -> Column:
     return of_batches(text)
 
 
-def trie_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def with_bits_on_top(prints: np.ndarray, bits: list[int]) -> np.ndarray:
+    """``prints`` with the bits at positions ``bits`` swapped to the top; their distances stay the same."""
+    for to, b in zip(range(BITS - 1, -1, -1), sorted(bits, reverse=True)):
+        differ = ((prints >> np.uint64(to)) ^ (prints >> np.uint64(b))) & np.uint64(1)
+        prints = prints ^ ((differ << np.uint64(to)) | (differ << np.uint64(b))) if to != b else prints
+    return prints
+
+
+def trie_links(prints: np.ndarray, max_bits: int, across: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (a, b), a < b, of sorted distinct ``prints`` that differ in at most ``max_bits`` bits.
 
-    A trie node is a range of the sorted array.  Pairs of ranges are walked
-    depth first in blocks, so the memory needed is bounded by the block size
-    times the trie's depth.
+    With ``across``, the prints lie under two trie nodes of that depth, and only
+    pairs of one print from each are returned.  A trie node is a range of the
+    sorted array.  Pairs of ranges are walked depth first in blocks, so the memory
+    needed is bounded by the block size times the trie's depth.
     """
     n = len(prints)
     if n < 2:
         return
-    start = np.array([[0, n, 0, n, 0]], dtype=np.int64)
-    stack = [(BITS - 1, start)]
+    start = [0, n, 0, n, 0]
+    if across:
+        nodes = prints >> np.uint64(BITS - across)
+        first = int(np.searchsorted(nodes, nodes[0], side="right"))
+        start = [0, first, first, n, int(np.bitwise_count(nodes[0] ^ nodes[-1]))]
+        if first == n or start[-1] > max_bits:
+            return
+    stack = [(BITS - 1 - across, np.array([start], dtype=np.int64))]
     while stack:
         bit, pairs = stack.pop()
         if len(pairs) > PAIR_BLOCK:
@@ -150,18 +168,35 @@ def _top_bits(prints: DataFrame, wanted: int) -> list[int]:
     return sorted(range(BITS), key=lambda b: (abs(2 * (ones[f"b{b}"] or 0) - ones["n"]), b))[:wanted]
 
 
+def _top_of_trie(prints: DataFrame) -> tuple[list[int], Column]:
+    """Bit positions at the top of the trie, and each print's node there.
+
+    Bits are added until the largest node is not much larger than the average one may be.
+    """
+    count = prints.count()
+    top = max(MIN_TOP_BITS, math.ceil(math.log2(max(1, count) / NODE_FINGERPRINTS)))
+    while True:
+        bits = _top_bits(prints, top)
+        node = sum(
+            (F.shiftleft(F.shiftrightunsigned("print", b).bitwiseAND(F.lit(1)), i) for i, b in enumerate(bits)),
+            F.lit(0).cast("bigint"),
+        )
+        if count <= NODE_FINGERPRINTS or top >= MAX_TOP_BITS:
+            return bits, node
+        largest = prints.groupBy(node.alias("own")).count().agg(F.max("count")).first()[0]
+        if largest <= 4 * NODE_FINGERPRINTS:
+            return bits, node
+        top += 1
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (u, v), u > v, whose chains connect all fingerprints within ``max_bits`` bits.
 
     ``prints`` holds distinct fingerprints ``print`` with the node id ``node``
     that stands for them.  Its size decides only how deep the top is.
     """
-    top = max(MIN_TOP_BITS, math.ceil(math.log2(max(1, prints.count()) / NODE_FINGERPRINTS)))
-    bits = _top_bits(prints, top)
-    prefix = sum(
-        (F.shiftleft(F.shiftrightunsigned("print", b).bitwiseAND(F.lit(1)), i) for i, b in enumerate(bits)),
-        F.lit(0).cast("bigint"),
-    )
+    bits, prefix = _top_of_trie(prints)
+    top = len(bits)
     masks = [
         sum(1 << i for i in chosen) for k in range(max_bits + 1) for chosen in itertools.combinations(range(top), k)
     ]
@@ -173,16 +208,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         "print", "node", F.least("own", other).alias("low"), F.greatest("own", other).alias("high")
     )
 
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        values = group["print"].to_numpy().view(np.uint64)
+    def walk(nodes: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
+        values = with_bits_on_top(group["print"].to_numpy().view(np.uint64), bits)
         order = np.argsort(values)
-        values, nodes = values[order], group["node"].to_numpy()[order]
-        root = spanning_forest(len(values), trie_links(values, max_bits))
+        values, ids = values[order], group["node"].to_numpy()[order]
+        across = top if nodes[0] != nodes[1] else 0
+        root = spanning_forest(len(values), trie_links(values, max_bits, across))
         linked = root != np.arange(len(root))
-        a, b = nodes[linked], nodes[root[linked]]
+        a, b = ids[linked], ids[root[linked]]
         return pd.DataFrame({"u": np.maximum(a, b), "v": np.minimum(a, b)})
 
-    return pairs.groupBy("low", "high").applyInPandas(walk, "u bigint, v bigint").distinct()
+    return pairs.groupBy("low", "high").applyInPandas(walk, "u bigint, v bigint")
 
 
 def _marked_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:

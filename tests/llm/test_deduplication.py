@@ -92,6 +92,32 @@ def test_trie_finds_every_link():
         assert found == {(i, j) for i, j in zip(*np.nonzero(apart <= most)) if i < j}
 
 
+def test_links_across_two_nodes_are_found_once():
+    rng = np.random.default_rng(1)
+    centres = rng.integers(0, 2**63, 200, dtype=np.uint64)
+    prints = np.unique(np.concatenate([centres, *(centres ^ np.uint64(1 << int(b)) for b in rng.integers(0, 63, 6))]))
+    bits = [1, 7, 40, 62, 63]
+    moved = np.sort(simhash.with_bits_on_top(prints, bits))
+    apart = np.bitwise_count(moved[:, None] ^ moved[None, :])
+    assert sorted(apart.ravel()) == sorted(np.bitwise_count(prints[:, None] ^ prints[None, :]).ravel())
+    own = [sorted((int(p) >> b & 1 for b in bits)) for p in prints]
+    assert sorted(own) == sorted(sorted(int(p) >> b & 1 for b in range(59, 64)) for p in moved)
+    node = moved >> np.uint64(59)
+    links = []
+    for a in np.unique(node):
+        for b in np.unique(node[node >= a]):
+            places = np.flatnonzero((node == a) | (node == b))
+            for x, y in simhash.trie_links(moved[places], 2, 5 if a != b else 0):
+                links += zip(places[x].tolist(), places[y].tolist())
+    assert sorted(links) == [(i, j) for i, j in zip(*np.nonzero(apart <= 2)) if i < j]
+
+
+def test_crowded_nodes_are_split(docs_of, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_FINGERPRINTS", 8)
+    monkeypatch.setattr(simhash, "MAX_TOP_BITS", 7)
+    test_fingerprints_and_groups_equal_brute_force(docs_of)
+
+
 def test_passage_in_the_middle_of_lines_is_found(docs_of):
     rng = random.Random(5)
 
