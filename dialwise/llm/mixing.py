@@ -5,7 +5,9 @@ target exceeds its size is read in complete epochs first; only the fraction
 that remains is selected.  The selection follows Efraimidis and Spirakis: every
 document draws an exponential key, -ln(u) divided by its quality weight, the
 source's documents are sorted by that key, and documents are taken while the
-running total of their words stays within the budget.
+running total of their words stays within the budget.  The quality weight is the
+chance that a text is good, by a logistic model of a few measures that Spark
+computes; it is learned from labelled documents (see ``fit_quality``).
 
 The running totals come from a distributed sort on (source, key), so a source
 that holds a large share of all rows is spread over many tasks.
@@ -14,7 +16,10 @@ that holds a large share of all rows is spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_uppercase
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,16 +34,71 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MOST_EPOCHS = 2.0
 SEED = 17
+# Least quality weight, so that every document can be drawn.
+LEAST_QUALITY = 0.05
+# Bound on the labelled documents that the quality weight is learned from, picked by hash.
+LABELLED_DOCUMENTS = 8000
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def _per(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("double")
+
+
+def quality_measures(text: Column) -> list[Column]:
+    """What the quality weight looks at, each about 0 to 1; all 0 for a null or empty text.
+
+    The shares of letters and white space, of capitals A-Z, of sentence ends and
+    of distinct words, the mean length of words, and the text's length.
+    """
+    length, words = F.length(text), word_count(text)
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
+    capitals = length - F.length(F.translate(text, ascii_uppercase, ""))
+    ends = length - F.length(F.translate(text, ".!?", ""))
+    distinct = F.size(F.array_distinct(F.split(text, " ")))
+    return [
+        _per(letters, length),
+        _per(capitals, length),
+        F.least(F.lit(1.0), _per(ends, words)),
+        F.least(F.lit(1.0), _per(distinct, words)),
+        F.least(F.lit(1.0), _per(length, words) / F.lit(20.0)),
+        F.log1p(words) / F.lit(10.0),
+    ]
+
+
 def letter_share(text: Column) -> Column:
-    """Quality weight between 0.05 and 1: the share of characters that are letters or white space."""
-    kept = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(kept, F.length(text)), F.lit(0.05)).cast("double"))
+    """Quality weight for want of labels: the share of letters and white space, at least ``LEAST_QUALITY``."""
+    return F.greatest(F.lit(LEAST_QUALITY), quality_measures(text)[0])
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality") -> Column:
+    """Quality weight of ``text_col``: the chance that ``label_col`` is 1, at least ``LEAST_QUALITY``.
+
+    Learned from at most ``LABELLED_DOCUMENTS`` documents, in one order, so that
+    reruns agree.  A document labelled more than once is good only if every
+    label says so.  ``letter_share`` stands in when the labels do not tell good
+    from bad.
+    """
+    text = F.col(text_col)
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.min(label_col).cast("double").alias("label"))
+    # Broadcast: the sample has at most LABELLED_DOCUMENTS rows.
+    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
+    measured = docs.select("doc_id", F.array(*quality_measures(text)).alias("measures")).join(sample, "doc_id")
+    rows = materialize(measured.select("doc_id", "measures", "label"), "quality_measures")
+    if rows.select("label").distinct().count() < 2:
+        return letter_share(text)
+    in_order = rows.coalesce(1).sortWithinPartitions("doc_id", "measures", "label")
+    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.001).fit(
+        in_order.select(array_to_vector("measures").alias("features"), "label")
+    )
+    odds = F.lit(float(model.intercept))
+    for weight, measure in zip(model.coefficients, quality_measures(text)):
+        odds = odds + F.lit(float(weight)) * measure
+    return F.greatest(F.lit(LEAST_QUALITY), F.lit(1.0) / (F.lit(1.0) + F.exp(-odds)))
 
 
 def source_targets(
@@ -120,6 +180,7 @@ def mix_sources(
 ) -> DataFrame:
     """(id, size, source_size, target, copies, taken, text_hash) for every row of ``docs``.
 
+    ``quality`` is the weight of the draws, ``letter_share`` by default.
     ``copies`` is how often the mix reads the document and ``taken`` is
     ``copies * size``.  Documents are taken whole: the one that crosses the
     budget is taken when more than half of it fits, so a source misses its

@@ -65,8 +65,10 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix takes from every document."""
-    return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
+    """Words that the mix takes from every document, good ones more readily than bad ones."""
+    docs = _table(spark, tables_dir, "documents")
+    quality = mixing.fit_quality(docs, _table(spark, tables_dir, "labels"))
+    return mixing.mix_sources(docs, quality=quality).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
 

@@ -44,6 +44,24 @@ def test_mix_reaches_targets_in_whole_documents(docs_of):
         assert max(copies) - min(copies) <= 1 and max(copies) <= 2
 
 
+def test_good_documents_are_drawn_more_readily(docs_of, spark):
+    # Made-up texts: good ones are sentences, bad ones mostly symbols.
+    texts = [f"The old house number {i} is near the river." if i % 2 else f"## {i} $$ %% && {i} || == ++" for i in range(600)]
+    docs = docs_of([*texts, None, ""])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 300)] + [(1, None), (None, 1), (7, 7)], "doc_id bigint, quality int")
+    quality = mixing.fit_quality(docs, labels)
+    weights = {r.doc_id: r.w for r in docs.select("doc_id", quality.alias("w")).collect()}
+    assert all((weights[i] > 0.8) == bool(i % 2) for i in range(300, 600)) and weights[600] == weights[601] >= 0.05
+    rows = mixing.mix_sources(docs, quality=quality, total_share=0.4).collect()
+    taken = [sum(r.taken > 0 for r in rows if r.doc_id % 2 == good and r.doc_id < 600) for good in (0, 1)]
+    assert taken[1] > 3 * taken[0] > 0
+    assert sorted(map(tuple, rows)) == sorted(
+        map(tuple, mixing.mix_sources(docs, quality=mixing.fit_quality(docs, labels), total_share=0.4).collect())
+    )
+    alone = docs.select(mixing.fit_quality(docs, labels.where("quality = 1")).alias("w")).distinct()
+    assert {r.w for r in alone.collect()} == {r.w for r in docs.select(mixing.letter_share(F.col("text")).alias("w")).collect()}
+
+
 def test_archives_reject_records_inside_payloads(spark, tmp_path):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     # Made-up payloads, some of which hold whole records.
