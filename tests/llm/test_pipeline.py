@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dialwise.llm import bpe, mixing, queries
+from dialwise.sources.workspace import shared_dir
 
 WORDS = {"en": "the ship moves under quiet stones of river town", "de": "das schiff fährt unter stillen steinen der stadt"}
 
@@ -25,11 +26,29 @@ def made_up_documents(spark):
     return docs.withColumns({c: F.lit("mine") for c in clashing})
 
 
+def write_labels(spark, folder):
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(0, 160, 2)], "doc_id bigint, quality int")
+    labels.write.parquet(str(folder / "labels.parquet"))
+
+
+def test_a_run_keeps_one_table_a_stage(spark, tmp_path):
+    write_labels(spark, tmp_path)
+    made_up_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "dialwise")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.where("n_tokens > 0").count() > 100
+    stages = {name.replace(" ", "_") for name, _ in corpus_pipeline.STAGES[:-1]}
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert stages <= left <= stages | {"common_words"}
+
+
 def test_every_stage_keeps_the_columns_and_its_promise(spark, tmp_path):
     docs = made_up_documents(spark)
+    write_labels(spark, tmp_path)
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.columns == columns and {r[0] for r in docs.select("score").distinct().collect()} == {"mine"}
         kept[name] = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
@@ -39,7 +58,7 @@ def test_every_stage_keeps_the_columns_and_its_promise(spark, tmp_path):
     assert {i for i, _ in after_exact} & {0, 200} == {200}
     assert {t for _, t in kept["source mix"]} <= {t for _, t in kept["near duplicates"]}
 
-    last = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
     from tiktoken.load import load_tiktoken_bpe
 
@@ -48,10 +67,11 @@ def test_every_stage_keeps_the_columns_and_its_promise(spark, tmp_path):
     assert decoded == sorted(t for _, t in kept["source mix"])
 
 
-def test_stages_of_an_empty_table(spark):
+def test_stages_of_an_empty_table(spark, tmp_path):
+    write_labels(spark, tmp_path)
     docs = made_up_documents(spark).where("false")
     for name, stage in corpus_pipeline.STAGES:
-        assert stage(spark, docs, "").isEmpty(), name
+        assert stage(spark, docs, str(tmp_path)).isEmpty(), name
 
 
 def test_documents_are_repeated_by_id_and_text(spark):
