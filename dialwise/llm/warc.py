@@ -111,10 +111,12 @@ def reachable(candidates: DataFrame) -> DataFrame:
     """(file, at) of the candidates that chains from the start of each file reach.
 
     ``candidates`` has one row per (file, at) with its successor ``next``,
-    null when its header names none.  Every round doubles the distance that
-    ``next`` spans and marks what the marked rows point to.
+    null when its header names none.  One that does not lie further on, as a
+    damaged length can say, ends the chain.  Every round doubles the distance
+    that ``next`` spans and marks what the marked rows point to.
     """
-    current = materialize(candidates.select("file", "at", "next", (F.col("at") == 0).alias("reached")), "chain")
+    onward = F.when(F.col("next") > F.col("at"), F.col("next")).alias("next")
+    current = materialize(candidates.select("file", "at", onward, (F.col("at") == 0).alias("reached")), "chain")
     while True:
         marked = (
             current.where(F.col("reached") & F.col("next").isNotNull())

@@ -84,6 +84,13 @@ def test_archives_reject_records_inside_payloads(spark, tmp_path):
         assert (rows[i].record_type, rows[i].refers_to) == (("response", None) if i == largest else ("revisit", largest))
 
 
+def test_chains_end_at_records_that_point_back(spark):
+    rows = [("a", 0, 10), ("a", 10, 10), ("a", 20, 30), ("b", 0, 5), ("b", 5, 0), ("c", 0, None), ("c", 7, 9)]
+    candidates = spark.createDataFrame(rows, "file string, at bigint, next bigint")
+    found = sorted(map(tuple, warc.reachable(candidates).collect()))
+    assert found == [("a", 0), ("a", 10), ("b", 0), ("b", 5), ("c", 0)]
+
+
 def test_next_texts_and_edits(docs_of):
     texts = [f"The house number {i} is on the hill of the old town {i}." for i in range(50)] + [None, "", "the"]
     rows = {r.doc_id: r for r in spotsigs.compare_with_edits(docs_of(texts).withColumn("range", F.lit(1))).collect()}
