@@ -4,54 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialwise.config import DEFAULT_CONFIG, ScoreConfig
-from dialwise.functions.columns import clock_micros, midnights_between, ntz
+from dialwise.functions.columns import clock_micros
 from dialwise.operators.scoring import client_fatigue, phone_fatigue, recency
 
 DAY_MICROS = 86_400_000_000
 
 
-def earlier_calls(calls: DataFrame, keys: Sequence[str], as_of, window_days: int) -> DataFrame:
-    """Per key and call instant: calls, answered, days since the key's latest earlier call, recent earlier calls.
+def earlier_calls(calls: DataFrame, keys: Sequence[str], window_days: int) -> DataFrame:
+    """Per call: whether it was answered, days since the key's latest earlier call, recent earlier calls.
 
-    Instants without an earlier call are left out.  Calls are first counted per
-    instant.  A key's instants are then cut into periods of ``window_days``;
-    each period also sees the one before it and the last call of all older
-    ones, so a busy key is spread over many tasks.
+    Calls without an earlier one are left out.  A call joins its key's running
+    count when it is made and leaves it ``window_days`` later, so one growing sum
+    gives the recent calls in a single pass, however many there are.  A key's
+    calls are cut into periods of ``window_days``; each period starts with what the
+    ones before it leave to it, so a busy key is spread over many tasks.
     """
-    instants = calls.groupBy(*keys, "called_at").agg(
-        F.count(F.lit(1)).alias("calls"), F.count_if(F.coalesce("connected", F.lit(False))).alias("answered")
-    )
+    micros = clock_micros(F.col("called_at"))
     day = F.datediff(F.to_date("called_at"), F.lit("1970-01-01").cast("date"))
-    last_period = F.floor(F.datediff(F.to_date(ntz(as_of)), F.lit("1970-01-01").cast("date")) / F.lit(window_days))
-    own = instants.withColumns(
-        {"period": F.floor(day / F.lit(window_days)), "seen": F.col("calls"), "own": F.lit(True)}
+    timed = calls.select(
+        *keys,
+        F.floor(day / F.lit(window_days)).alias("period"),
+        micros.alias("at"),
+        F.coalesce("connected", F.lit(False)).alias("answered"),
     )
-    previous = own.withColumns({"period": F.col("period") + 1, "own": F.lit(False)})
-    older = (
-        own.groupBy(*keys, "period")
-        .agg(F.max("called_at").alias("called_at"))
-        .where(F.col("period") + 2 <= last_period)
-        .withColumn("period", F.explode(F.sequence(F.col("period") + 2, last_period)))
-        .withColumns({"calls": F.lit(0), "answered": F.lit(0), "seen": F.lit(0), "own": F.lit(False)})
+    joins = F.struct("period", "at", F.col("at").alias("call"), F.lit(1).alias("change"), "answered")
+    leaves = F.struct(
+        (F.col("period") + 1).alias("period"),
+        (F.col("at") + F.lit(window_days * DAY_MICROS)).alias("at"),
+        F.lit(None).cast("bigint").alias("call"),
+        F.lit(-1).alias("change"),
+        F.lit(None).cast("boolean").alias("answered"),
     )
-    timeline = own.unionByName(previous).unionByName(older).withColumn("_t", clock_micros(F.col("called_at")))
-    order = Window.partitionBy(*keys, "period").orderBy("_t")
-    judged = timeline.withColumns(
-        {
-            "latest": F.max("called_at").over(order.rangeBetween(Window.unboundedPreceding, -1)),
-            "recent": F.coalesce(F.sum("seen").over(order.rangeBetween(-window_days * DAY_MICROS, -1)), F.lit(0)),
-        }
+    changes = timed.select(*keys, F.inline(F.array(joins, leaves)))
+    periods = timed.groupBy(*keys, "period").agg(F.max("at").alias("call"), F.count(F.lit(1)).alias("change"))
+    order = Window.partitionBy(*keys).orderBy("period")
+    counted = F.when(F.lag("period").over(order) == F.col("period") - 1, F.lag("change").over(order))
+    carried = periods.select(
+        *keys,
+        "period",
+        (F.col("period") * F.lit(window_days * DAY_MICROS) - 1).alias("at"),
+        F.max("call").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("call"),
+        F.coalesce(counted, F.lit(0)).alias("change"),
+        F.lit(None).cast("boolean").alias("answered"),
+    ).where(F.col("call").isNotNull())
+    before = Window.partitionBy(*keys, "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    judged = changes.unionByName(carried).withColumns(
+        {"latest": F.max("call").over(before), "recent": F.sum("change").over(before)}
     )
-    return judged.where(F.col("own") & F.col("latest").isNotNull()).select(
-        "calls", "answered", midnights_between(F.col("called_at"), F.col("latest")).alias("idle"), "recent"
+
+    def day_of(at: str) -> Column:
+        return F.floor(F.col(at) / F.lit(DAY_MICROS))
+
+    return judged.where(F.col("answered").isNotNull() & F.col("latest").isNotNull()).select(
+        "answered", (day_of("at") - day_of("latest")).alias("idle"), "recent"
     )
 
 
-def factor_answer_rates(scoped: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
+def factor_answer_rates(scoped: DataFrame, cfg: ScoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """(factor, step, calls, answered, answer_rate): scoped calls by the step they were made at."""
     sides = {"phone": (["client_id", "phone"], phone_fatigue), "client": (["client_id"], client_fatigue)}
     parts = []
@@ -60,12 +73,12 @@ def factor_answer_rates(scoped: DataFrame, as_of, cfg: ScoreConfig = DEFAULT_CON
             F.struct(F.lit(f"{side}_recency").alias("factor"), recency(F.col("idle"), cfg).alias("step")),
             F.struct(F.lit(f"{side}_fatigue").alias("factor"), fatigue(F.col("recent"), cfg).alias("step")),
         )
-        judged = earlier_calls(scoped, keys, as_of, cfg.window_days)
-        parts.append(judged.select("calls", "answered", F.explode(steps).alias("s")))
+        judged = earlier_calls(scoped, keys, cfg.window_days)
+        parts.append(judged.select("answered", F.explode(steps).alias("s")))
     return (
         parts[0]
         .unionByName(parts[1])
         .groupBy("s.factor", "s.step")
-        .agg(F.sum("calls").alias("calls"), F.sum("answered").alias("answered"))
+        .agg(F.count(F.lit(1)).alias("calls"), F.count_if("answered").alias("answered"))
         .withColumn("answer_rate", F.col("answered") / F.col("calls"))
     )
