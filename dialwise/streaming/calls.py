@@ -5,22 +5,23 @@ them in call_id order).  Each job keeps its progress in a checkpoint folder,
 so a restarted query continues after the last committed batch and neither
 loses nor double-counts rows.  No watermark is set: every late-filed row still
 counts, and the state stays bounded by the number of pairs or clock hours.
+
+What is known of a pair is its newest row in the published changelog.  A batch
+reads the rows of its own pairs and writes them anew, all pairs at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialwise.functions.columns import clock_micros, rtrim_spaces
 from dialwise.sources.schemas import CALLS_SCHEMA
-from dialwise.streaming.changelog import latest_by_key, read_log, write_epoch
+from dialwise.sources.workspace import materialize
+from dialwise.streaming.changelog import earlier_rows, latest_by_key, read_log, write_epoch
 
 
 def call_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,8 +103,6 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 # -- fatigue alerts ------------------------------------------------------------
 
 DAY_MICROS = 86_400_000_000
-_ALERT_COLUMNS = "client_id bigint, phone string, alert_micros bigint, attempts_in_window bigint"
-_ALERT_STATE = "times array<bigint>, alert_micros bigint, attempts_in_window bigint"
 
 
 def first_full_window(times: np.ndarray, threshold: int, span: int) -> tuple[int, int] | None:
@@ -114,35 +113,36 @@ def first_full_window(times: np.ndarray, threshold: int, span: int) -> tuple[int
     return (int(times[full[0]]), int(inside[full[0]])) if len(full) else None
 
 
-def fatigue_updates(stream: DataFrame, threshold: int = 6, window_days: int = 30) -> DataFrame:
-    """New and moved alerts of every pair, from the pair's attempts kept as keyed state.
+def attempt_times(calls: DataFrame) -> DataFrame:
+    """The instants of every pair's attempts, in microseconds."""
+    timed = calls.where(F.col("client_id").isNotNull() & F.col("called_at").isNotNull())
+    micros = clock_micros(F.col("called_at"))
+    return timed.groupBy("client_id", rtrim_spaces("phone").alias("phone")).agg(F.collect_list(micros).alias("times"))
+
+
+def judge_fatigue(attempts: DataFrame, threshold: int = 6, window_days: int = 30) -> DataFrame:
+    """Every pair's alert, null without one, and the attempts that can still matter to it.
 
-    The state holds only attempts up to the pair's alert: a later one can
-    neither move the alert earlier nor change its count.  Before an alert fewer
-    than ``threshold`` attempts fit in any window, so a pair's state does not grow with its
-    volume, and a batch costs what its own pairs cost.  Late attempts of any age still count.
+    Those are the attempts up to the alert: a later one can neither move the alert
+    earlier nor change its count.  Before an alert fewer than ``threshold`` attempts fit in
+    any window, so what is kept of a pair does not grow with its volume.  Late
+    attempts of any age still count.
     """
     span = window_days * DAY_MICROS
 
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept, *before = state.get if state.exists else ([], None, None)
-        times = np.array(kept, np.int64)
-        for batch in batches:
-            times = np.sort(np.concatenate([times, batch["micros"].to_numpy(np.int64)]))
-            found = first_full_window(times, threshold, span)
-            if found:
-                times = times[times <= found[0]]
-        found = first_full_window(times, threshold, span) or (None, None)
-        state.update((times.tolist(), *found))
-        if list(found) != before:
-            yield pd.DataFrame({"client_id": [key[0]], "phone": [key[1]], "alert_micros": [found[0]], "attempts_in_window": [found[1]]})
-
-    timed = stream.where(F.col("client_id").isNotNull() & F.col("called_at").isNotNull()).select(
-        "client_id", rtrim_spaces("phone").alias("phone"), clock_micros(F.col("called_at")).alias("micros")
-    )
-    return timed.groupBy(*PAIR_KEYS).applyInPandasWithState(
-        fold, _ALERT_COLUMNS, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    @F.pandas_udf("times array<bigint>, alert_micros bigint, attempts_in_window bigint")
+    def judged(pairs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for times in pairs:
+            found = None
+            if len(times) >= threshold:
+                times = np.sort(times)
+                found = first_full_window(times, threshold, span)
+            rows.append((times[times <= found[0]], *found) if found else (times, None, None))
+        found = pd.DataFrame(rows, columns=["times", "alert_micros", "attempts_in_window"])
+        return found.astype({"alert_micros": "Int64", "attempts_in_window": "Int64"})
+
+    return attempts.select(*PAIR_KEYS, judged("times").alias("j")).select(*PAIR_KEYS, "j.*")
 
 
 def start_fatigue_alerts(
@@ -153,18 +153,24 @@ def start_fatigue_alerts(
     window_days: int = 30,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Publish the new and moved alerts of every batch to the changelog at ``output_dir``."""
-    builder = fatigue_updates(stream, threshold, window_days).writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch: write_epoch(batch, epoch, output_dir, PAIR_KEYS)
-    )
-    return _run(builder, checkpoint_dir, available_now)
+    """Publish the alerts of every batch's pairs to the changelog at ``output_dir``."""
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        attempts = materialize(attempt_times(batch), "attempt_times")
+        earlier = earlier_rows(attempts, epoch, output_dir, PAIR_KEYS)
+        if earlier is not None:
+            both = attempts.unionByName(earlier.select(attempts.columns))
+            attempts = both.groupBy(*PAIR_KEYS).agg(F.flatten(F.collect_list("times")).alias("times"))
+        write_epoch(judge_fatigue(attempts, threshold, window_days), epoch, output_dir, PAIR_KEYS)
+
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint_dir, available_now)
 
 
 def read_fatigue_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     log = read_log(spark, output_dir)
     if log is None:
         return spark.createDataFrame([], "client_id bigint, phone string, alert_at timestamp_ntz, attempts_in_window bigint")
-    latest = latest_by_key(log, PAIR_KEYS)
+    latest = latest_by_key(log.drop("times"), PAIR_KEYS).where(F.col("alert_micros").isNotNull())
     start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     alert_at = F.timestamp_add("MICROSECOND", F.col("alert_micros"), start)
     return latest.select(*PAIR_KEYS, alert_at.alias("alert_at"), "attempts_in_window")

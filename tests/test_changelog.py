@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from dialwise.streaming.calls import first_full_window
-from dialwise.streaming.changelog import latest_by_key, read_log, write_epoch
+from dialwise.streaming.calls import first_full_window, judge_fatigue
+from dialwise.streaming.changelog import earlier_rows, latest_by_key, read_log, write_epoch
 
 
 def test_folding_keeps_the_newest_rows(spark, tmp_path):
@@ -24,3 +24,25 @@ def test_first_full_window():
     assert first_full_window(np.array([1, 2, 11, 12, 12]), threshold=3, span=10) == (11, 3)
     assert first_full_window(np.array([1, 5, 16, 27]), threshold=3, span=10) is None
     assert first_full_window(np.array([], np.int64), threshold=1, span=10) is None
+
+
+def test_a_replayed_batch_starts_from_the_rows_before_it(spark, tmp_path):
+    path = str(tmp_path / "log")
+    part = spark.createDataFrame([(1, None), (2, "a")], "k long, p string")
+    assert earlier_rows(part, 0, path, ["k", "p"]) is None
+    for epoch in range(5):
+        for _ in range(2):
+            earlier = earlier_rows(part, epoch, path, ["k", "p"])
+            if epoch:
+                assert sorted(r["v"] for r in earlier.collect()) == [epoch - 1] * 2
+            rows = part.union(spark.createDataFrame([(3, "b")], part.schema)).withColumn("v", F.lit(epoch))
+            write_epoch(rows, epoch, path, ["k", "p"], fold_every=2)
+
+
+def test_fatigue_is_judged_for_all_pairs_at_once(spark):
+    # Made-up attempts: the first pair is full at its third one, the second never.
+    day = 86_400_000_000
+    pairs = [(1, "5550100", [9 * day, 0, day, 2 * day]), (2, None, [0, 40 * day, 80 * day])]
+    judged = judge_fatigue(spark.createDataFrame(pairs, "client_id long, phone string, times array<bigint>"), threshold=3)
+    rows = {r.client_id: (sorted(r.times), r.alert_micros, r.attempts_in_window) for r in judged.collect()}
+    assert rows == {1: ([0, day, 2 * day], 2 * day, 3), 2: ([0, 40 * day, 80 * day], None, None)}
