@@ -40,11 +40,11 @@ def _run(query_builder, checkpoint_dir: str, available_now: bool) -> StreamingQu
 PAIR_KEYS = ["client_id", "phone"]
 
 
-def pair_totals_update(stream: DataFrame) -> DataFrame:
-    """Running totals per (client, trimmed phone) as a stateful streaming aggregate."""
+def pair_totals(calls: DataFrame) -> DataFrame:
+    """Totals per (client, trimmed phone)."""
     connected = F.coalesce(F.col("connected"), F.lit(False))
     return (
-        stream.where(F.col("client_id").isNotNull())
+        calls.where(F.col("client_id").isNotNull())
         .withColumn("phone", rtrim_spaces("phone"))
         .groupBy(*PAIR_KEYS)
         .agg(
@@ -57,12 +57,30 @@ def pair_totals_update(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_pair_totals(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Publish the updated pairs of every batch to the changelog at ``output_dir``."""
-    builder = pair_totals_update(stream).writeStream.outputMode("update").foreachBatch(
-        lambda batch, epoch: write_epoch(batch, epoch, output_dir, PAIR_KEYS)
+def add_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Totals of the calls behind ``a`` and ``b`` together."""
+    return (
+        a.unionByName(b)
+        .groupBy(*PAIR_KEYS)
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.sum("answered").alias("answered"),
+            F.min("first_call").alias("first_call"),
+            F.max("last_call").alias("last_call"),
+            F.sum("talk_seconds_total").alias("talk_seconds_total"),
+        )
     )
-    return _run(builder, checkpoint_dir, available_now)
+
+
+def start_pair_totals(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Publish the updated totals of every batch's pairs to the changelog at ``output_dir``."""
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        part = materialize(pair_totals(batch), "pair_totals")
+        earlier = earlier_rows(part, epoch, output_dir, PAIR_KEYS)
+        write_epoch(part if earlier is None else add_totals(part, earlier), epoch, output_dir, PAIR_KEYS)
+
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint_dir, available_now)
 
 
 def read_pair_totals(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from dialwise.streaming.calls import first_full_window, judge_fatigue
+from dialwise.sources.schemas import CALLS_SCHEMA
+from dialwise.streaming.calls import call_stream, first_full_window, judge_fatigue, read_pair_totals, start_pair_totals
 from dialwise.streaming.changelog import earlier_rows, latest_by_key, read_log, write_epoch
 
 
@@ -46,3 +47,15 @@ def test_fatigue_is_judged_for_all_pairs_at_once(spark):
     judged = judge_fatigue(spark.createDataFrame(pairs, "client_id long, phone string, times array<bigint>"), threshold=3)
     rows = {r.client_id: (sorted(r.times), r.alert_micros, r.attempts_in_window) for r in judged.collect()}
     assert rows == {1: ([0, day, 2 * day], 2 * day, 3), 2: ([0, 40 * day, 80 * day], None, None)}
+
+
+def test_totals_are_kept_in_the_changelog_alone(spark, tmp_path):
+    # Made-up calls: every file has two calls of one pair and one of a pair of its own.
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for i in range(3):
+        calls = [(10 * i + j, client, "5550100 ", None, True, 5, None, None, None) for j, client in enumerate((1, 1, 2 + i))]
+        spark.createDataFrame(calls, CALLS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    start_pair_totals(call_stream(spark, landing), out, checkpoint).awaitTermination()
+    totals = {r.client_id: (r.phone, r.attempts, r.talk_seconds_total) for r in read_pair_totals(spark, out).collect()}
+    assert totals == {1: ("5550100", 6, 30)} | {2 + i: ("5550100", 1, 5) for i in range(3)}
+    assert not (tmp_path / "checkpoint" / "state").exists()
