@@ -4,16 +4,18 @@ A text is cut into words by the vocabulary's split pattern.  A word starts as
 single bytes, and a fold merges the adjacent pair whose joined bytes have the
 lowest rank until no pair is in the vocabulary.
 
-The distinct words that a sample of the corpus repeats most are folded once, by
-Spark's higher-order functions over arrays of bytes.  The ranks are a literal of
-the plan.  Spark's own map literals are scanned entry by entry, so the literal
-is an array of numbers addressed by hash (see ``HashedMap``).  Bytes are handled
-as ISO 8859-1 characters, one per byte, which strings can hold.
-
-The folded words are broadcast to Arrow-batched tasks that encode the texts.  A
-word that is not among them is folded there by the same rule, because the
-higher-order functions need about 0.1 ms a word.  The sample decides speed,
-never a result.  Decoding concatenates the bytes of each id.
+Every distinct word of the corpus is folded once, by Spark's higher-order
+functions over arrays of bytes.  The ranks are a literal of the plan.  Spark's
+own map literals are scanned entry by entry, so the literal is an array of
+numbers addressed by hash (see ``HashedMap``).  Bytes are handled as ISO 8859-1
+characters, one per byte, which strings can hold.
+
+The words that a sample of the corpus repeats most are folded first and
+broadcast to the tasks that cut the texts into words.  All others are folded as
+one distributed table, which is joined back to the places they stand at.  The
+sample decides speed, never a result.  Only runs of over ``LONGEST_FOLDED_WORD``
+characters are folded by a heap, as array steps take quadratic time on them.
+Decoding concatenates the bytes of each id.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +45,8 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 SAMPLE_DOCUMENTS = 4_000
 COMMON_WORDS = 50_000
 LONGEST_COMMON_WORD = 64
-# Other words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 100_000
-# Texts whose ids a Python worker holds at a time.
+LONGEST_FOLDED_WORD = 500
+# Texts whose words a Python worker holds at a time.
 TEXTS_AT_A_TIME = 200
 _SPARK_HASH_SEED = 42
 _ONE_PER_BYTE = "ISO-8859-1"
@@ -170,16 +172,26 @@ class Vocabulary:
             lambda slots: fold_word(lambda key: self.ranks.position(slots, key), bytes_as_characters(word)),
         )
 
+    def decode(self, ids: Column) -> Column:
+        """The bytes that ``ids`` stand for."""
+        pieces = F.from_json(F.lit(json.dumps(self.pieces)), "array<string>")
+        return F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), _ONE_PER_BYTE)
 
-def common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> list[tuple[str, list[int]]]:
+
+def fold_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A table of (word, ids) for distinct ``words``, spread over all tasks whatever partitions they come in."""
+    n = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = words.repartition(n, "word")
+    return materialize(spread.select("word", vocabulary.fold(F.col("word")).alias("ids")), "folded_words")
+
+
+def common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> pa.Table:
     """At most ``COMMON_WORDS`` words that a sample of ``docs`` repeats most, with their ids."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     words = docs.sample(share, seed=_SPARK_HASH_SEED).select(F.explode(split_words(F.col(text_col))).alias("word"))
     repeated = words.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("word").count().where(F.col("count") > 1)
     chosen = materialize(repeated.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word"), "common_words")
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = chosen.repartition(n).select("word", vocabulary.fold(F.col("word")).alias("ids"))
-    return [(r["word"], r["ids"]) for r in folded.collect()]
+    return fold_words(chosen, vocabulary).toArrow()
 
 
 def words_of(text: str) -> list[str]:
@@ -216,6 +228,55 @@ def fold_bytes(ranks: dict[bytes, int], word: bytes) -> list[int]:
     return ids
 
 
+def cut_texts(docs: DataFrame, ranks: Sequence[tuple[bytes, int]], common: pa.Table, id_col: str, text_col: str) -> DataFrame:
+    """(row, id, known, ends, words) for every row, numbered by ``row``.
+
+    ``words`` are the text's words that are not in ``common``, in order.  ``known``
+    joins the ids of all others, of which ``ends[i]`` come before ``words[i]``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, common))
+
+    @F.pandas_udf("known array<int>, ends array<int>, words array<string>")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs, table = shared.value
+        rank_of = dict(pairs)
+        ids_of = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+        for texts in (b.iloc[i : i + TEXTS_AT_A_TIME] for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
+            rows = []
+            for text in texts:
+                known: list[int] = []
+                ends: list[int] = []
+                words: list[str] = []
+                for word in words_of(text or ""):
+                    found = ids_of.get(word)
+                    if found is None and len(word) > LONGEST_FOLDED_WORD:
+                        found = fold_bytes(rank_of, word.encode("utf-8"))
+                    if found is None:
+                        ends.append(len(known))
+                        words.append(word)
+                    else:
+                        known += found
+                rows.append((np.array(known, dtype=np.int32), np.array(ends, dtype=np.int32), words))
+            yield pd.DataFrame(rows, columns=["known", "ends", "words"])
+
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), cut(F.col(text_col)).alias("cut")
+    )
+    return materialize(numbered.select("row", "id", "cut.*"), "cut_texts")
+
+
+def _joined_ids(known: Column, ends: Column, found: Column) -> Column:
+    """All ids of a text: those of its i-th other word, ``found[i].ids``, go in after ``ends[i]`` known ones."""
+
+    def with_ids_before(f: Column, i: Column) -> Column:
+        start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return F.concat(F.slice(known, start + 1, F.get(ends, i) - start), f["ids"])
+
+    last = F.element_at(ends, -1)
+    rest = F.slice(known, last + 1, F.size(known) - last)
+    return F.when(found.isNull(), known).otherwise(F.concat(F.flatten(F.transform(found, with_ids_before)), rest))
+
+
 def encode_documents(
     docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -223,31 +284,14 @@ def encode_documents(
 
     A null or empty text has no ids and decodes to no bytes.
     """
-    spark = docs.sparkSession
-    ranks = read_ranks(spark, vocabulary_path)
-    common = common_words(docs, Vocabulary(ranks), text_col)
-    shared = spark.sparkContext.broadcast((dict(ranks), {word: tuple(ids) for word, ids in common}))
-
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rank_of, known = shared.value
-        pieces = [piece for piece, _ in sorted(rank_of.items(), key=lambda x: x[1])]
-        seen: dict[str, tuple[int, ...]] = {}
-        for texts in (b.iloc[i : i + TEXTS_AT_A_TIME] for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
-            ids_out, decoded_out = [], []
-            for text in texts:
-                ids: list[int] = []
-                for word in words_of(text or ""):
-                    found = known.get(word) or seen.get(word)
-                    if found is None:
-                        if len(seen) >= REMEMBERED_WORDS:
-                            seen.clear()
-                        found = seen[word] = tuple(fold_bytes(rank_of, word.encode("utf-8")))
-                    ids += found
-                ids_out.append(np.array(ids, dtype=np.int32))
-                decoded_out.append(b"".join([pieces[i] for i in ids]))
-            yield pd.DataFrame({"ids": ids_out, "decoded": decoded_out})
-
-    return docs.select(F.col(id_col), coded(F.col(text_col)).alias("coded")).select(
-        id_col, "coded.ids", "coded.decoded"
+    ranks = read_ranks(docs.sparkSession, vocabulary_path)
+    vocabulary = Vocabulary(ranks)
+    texts = cut_texts(docs, ranks, common_words(docs, vocabulary, text_col), id_col, text_col)
+    folded = fold_words(texts.select(F.explode("words").alias("word")).distinct(), vocabulary)
+    places = texts.select("row", F.posexplode("words").alias("place", "word"))
+    found = places.join(folded, "word").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found")
     )
+    ids = _joined_ids(F.col("known"), F.col("ends"), F.col("found"))
+    encoded = materialize(texts.join(found, "row", "left").select("id", ids.alias("ids")), "token_ids")
+    return encoded.select(F.col("id").alias(id_col), "ids", vocabulary.decode(F.col("ids")).alias("decoded"))
