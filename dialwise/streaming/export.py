@@ -39,6 +39,12 @@ def _apply_batch(batch: DataFrame, epoch: int, calls: DataFrame, state_dir: str)
     log = read_log(spark, corrections)
     if log is None:
         log = lines
+    earlier = read_log(spark, corrections, epoch - 1) if epoch else None
+    if earlier is not None:
+        # Lines of a file that landed before are merged already.
+        lines = materialize(lines.subtract(earlier.select(lines.columns)), "new_lines")
+        if lines.isEmpty():
+            return
     touched = log.join(lines.select("call_id").distinct(), "call_id", "left_semi")
     winners = latest_by_key(touched, ["call_id"], order=("exported_at", "source_file", "line_no"))
     merge_into_log(spark, f"{state_dir}/call_log", f"batch-{epoch:010d}", calls, winners)
