@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialwise.sources.workspace import materialize
+from dialwise.sources.workspace import materialize, materialize_result
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The same pattern for texts without characters outside these ranges, several times as fast.
@@ -284,14 +284,19 @@ def encode_documents(
 
     A null or empty text has no ids and decodes to no bytes.
     """
-    ranks = read_ranks(docs.sparkSession, vocabulary_path)
+    spark = docs.sparkSession
+    ranks = read_ranks(spark, vocabulary_path)
     vocabulary = Vocabulary(ranks)
-    texts = cut_texts(docs, ranks, common_words(docs, vocabulary, text_col), id_col, text_col)
-    folded = fold_words(texts.select(F.explode("words").alias("word")).distinct(), vocabulary)
-    places = texts.select("row", F.posexplode("words").alias("place", "word"))
-    found = places.join(folded, "word").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found")
-    )
-    ids = _joined_ids(F.col("known"), F.col("ends"), F.col("found"))
-    encoded = materialize(texts.join(found, "row", "left").select("id", ids.alias("ids")), "token_ids")
+
+    def token_ids() -> DataFrame:
+        texts = cut_texts(docs, ranks, common_words(docs, vocabulary, text_col), id_col, text_col)
+        folded = fold_words(texts.select(F.explode("words").alias("word")).distinct(), vocabulary)
+        places = texts.select("row", F.posexplode("words").alias("place", "word"))
+        found = places.join(folded, "word").groupBy("row").agg(
+            F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found")
+        )
+        ids = _joined_ids(F.col("known"), F.col("ends"), F.col("found"))
+        return texts.join(found, "row", "left").select("id", ids.alias("ids"))
+
+    encoded = materialize_result(spark, token_ids, "token_ids")
     return encoded.select(F.col("id").alias(id_col), "ids", vocabulary.decode(F.col("ids")).alias("decoded"))

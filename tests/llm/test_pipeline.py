@@ -40,7 +40,7 @@ def test_a_run_keeps_one_table_a_stage(spark, tmp_path):
     assert encoded.where("n_tokens > 0").count() > 100
     stages = {name.replace(" ", "_") for name, _ in corpus_pipeline.STAGES[:-1]}
     left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
-    assert stages <= left <= stages | {"common_words"}
+    assert left == stages | {"token_ids"}
 
 
 def test_every_stage_keeps_the_columns_and_its_promise(spark, tmp_path):

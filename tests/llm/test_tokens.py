@@ -42,17 +42,17 @@ def test_folds_agree(docs_of, spark, tokenizer_dir):
 
 
 def test_every_distinct_word_is_folded_by_spark(docs_of, tokenizer_dir, monkeypatch):
-    tables = {}
+    folded = []
 
     def kept(df, name, write=bpe.materialize):
         table = write(df, name)
-        tables.setdefault(name, []).append(table)
+        if name == "folded_words":
+            folded.extend(r.word for r in table.collect())
         return table
 
     monkeypatch.setattr(bpe, "materialize", kept)
     path = f"file://{os.path.join(tokenizer_dir, 'byte_bpe_50k.tiktoken')}"
     assert bpe.encode_documents(docs_of(TEXTS), path).count() == len(TEXTS)
-    folded = [r.word for table in tables["folded_words"] for r in table.collect()]
     words = {w for text in TEXTS for w in bpe.words_of(text or "") if len(w) <= bpe.LONGEST_FOLDED_WORD}
     assert sorted(folded) == sorted(words)
 
