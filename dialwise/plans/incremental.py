@@ -62,9 +62,21 @@ def partial_state(calls: DataFrame) -> DataFrame:
 
 def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two partial states (an associative, commutative merge)."""
+    return _merged(a.unionByName(b), STATE_KEY)
+
+
+def _by_day(state: DataFrame) -> DataFrame:
+    """``state`` with its day, laid out so that a task holds a run of days or a part of a busy one.
+
+    Each day then gets few files, however many tasks write.
+    """
+    return state.withColumn(DAY, day_key("hour_start")).repartitionByRange(DAY, "client_id", "phone")
+
+
+def _merged(states: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key`` from the rows of several partial states."""
     return (
-        a.unionByName(b)
-        .groupBy(*STATE_KEY)
+        states.groupBy(*key)
         .agg(
             F.sum("attempts").alias("attempts"),
             F.sum("answered").alias("answered"),
@@ -117,8 +129,12 @@ def apply_batch(calls: DataFrame, root: str, upto_call_id: int) -> bool:
     days = sorted(r[DAY] for r in part.select(day_key("hour_start").alias(DAY)).distinct().collect())
     manifest = current_days(spark, root)
     if manifest:
-        part = merge_states(read_days(spark, root, manifest, state_schema(spark), days), part)
-    publish_days(part.withColumn(DAY, day_key("hour_start")), root, f"upto-{upto_call_id:020d}", manifest, days)
+        # Equal keys share their day, client and phone, so the layout serves the grouping too.
+        stored = read_days(spark, root, manifest, state_schema(spark), days)
+        laid_out = _merged(_by_day(stored.unionByName(part)), [DAY, *STATE_KEY])
+    else:
+        laid_out = _by_day(part)
+    publish_days(laid_out, root, f"upto-{upto_call_id:020d}", manifest, days)
     return True
 
 

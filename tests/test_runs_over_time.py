@@ -133,6 +133,29 @@ def test_daily_run_scores_the_merged_log_and_resumes(spark, sf001):
     assert best.count() == first.where("phone_rank = 1").count()
 
 
+def test_incremental_state_has_few_files_a_day(spark):
+    """However many tasks write a batch, a day is split only where two tasks' runs of days meet."""
+    from dialwise.plans import incremental
+    from dialwise.sources.schemas import CALLS_SCHEMA
+
+    days, tasks = 20, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start = dt.datetime(2026, 3, 1, 9)
+    rows = [(i, i % 97, f"6{i % 89}", start + dt.timedelta(days=i % days), i % 3 == 0, 10, 1, i % 5, i % 7) for i in range(2000)]
+    calls = spark.createDataFrame(rows, CALLS_SCHEMA)
+    root = new_run_dir(spark, "state-files-test")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for upto in (999, 1999):
+            assert incremental.apply_batch(calls, root, upto)
+            state = incremental.read_state(spark, root)
+            assert days <= len(state.inputFiles()) < days + tasks
+            assert state.agg(F.sum("attempts")).first()[0] == upto + 1
+        assert state.count() == state.select(incremental.STATE_KEY).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_incremental_state_ignores_reapplied_batches(spark, sf001):
     from dialwise.plans import incremental
 
