@@ -133,6 +133,24 @@ def test_daily_run_scores_the_merged_log_and_resumes(spark, sf001):
     assert best.count() == first.where("phone_rank = 1").count()
 
 
+def test_rows_of_several_instants_are_not_shuffled(spark):
+    """Calls are shuffled before they are expanded to the instants that see them."""
+    from dialwise.functions.columns import ntz
+    from dialwise.operators.metrics import phone_metrics_at
+    from dialwise.sources.schemas import CALLS_SCHEMA
+
+    rows = [(1, 1, "6", dt.datetime(2026, 3, 1), True, 1, 1, 1, 1)]
+    calls = spark.createDataFrame(rows, CALLS_SCHEMA).withColumn("is_right_party", F.lit(True))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = phone_metrics_at(calls, [ntz(T0), ntz(T1)])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    expanded, shuffled = plan.split("Generate explode", 1)
+    assert "Exchange" not in expanded and "Exchange" in shuffled
+
+
 def test_incremental_state_has_few_files_a_day(spark):
     """However many tasks write a batch, a day is split only where two tasks' runs of days meet."""
     from dialwise.plans import incremental
