@@ -4,18 +4,16 @@ A text is cut into words by the vocabulary's split pattern.  A word starts as
 single bytes, and a fold merges the adjacent pair whose joined bytes have the
 lowest rank until no pair is in the vocabulary.
 
-Every distinct word of the corpus is folded once, by Spark's higher-order
-functions over arrays of bytes.  The ranks are a literal of the plan.  Spark's
-own map literals are scanned entry by entry, so the literal is an array of
-numbers addressed by hash (see ``HashedMap``).  Bytes are handled as ISO 8859-1
-characters, one per byte, which strings can hold.
-
-The words that a sample of the corpus repeats most are folded first and
-broadcast to the tasks that cut the texts into words.  All others are folded as
-one distributed table, which is joined back to the places they stand at.  The
-sample decides speed, never a result.  Only runs of over ``LONGEST_FOLDED_WORD``
-characters are folded by a heap, as array steps take quadratic time on them.
-Decoding concatenates the bytes of each id.
+Words are folded by Spark's higher-order functions over arrays of token ids.
+The ranks are a literal of the plan.  Spark's own map literals are scanned entry
+by entry, so the literal is a table addressed by the two ids (see ``PairRanks``).
+
+The words that a sample of the corpus has most often are folded first and
+broadcast to the tasks that cut the texts into words.  All others are folded in
+the row of their text, once per text, so neither words nor ids are shuffled.
+The sample decides speed, never a result.  Only runs of over
+``LONGEST_FOLDED_WORD`` characters are folded by a heap, as array steps take
+quadratic time on them.  Decoding concatenates the bytes of each id.
 """
 
 from __future__ import annotations
@@ -27,10 +25,8 @@ import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +38,13 @@ _PLAIN_TEXT = re.compile(r"[\t-\r -~¡«»¿\u00c0-\u024f]*")
 _PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Size of the sample that names common words, and how many of them are folded ahead.
-SAMPLE_DOCUMENTS = 4_000
-COMMON_WORDS = 50_000
+SAMPLE_DOCUMENTS = 16_000
+COMMON_WORDS = 400_000
 LONGEST_COMMON_WORD = 64
 LONGEST_FOLDED_WORD = 500
 # Texts whose words a Python worker holds at a time.
 TEXTS_AT_A_TIME = 200
-_SPARK_HASH_SEED = 42
+_SAMPLE_SEED = 42
 _ONE_PER_BYTE = "ISO-8859-1"
 
 
@@ -59,48 +55,43 @@ def read_ranks(spark: SparkSession, path: str) -> list[tuple[bytes, int]]:
     return sorted(((base64.b64decode(a), int(b)) for a, b in pairs), key=lambda x: x[1])
 
 
-class HashedMap:
-    """Literal map from strings to positions 0, 1, 2, ... in the order of ``keys``.
+class PairRanks:
+    """Literal table of the rank that two adjacent tokens have when joined.
 
-    A key has two possible slots, picked by its 64-bit hash.  A slot holds the
-    key's position in its low bits and the rest of the hash above them, which a
-    lookup compares.  Keys whose hashes are equal are refused.
+    Each left token has a row with a cell for every right token it can be joined
+    with.  All rows lie in one array, shifted so that no two cells meet.  A cell
+    holds the rank in its low bits and its left token above them, -1 if unused.
     """
 
-    def __init__(self, keys: Sequence[str]):
-        self.bits = max(17, (4 * len(keys)).bit_length())
-        size = 1 << self.bits
-        hashes = [xxhash.xxh64_intdigest(k.encode("utf-8"), _SPARK_HASH_SEED) for k in keys]
-        if len(set(hashes)) < len(hashes):
-            raise ValueError("two keys have the same hash")
-        owner: list[int | None] = [None] * size
-        for i in range(len(keys)):
-            moving, slot = i, hashes[i] & (size - 1)
-            for _ in range(1000):
-                moving, owner[slot] = owner[slot], moving
-                if moving is None:
-                    break
-                first, second = hashes[moving] & (size - 1), (hashes[moving] >> self.bits) & (size - 1)
-                slot = second if slot == first else first
-            else:
-                raise ValueError("the slots are too full")
-        slots = [-1] * size
-        for slot, i in enumerate(owner):
-            if i is not None:
-                value = (hashes[i] >> self.bits << self.bits) | i
-                slots[slot] = value - (1 << 64) if value >> 63 else value
-        self.column = F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<bigint>")
-
-    def position(self, slots: Column, key: Column) -> Column:
-        """Position of ``key``, null when it is not in the map; ``slots`` is ``column``, bound once."""
-        mask = F.lit((1 << self.bits) - 1)
-
-        def held(h: Column, slot: Column) -> Column:
-            value = F.get(slots, slot.bitwiseAND(mask).cast("int"))
-            same = F.shiftright(value, self.bits) == F.shiftright(h, self.bits)
-            return F.when(same, value.bitwiseAND(mask).cast("int"))
-
-        return let(F.xxhash64(key), lambda h: F.coalesce(held(h, h), held(h, F.shiftright(h, self.bits))))
+    def __init__(self, ranks: Sequence[tuple[bytes, int]]):
+        self.bits = len(ranks).bit_length()
+        rank_of = dict(ranks)
+        rows: dict[int, dict[int, int]] = {}
+        for piece, rank in ranks:
+            for k in range(1, len(piece)):
+                left, right = rank_of.get(piece[:k]), rank_of.get(piece[k:])
+                if left is not None and right is not None:
+                    rows.setdefault(left, {})[right] = rank
+        shifts, cells = [0] * len(ranks), [-1] * len(ranks)
+        shift = magnitude = 0
+        for left, row in sorted(rows.items(), key=lambda x: -len(x[1])):
+            if len(row).bit_length() != magnitude:  # shorter rows fit into the gaps between longer ones
+                shift, magnitude = 0, len(row).bit_length()
+            while any(cells[shift + right] >= 0 for right in row):
+                shift += 1
+                if shift + len(ranks) > len(cells):
+                    cells += [-1] * len(ranks)
+            shifts[left] = shift
+            for right, rank in row.items():
+                cells[shift + right] = left << self.bits | rank
+        table = json.dumps({"shifts": shifts, "cells": cells}, separators=(",", ":"))
+        self.column = F.from_json(F.lit(table), "shifts array<int>, cells array<bigint>")
+
+    def rank(self, table: Column, left: Column, right: Column) -> Column:
+        """Rank of two joined tokens, null when there is none; ``table`` is ``column``, bound once."""
+        cell = F.get(table["cells"], F.get(table["shifts"], left) + right)
+        rank = cell.bitwiseAND(F.lit((1 << self.bits) - 1)).cast("int")
+        return F.when(F.shiftright(cell, self.bits) == left, rank)
 
 
 def let(value: Column, body) -> Column:
@@ -111,43 +102,33 @@ def let(value: Column, body) -> Column:
 def _merge_once(rank, state: Column) -> Column:
     """One step of the fold: merge the leftmost pair of lowest rank.
 
-    ``state.pairs[i]`` is the rank of parts i-1 and i joined, null outside.
+    ``state.pairs[i]`` is the rank of ids i-1 and i joined, null outside.
     """
-    parts, pairs = state["parts"], state["pairs"]
-
-    def merged(p: Column) -> Column:
-        def replaced(j: Column) -> Column:
-            left = F.when(p > 2, rank(F.concat(F.get(parts, p - 3), j)))
-            right = F.when(p < F.size(parts), rank(F.concat(j, F.get(parts, p))))
-            return F.struct(
-                F.concat(F.slice(parts, 1, p - 2), F.array(j), F.slice(parts, p + 1, F.size(parts))).alias("parts"),
-                F.concat(F.slice(pairs, 1, p - 2), F.array(left, right), F.slice(pairs, p + 2, F.size(pairs))).alias(
-                    "pairs"
-                ),
-            )
-
-        return let(F.concat(F.get(parts, p - 2), F.get(parts, p - 1)), replaced)
-
-    lowest = F.array_min(pairs)
-    return F.when(lowest.isNull(), state).otherwise(let(F.array_position(pairs, lowest).cast("int"), merged))
-
-
-def fold_word(rank, word: Column) -> Column:
-    """Ids of one non-empty word given with one character per byte; ``rank`` looks up a string's rank."""
-    parts = F.split(word, "")
-    after = F.slice(parts, 2, F.size(parts))
-    inner = F.zip_with(parts, after, lambda a, b: F.when(b.isNotNull(), rank(F.concat(a, b))))
-    folded = F.aggregate(
-        F.sequence(F.lit(2), F.greatest(F.lit(2), F.length(word))),
-        F.struct(parts.alias("parts"), F.concat(F.array(F.lit(None).cast("int")), inner).alias("pairs")),
-        lambda state, _: _merge_once(rank, state),
-        lambda state: F.transform(state["parts"], rank),
-    )
-    return let(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
+    ids, pairs = state["ids"], state["pairs"]
+
+    def merged(lowest: Column, p: Column) -> Column:
+        around = F.array(rank(F.get(ids, p - 3), lowest), rank(lowest, F.get(ids, p)))
+        return F.struct(
+            F.concat(F.slice(ids, 1, p - 2), F.array(lowest), F.slice(ids, p + 1, F.size(ids))).alias("ids"),
+            F.concat(F.slice(pairs, 1, p - 2), around, F.slice(pairs, p + 2, F.size(pairs))).alias("pairs"),
+        )
+
+    def merged_at(lowest: Column) -> Column:
+        place = F.array_position(pairs, lowest).cast("int")
+        return F.when(lowest.isNull(), state).otherwise(let(place, lambda p: merged(lowest, p)))
 
+    return let(F.array_min(pairs), merged_at)
 
-def bytes_as_characters(word: Column) -> Column:
-    return F.decode(F.encode(word, "UTF-8"), _ONE_PER_BYTE)
+
+def fold_ids(rank, ids: Column) -> Column:
+    """Merge the ids of a word's single bytes; ``rank`` gives the rank of two joined tokens."""
+    pairs = F.transform(ids, lambda right, i: rank(F.get(ids, i - 1), right))
+    return F.aggregate(
+        ids,
+        F.struct(ids.alias("ids"), F.concat(pairs, F.array(F.lit(None).cast("int"))).alias("pairs")),
+        lambda state, _: _merge_once(rank, state),
+        lambda state: state["ids"],
+    )
 
 
 def split_words(text: Column) -> Column:
@@ -162,16 +143,28 @@ class Vocabulary:
     def __init__(self, ranks: Sequence[tuple[bytes, int]]):
         if [rank for _, rank in ranks] != list(range(len(ranks))):
             raise ValueError("ranks must run from 0 without gaps")
+        self.rank_of = dict(ranks)
         self.pieces = [piece.decode(_ONE_PER_BYTE) for piece, _ in ranks]
-        self.ranks = HashedMap(self.pieces)
+        self.pairs = PairRanks(ranks)
+        self.byte_ids = F.from_json(F.lit(json.dumps([self.rank_of.get(bytes([b])) for b in range(256)])), "array<int>")
+
+    def fold_all(self, words: Column) -> Column:
+        """The ids that merging gives for each of an array of non-empty words."""
+
+        def folded(table: Column, byte_ids: Column, word: Column) -> Column:
+            characters = F.split(F.decode(F.encode(word, "UTF-8"), _ONE_PER_BYTE), "")
+            single = F.transform(characters, lambda c: F.get(byte_ids, F.ascii(c)))
+            return let(single, lambda ids: fold_ids(lambda a, b: self.pairs.rank(table, a, b), ids))
 
-    def fold(self, word: Column) -> Column:
-        """Ids of one word."""
         return let(
-            self.ranks.column,
-            lambda slots: fold_word(lambda key: self.ranks.position(slots, key), bytes_as_characters(word)),
+            self.pairs.column,
+            lambda table: let(self.byte_ids, lambda byte_ids: F.transform(words, lambda w: folded(table, byte_ids, w))),
         )
 
+    def fold(self, word: Column) -> Column:
+        """The ids that merging gives for one non-empty word."""
+        return F.get(self.fold_all(F.array(word)), 0)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for."""
         pieces = F.from_json(F.lit(json.dumps(self.pieces)), "array<string>")
@@ -186,14 +179,33 @@ def fold_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> pa.Table:
-    """At most ``COMMON_WORDS`` words that a sample of ``docs`` repeats most, with their ids."""
+    """At most ``COMMON_WORDS`` words that a sample of ``docs`` has most often, with their ids."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    words = docs.sample(share, seed=_SPARK_HASH_SEED).select(F.explode(split_words(F.col(text_col))).alias("word"))
-    repeated = words.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("word").count().where(F.col("count") > 1)
-    chosen = materialize(repeated.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word"), "common_words")
+    words = docs.sample(share, seed=_SAMPLE_SEED).select(F.explode(split_words(F.col(text_col))).alias("word"))
+    counted = words.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("word").count()
+    chosen = materialize(counted.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word"), "common_words")
     return fold_words(chosen, vocabulary).toArrow()
 
 
+def known_words(common: pa.Table, rank_of: dict[bytes, int]) -> dict[str, bytes]:
+    """Ids of the ``common`` words and of all words in the vocabulary, as the bytes of an int32 array."""
+    ids = common["ids"].combine_chunks()
+    values = np.asarray(ids.flatten(), dtype=np.int32).tobytes()
+    ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)) * 4
+    known, start = {}, 0
+    for word, end in zip(common["word"].to_pylist(), ends.tolist()):
+        known[word], start = values[start:end], end
+    for piece, rank in rank_of.items():
+        word = piece.decode("utf-8", "ignore")
+        if word.encode("utf-8") == piece:
+            known[word] = _as_bytes([rank])
+    return known
+
+
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return np.array(ids, dtype=np.int32).tobytes()
+
+
 def words_of(text: str) -> list[str]:
     """``split_words`` outside the plan."""
     return (_PLAIN_SPLIT if _PLAIN_TEXT.fullmatch(text) else _SPLIT).findall(text)
@@ -228,53 +240,67 @@ def fold_bytes(ranks: dict[bytes, int], word: bytes) -> list[int]:
     return ids
 
 
-def cut_texts(docs: DataFrame, ranks: Sequence[tuple[bytes, int]], common: pa.Table, id_col: str, text_col: str) -> DataFrame:
-    """(row, id, known, ends, words) for every row, numbered by ``row``.
+def _lists(values: pa.Array, lengths: Sequence[int]) -> pa.ListArray:
+    """``values`` dealt into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
 
-    ``words`` are the text's words that are not in ``common``, in order.  ``known``
-    joins the ids of all others, of which ``ends[i]`` come before ``words[i]``.
+
+def cut_texts(texts: Sequence[str | None], known: dict[str, bytes], rank_of: dict[bytes, int]) -> pa.StructArray:
+    """(runs, words, following) for every text.
+
+    ``words`` are the distinct words that are not ``known``.  ``runs`` are the ids
+    between them, and ``following[i]`` is the index of the word after ``runs[i]``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, common))
-
-    @F.pandas_udf("known array<int>, ends array<int>, words array<string>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pairs, table = shared.value
-        rank_of = dict(pairs)
-        ids_of = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
-        for texts in (b.iloc[i : i + TEXTS_AT_A_TIME] for b in batches for i in range(0, len(b), TEXTS_AT_A_TIME)):
-            rows = []
-            for text in texts:
-                known: list[int] = []
-                ends: list[int] = []
-                words: list[str] = []
-                for word in words_of(text or ""):
-                    found = ids_of.get(word)
-                    if found is None and len(word) > LONGEST_FOLDED_WORD:
-                        found = fold_bytes(rank_of, word.encode("utf-8"))
-                    if found is None:
-                        ends.append(len(known))
-                        words.append(word)
-                    else:
-                        known += found
-                rows.append((np.array(known, dtype=np.int32), np.array(ends, dtype=np.int32), words))
-            yield pd.DataFrame(rows, columns=["known", "ends", "words"])
-
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), cut(F.col(text_col)).alias("cut")
+    runs: list[bytes] = []
+    words: list[str] = []
+    following: list[int] = []
+    sizes = []
+    for text in texts:
+        all_words = words_of(text or "")
+        found = [*map(known.get, all_words)]
+        index: dict[str, int] = {}
+        start, before = 0, len(following)
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = all_words[i]
+            if len(word) > LONGEST_FOLDED_WORD:
+                found[i] = _as_bytes(fold_bytes(rank_of, word.encode("utf-8")))
+                continue
+            runs.append(b"".join(found[start:i]))
+            following.append(index.setdefault(word, len(index)))
+            start = i + 1
+        runs.append(b"".join(found[start:]))
+        words += index
+        sizes.append((len(following) - before + 1, len(index), len(following) - before))
+    n_runs, n_words, n_following = zip(*sizes) if sizes else ((), (), ())
+    ids = pa.array(np.frombuffer(b"".join(runs), dtype=np.int32))
+    return pa.StructArray.from_arrays(
+        [
+            _lists(_lists(ids, [len(run) // 4 for run in runs]), n_runs),
+            _lists(pa.array(words, pa.string()), n_words),
+            _lists(pa.array(following, pa.int32()), n_following),
+        ],
+        ["runs", "words", "following"],
     )
-    return materialize(numbered.select("row", "id", "cut.*"), "cut_texts")
 
 
-def _joined_ids(known: Column, ends: Column, found: Column) -> Column:
-    """All ids of a text: those of its i-th other word, ``found[i].ids``, go in after ``ends[i]`` known ones."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str) -> DataFrame:
+    """(id, ids) for every row.  Each row keeps its text's words until they are folded, so nothing is shuffled."""
+    known = known_words(common_words(docs, vocabulary, text_col), vocabulary.rank_of)
+    shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.rank_of))
+
+    @F.arrow_udf("runs array<array<int>>, words array<string>, following array<int>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS_AT_A_TIME):
+                yield cut_texts(batch.slice(i, TEXTS_AT_A_TIME).to_pylist(), *shared.value)
 
-    def with_ids_before(f: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-        return F.concat(F.slice(known, start + 1, F.get(ends, i) - start), f["ids"])
+    def joined(folded: Column) -> Column:
+        none = F.array().cast("array<int>")
+        parts = F.zip_with("cut.runs", "cut.following", lambda run, i: F.concat(run, F.coalesce(F.get(folded, i), none)))
+        return F.flatten(parts)
 
-    last = F.element_at(ends, -1)
-    rest = F.slice(known, last + 1, F.size(known) - last)
-    return F.when(found.isNull(), known).otherwise(F.concat(F.flatten(F.transform(found, with_ids_before)), rest))
+    texts = docs.select(F.col(id_col).alias("id"), cut(F.col(text_col)).alias("cut"))
+    return texts.select("id", let(vocabulary.fold_all(F.col("cut.words")), joined).alias("ids"))
 
 
 def encode_documents(
@@ -285,18 +311,6 @@ def encode_documents(
     A null or empty text has no ids and decodes to no bytes.
     """
     spark = docs.sparkSession
-    ranks = read_ranks(spark, vocabulary_path)
-    vocabulary = Vocabulary(ranks)
-
-    def token_ids() -> DataFrame:
-        texts = cut_texts(docs, ranks, common_words(docs, vocabulary, text_col), id_col, text_col)
-        folded = fold_words(texts.select(F.explode("words").alias("word")).distinct(), vocabulary)
-        places = texts.select("row", F.posexplode("words").alias("place", "word"))
-        found = places.join(folded, "word").groupBy("row").agg(
-            F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found")
-        )
-        ids = _joined_ids(F.col("known"), F.col("ends"), F.col("found"))
-        return texts.join(found, "row", "left").select("id", ids.alias("ids"))
-
-    encoded = materialize_result(spark, token_ids, "token_ids")
+    vocabulary = Vocabulary(read_ranks(spark, vocabulary_path))
+    encoded = materialize_result(spark, lambda: encode_texts(docs, vocabulary, id_col, text_col), "token_ids")
     return encoded.select(F.col("id").alias(id_col), "ids", vocabulary.decode(F.col("ids")).alias("decoded"))

@@ -57,6 +57,18 @@ def test_every_distinct_word_is_folded_by_spark(docs_of, tokenizer_dir, monkeypa
     assert sorted(folded) == sorted(words)
 
 
+def test_uncommon_words_are_folded_in_the_row_of_their_text(docs_of, spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(bpe, "COMMON_WORDS", 3)
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    ranks = bpe.read_ranks(spark, f"file://{path}")
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens={})
+    # Made-up words, some of them repeated within a text.
+    texts = [*TEXTS, "zqvoxel brimwhark zqvoxel", "brimwhark", "\u017eluqt " * 30 + "end"]
+    encoded = bpe.encode_texts(docs_of(texts), bpe.Vocabulary(ranks), "doc_id", "text")
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.ids for r in encoded.collect()} == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
+
+
 def _greedy(word, inner, closing):
     count = at = 0
     while at < len(word):
